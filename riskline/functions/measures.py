@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 COUNT_TYPE = "decimal(18,0)"
 
 
-def is_fraud(col: str = "is_fraud") -> Column:
+def fraud(col: str = "is_fraud") -> Column:
+    """Fraud rows are those stored with ``is_fraud = 1``."""
     return F.col(col) == 1
 
 

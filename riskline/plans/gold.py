@@ -12,28 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.functions.measures import exact_sum, mean_even, money, pct, round_even
+from riskline.functions.measures import exact_sum, mean_even, money, pct, round_even, fraud
 from riskline.session import utc
 from riskline.sources import tables
 
-FRAUD = F.col("is_fraud") == 1
 
 
 def _fraud_amount() -> F.Column:
-    return F.sum(F.when(FRAUD, F.col("amount")))
+    return F.sum(F.when(fraud(), F.col("amount")))
 
 
 def summary_kpis(h: DataFrame) -> DataFrame:
     """One row of headline KPIs, also for empty input."""
     agg = h.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         F.count_if(F.col("is_fraud") == 0).alias("legit"),
         F.sum("amount").alias("s"),
         _fraud_amount().alias("fs"),
         F.sum("risk_score").alias("rs"),
         F.count_distinct("account_id").alias("ua"),
-        F.count_distinct(F.when(FRAUD, F.col("account_id"))).alias("ca"),
+        F.count_distinct(F.when(fraud(), F.col("account_id"))).alias("ca"),
         F.max("timestamp").alias("last"),
     )
     zero = F.lit(0).cast("decimal(22,2)")
@@ -57,12 +56,12 @@ def daily_kpis(h: DataFrame) -> DataFrame:
     """KPIs per UTC date of the event timestamp."""
     agg = h.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         F.count_if(F.col("is_fraud") == 0).alias("legit"),
         exact_sum(F.col("amount")).alias("s"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
         F.sum("risk_score").alias("rs"),
-        F.count_distinct(F.when(FRAUD, F.col("account_id"))).alias("ca"),
+        F.count_distinct(F.when(fraud(), F.col("account_id"))).alias("ca"),
     )
     return agg.select(
         "date",
@@ -112,9 +111,9 @@ def place_risk(h: DataFrame) -> DataFrame:
         _mean_coord("latitude").alias("latitude"),
         _mean_coord("longitude").alias("longitude"),
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         exact_sum(F.col("amount")).alias("s"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
         F.sum("risk_score").alias("rs"),
     )
     return agg.select(
@@ -136,9 +135,9 @@ def category_risk(h: DataFrame) -> DataFrame:
     """Fraud volume, rate and exposure per day and merchant category."""
     agg = h.groupBy(F.to_date("timestamp").alias("date"), "merchant_category").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         exact_sum(F.col("amount")).alias("s"),
-        F.sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        F.sum(F.when(fraud(), F.col("amount"))).alias("fs"),
         F.sum("risk_score").alias("rs"),
     )
     return agg.select(
@@ -158,9 +157,9 @@ def minute_series(h: DataFrame) -> DataFrame:
     """Per-minute transaction and fraud series (empty minutes absent)."""
     agg = h.groupBy(F.date_trunc("minute", "timestamp").alias("time_minute")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         exact_sum(F.col("amount")).alias("s"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
         F.sum("risk_score").alias("rs"),
     )
     return agg.select(
@@ -176,7 +175,7 @@ def minute_series(h: DataFrame) -> DataFrame:
 def reason_exposure(h: DataFrame) -> DataFrame:
     """Per day and reason: occurrences on fraud rows and the amount exposed.
     Each reason of a row counts separately with the row's whole amount."""
-    fr = h.where(FRAUD & (F.size("reasons") > 0))
+    fr = h.where(fraud() & (F.size("reasons") > 0))
     ex = fr.select(F.to_date("timestamp").alias("date"), F.explode("reasons").alias("fraud_rule"), "amount", "risk_score")
     agg = ex.groupBy("date", "fraud_rule").agg(
         F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("s"), F.sum("risk_score").alias("rs")
@@ -197,7 +196,7 @@ def load_check(h: DataFrame, a: DataFrame) -> DataFrame:
     )
     agg = rows.agg(
         F.count_if(F.col("_h")).alias("hr"),
-        F.count_if(F.col("_h") & FRAUD).alias("fr"),
+        F.count_if(F.col("_h") & fraud()).alias("fr"),
         F.count_if(~F.col("_h")).alias("ar"),
         F.min(F.when(F.col("_h"), F.col("timestamp"))).alias("first"),
         F.max(F.when(F.col("_h"), F.col("timestamp"))).alias("last"),

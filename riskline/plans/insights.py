@@ -10,17 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.measures import exact_sum, mean_even, money, pct
+from riskline.functions.measures import exact_sum, mean_even, money, pct, fraud
 from riskline.functions.text import families, reason_family
 from riskline.session import utc
 from riskline.sources import tables
 
-FRAUD = F.col("is_fraud") == 1
-EMPTY = F.array().cast("array<string>")
 
 
 def _reasons() -> Column:
-    return F.coalesce(F.col("reasons"), EMPTY)
+    return F.coalesce(F.col("reasons"), F.array().cast("array<string>"))
 
 
 # Calendar.
@@ -71,9 +69,9 @@ def period_change(h: DataFrame) -> DataFrame:
     month = F.trunc(F.to_date("timestamp"), "month")
     agg = h.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
-        F.count_distinct(F.when(FRAUD, F.col("account_id"))).alias("ca"),
+        F.count_if(fraud()).alias("f"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
+        F.count_distinct(F.when(fraud(), F.col("account_id"))).alias("ca"),
         F.sum("risk_score").alias("rs"),
     )
     span = agg.agg(F.min("month").alias("_a"), F.max("month").alias("_b")).where(F.col("_a").isNotNull())
@@ -108,7 +106,7 @@ def kpi_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_family_exposure(h: DataFrame) -> DataFrame:
     """Fraud exposure per rule family; a row counts once per family."""
-    fr = h.where(FRAUD).select("account_id", "amount", F.explode(F.array_distinct(families(_reasons()))).alias("rule_family"))
+    fr = h.where(fraud()).select("account_id", "amount", F.explode(F.array_distinct(families(_reasons()))).alias("rule_family"))
     agg = fr.groupBy("rule_family").agg(
         F.count(F.lit(1)).alias("n"), exact_sum(F.col("amount")).alias("s"), F.count_distinct("account_id").alias("acc")
     )
@@ -191,7 +189,7 @@ def dimension_risk(h: DataFrame) -> DataFrame:
         "amount",
     ).select("_d.dimension", "_d.value", "is_fraud", "amount")
     agg = both.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(FRAUD).alias("f"), exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs")
+        F.count(F.lit(1)).alias("n"), F.count_if(fraud()).alias("f"), exact_sum(F.when(fraud(), F.col("amount"))).alias("fs")
     )
     total = agg.groupBy("dimension").agg(F.sum("fs").alias("_all"))
     out = agg.join(F.broadcast(total), "dimension")
@@ -280,7 +278,7 @@ def city_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_ranking(h: DataFrame, k: int = 100) -> DataFrame:
     agg = h.groupBy("merchant_id").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(FRAUD).alias("f"), exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs")
+        F.count(F.lit(1)).alias("n"), F.count_if(fraud()).alias("f"), exact_sum(F.when(fraud(), F.col("amount"))).alias("fs")
     ).where(F.col("f") >= 1)
     order = [F.desc("fs"), F.desc("f"), F.asc("merchant_id")]
     top = agg.orderBy(*order).limit(k)
@@ -400,7 +398,7 @@ def seasonality(h: DataFrame) -> DataFrame:
         ).alias("_p"),
         "is_fraud",
     ).groupBy(F.col("_p.profile").alias("profile"), F.col("_p.value").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(FRAUD).alias("f")
+        F.count(F.lit(1)).alias("n"), F.count_if(fraud()).alias("f")
     )
     g = grid.join(by, ["profile", "value"], "left")
     n = F.coalesce(F.col("n"), F.lit(0))

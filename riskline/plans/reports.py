@@ -6,20 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.measures import exact_sum, money, pct
+from riskline.functions.measures import exact_sum, money, pct, fraud
 from riskline.functions.percentiles import exact_percentiles
 from riskline.session import utc
 from riskline.sources import tables
 
-FRAUD = F.col("is_fraud") == 1
 
 
 def currency_kpis(h: DataFrame) -> DataFrame:
     agg = h.groupBy(F.to_date("timestamp").alias("date"), "currency").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         exact_sum(F.col("amount")).alias("s"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
     )
     return agg.select(
         "date",
@@ -40,12 +39,12 @@ def kpi_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_summary(h: DataFrame) -> DataFrame:
     agg = h.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(FRAUD).alias("f"),
+        F.count_if(fraud()).alias("f"),
         exact_sum(F.col("amount")).alias("s"),
-        exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs"),
+        exact_sum(F.when(fraud(), F.col("amount"))).alias("fs"),
         F.max("risk_score").alias("max_risk_score"),
-        F.min(F.when(FRAUD, F.col("timestamp"))).alias("first_fraud_time"),
-        F.max(F.when(FRAUD, F.col("timestamp"))).alias("last_fraud_time"),
+        F.min(F.when(fraud(), F.col("timestamp"))).alias("first_fraud_time"),
+        F.max(F.when(fraud(), F.col("timestamp"))).alias("last_fraud_time"),
         F.count_distinct(F.to_date("timestamp")).alias("days"),
     )
     return agg.select(
@@ -98,7 +97,7 @@ def rolling_rate(h: DataFrame, days: int = 7) -> DataFrame:
     first to the last, gap days included.  The window runs over one row
     per date."""
     daily = h.groupBy(F.to_date("timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(FRAUD).alias("f"), exact_sum(F.when(FRAUD, F.col("amount"))).alias("fs")
+        F.count(F.lit(1)).alias("n"), F.count_if(fraud()).alias("f"), exact_sum(F.when(fraud(), F.col("amount"))).alias("fs")
     )
     span = daily.agg(F.min("date").alias("_a"), F.max("date").alias("_b")).where(F.col("_a").isNotNull())
     dates = span.select(F.explode(F.sequence("_a", "_b")).alias("date"))
@@ -146,7 +145,7 @@ def alert_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_bands(h: DataFrame) -> DataFrame:
     band = F.when(F.col("risk_score") >= 100, F.lit(100)).otherwise(F.floor(F.col("risk_score") / 10) * 10)
     agg = h.groupBy(F.to_date("timestamp").alias("date"), band.cast("int").alias("score_band")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(FRAUD).cast("bigint").alias("fraud_rows")
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(fraud()).cast("bigint").alias("fraud_rows")
     )
     return agg
 
@@ -163,7 +162,7 @@ def approx_accounts(h: DataFrame, rsd: float = 0.01) -> DataFrame:
     agg = h.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("transactions"),
         F.approx_count_distinct("account_id", rsd).cast("double").alias("est_accounts"),
-        F.approx_count_distinct(F.when(FRAUD, F.col("account_id")), rsd).cast("double").alias("est_fraud_accounts"),
+        F.approx_count_distinct(F.when(fraud(), F.col("account_id")), rsd).cast("double").alias("est_fraud_accounts"),
     )
     return agg
 

@@ -34,14 +34,14 @@ def live_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job as coded: per-batch scoring, history then alerts."""
     utc(spark)
     out = live.run_live_job(spark, tables.table_path(tables_dir, tables.TOPIC), run_dir(spark, "live_scoring"))
-    return spark.read.parquet(f"{out}/history").select(*live.LIVE_HISTORY)
+    return live.read_output(spark, out, "history").select(*live.LIVE_HISTORY)
 
 
 def live_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert side of the live job."""
     utc(spark)
     out = live.run_live_job(spark, tables.table_path(tables_dir, tables.TOPIC), run_dir(spark, "live_scoring"))
-    return spark.read.parquet(f"{out}/alerts").select(
+    return live.read_output(spark, out, "alerts").select(
         "msg_offset", "batch_minute", "alert_id", "transaction_id", "account_id", "timestamp", "amount", "risk_score", "reasons", "latitude", "longitude"
     )
 

@@ -20,7 +20,6 @@ from riskline.sources.messages import (
     is_present,
     is_string,
     json_type,
-    parse_json_object,
 )
 
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
@@ -108,14 +107,24 @@ def _t(name: str) -> str:
 
 def typed(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
     """Parse ``text_col`` once and add ``_is_object`` and one JSON type name
-    column ``_t_<field>`` per contract field."""
-    j, obj = parse_json_object(F.col(text_col))
-    out = df.withColumn("_j", j).withColumn("_is_object", obj)
-    types = [json_type(F.col("_j"), path).alias(_t(name)) for name, path, _, _ in FIELDS + LABEL_FIELDS]
-    return out.select("*", *types)
+    column ``_t_<field>`` per contract field.
+
+    The type names are produced by a generator (``inline`` of a one-element
+    array), which the optimizer does not merge into later projections or
+    filters: every type is computed once per row, and the many rules that
+    test it read a plain column.
+    """
+    j = F.try_parse_json(F.col(text_col))
+    out = df.withColumn("_j", j)
+    obj = F.coalesce(F.col("_j").isNotNull() & F.col(text_col).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    types = F.struct(
+        obj.alias("_is_object"),
+        *[json_type(F.col("_j"), path).alias(_t(name)) for name, path, _, _ in FIELDS + LABEL_FIELDS],
+    )
+    return out.select("*", F.inline(F.array(types)))
 
 
-def _values(prefix_ok: bool = True) -> list[Column]:
+def _values() -> list[Column]:
     cols = []
     for name, path, kind, _ in FIELDS + LABEL_FIELDS:
         if kind == "object":

@@ -88,6 +88,31 @@ def live_alerts(history: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_SCHEMA = (
+    "msg_offset bigint, batch_minute timestamp, transaction_id string, account_id string, timestamp timestamp, "
+    "amount decimal(12,2), latitude double, longitude double, velocity_count bigint, risk_score int, is_fraud int, "
+    "reasons array<string>, currency string, merchant_id string, merchant_category string, city string, country string, "
+    "device_id string, yyyymm int, batch_id int"
+)
+ALERTS_SCHEMA = (
+    "msg_offset bigint, batch_minute timestamp, alert_id string, transaction_id string, account_id string, "
+    "timestamp timestamp, amount decimal(12,2), risk_score int, reasons array<string>, latitude double, "
+    "longitude double, yyyymm int, batch_id int"
+)
+
+
+def read_output(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """Read the job's ``history`` or ``alerts`` table; empty when no batch
+    wrote a row."""
+    schema = HISTORY_SCHEMA if table == "history" else ALERTS_SCHEMA
+    import os
+
+    path = f"{out_dir}/{table}"
+    if path.startswith("/") and not os.path.exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _overwrite_own(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
