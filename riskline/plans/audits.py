@@ -170,12 +170,20 @@ def archive_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arch.file_audit(arch.checked_lines(tables.archive(spark, tables_dir)))
 
 
-def archive_replay(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def archive_replay(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Each valid archived transaction once, from the folders in
-    [start, end) of folder time (all folders by default)."""
+    [start, end) of folder time (all folders by default).  Invalid lines are
+    written to a quarantine table with their file and line number."""
+    from riskline.session import run_dir
+
     utc(spark)
+    out = out_dir or run_dir(spark, "archive_replay")
     lines = arch.folders_in_range(tables.archive(spark, tables_dir), start, end)
-    return arch.replay(arch.checked_lines(lines))
+    checked = arch.checked_lines(lines)
+    arch.quarantined_lines(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return arch.replay(checked)
 
 
 def archive_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

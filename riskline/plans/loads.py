@@ -57,7 +57,6 @@ def merge_history(spark: SparkSession, table: str, scored: DataFrame) -> DataFra
     is read from the partitions it replaces.  Merging the same rows again
     leaves the table unchanged.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     stored = read_history(spark, table)
     ids = scored.select("transaction_id").distinct()
     replaced_months = stored.join(ids, "transaction_id", "left_semi").select("yyyymm")
@@ -67,7 +66,7 @@ def merge_history(spark: SparkSession, table: str, scored: DataFrame) -> DataFra
     fresh = scored.withColumn("processed_at", F.lit(None).cast("timestamp")).withColumn("source", F.lit("scored"))
     fresh = fresh.withColumn("yyyymm", (F.year("timestamp") * 100 + F.month("timestamp")).cast("int"))
     part = keep.unionByName(fresh.select(*keep.columns)).checkpoint()
-    write_history(part.drop("yyyymm"), table, mode="overwrite")
+    write_history(part, table, mode="overwrite", only_written_months=True)
     return read_history(spark, table)
 
 

@@ -220,10 +220,10 @@ def pattern_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored rows that carry labels; a null flag counts as false and a null
-    type as NONE."""
+    """Scored rows whose labels object is present; a null flag counts as
+    false and a null type as NONE."""
     s = scored(spark, tables_dir)
-    s = s.where(F.col("is_simulated_fraud").isNotNull() | F.col("anomaly_type").isNotNull())
+    s = s.where(F.col("has_labels"))
     return s.select(
         "risk_score",
         "is_fraud",

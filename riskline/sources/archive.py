@@ -64,6 +64,12 @@ def valid_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("violations") == 0)
 
 
+def quarantined_lines(checked: DataFrame) -> DataFrame:
+    """Lines that break the contract, with their file, line number, text and
+    violations."""
+    return checked.where(F.size("violations") > 0).select("archive_file", "line_no", "line", "violations")
+
+
 def replay(checked: DataFrame) -> DataFrame:
     """One row per valid transaction, from the line with the earliest folder
     time, then smallest file, then line number; ``copies`` counts its valid

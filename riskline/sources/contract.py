@@ -196,13 +196,15 @@ def check(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
     t = typed(df, text_col)
     values = t.select(*df.columns, "_is_object", *[F.col(_t(n)) for n, *_ in FIELDS + LABEL_FIELDS], *_values())
     values = values.withColumn("event_time", event_time(F.col("timestamp")))
+    values = values.withColumn("has_labels", is_object(F.col(_t("simulation_metadata"))))
     out = values.withColumn("violations", violations())
     return out.drop("_is_object", *[_t(n) for n, *_ in FIELDS + LABEL_FIELDS])
 
 
 def valid(checked: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
-    """The rows that meet every rule, as flat transactions."""
-    return checked.where(F.size("violations") == 0).select(*keep, *VALID_COLUMNS)
+    """The rows that meet every rule, as flat transactions, with
+    ``has_labels`` (the labels object is present, its fields may be null)."""
+    return checked.where(F.size("violations") == 0).select(*keep, *VALID_COLUMNS, "has_labels")
 
 
 def quarantined(checked: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:

@@ -17,10 +17,7 @@ def iso_utc(ts: Column) -> Column:
 def event_json(tx: DataFrame) -> Column:
     """The nested transaction object as JSON text; ``simulation_metadata``
     only when labels are present."""
-    labels = F.when(
-        F.col("is_simulated_fraud").isNotNull() | F.col("anomaly_type").isNotNull(),
-        F.struct("is_simulated_fraud", "anomaly_type"),
-    )
+    labels = F.when(F.col("has_labels"), F.struct("is_simulated_fraud", "anomaly_type"))
     obj = F.struct(
         "transaction_id",
         "account_id",

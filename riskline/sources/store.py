@@ -18,13 +18,18 @@ def with_month(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     return df.withColumn(MONTH, (F.year(time_col) * 100 + F.month(time_col)).cast("int"))
 
 
-def write_history(df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write history rows partitioned by month, sorted by account, time and id."""
+def write_history(
+    df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = (), only_written_months: bool = False
+) -> None:
+    """Write history rows partitioned by month, sorted by account, time and
+    id.  With ``only_written_months`` an overwrite replaces just the months
+    present in ``df`` (dynamic partition overwrite)."""
     out = df if MONTH in df.columns else with_month(df)
     (
         out.repartitionByRange(MONTH, *extra_partitions, "account_id", "timestamp")
         .sortWithinPartitions(MONTH, *extra_partitions, "account_id", "timestamp", "transaction_id")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic" if only_written_months else "static")
         .partitionBy(MONTH, *extra_partitions)
         .parquet(path)
     )
