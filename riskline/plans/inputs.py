@@ -8,7 +8,7 @@ from riskline.config import DEFAULT_RULES, RuleConfig
 from riskline.operators.dedup import first_delivery
 from riskline.operators.features import account_sequence
 from riskline.operators.scoring import with_legs, with_rule_score
-from riskline.session import utc
+from riskline.session import run_dir, utc
 from riskline.sources import contract, messages, tables
 
 
@@ -28,8 +28,23 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_delivery(valid_topic(spark, tables_dir, ("msg_offset",)))
 
 
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new run folder under the shared
+    checkpoint root and read it back.
+
+    Cuts the lineage where a plan reads its input in two branches, so the
+    input (for the topic, the JSON parse and validation) is computed once
+    and later reads are columnar and pruned.  A lost executor recomputes
+    from the written files, not from the raw messages.
+    """
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sequenced(spark: SparkSession, tables_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    return account_sequence(transactions(spark, tables_dir), cfg)
+    """Valid transactions with the per-account sequence features."""
+    return account_sequence(staged(spark, transactions(spark, tables_dir), "transactions"), cfg)
 
 
 def scored(spark: SparkSession, tables_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
