@@ -15,7 +15,7 @@ from riskline.sources import contract, messages, tables
 def checked_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic message with its decoded text, fields and violations."""
     utc(spark)
-    return contract.check(messages.with_text(tables.topic(spark, tables_dir)))
+    return contract.check(messages.with_text(tables.spread(tables.topic(spark, tables_dir))))
 
 
 def valid_topic(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("msg_offset", "broker_ts")) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskline.sources import contract
+from riskline.sources import contract, tables
 
 
 def folder_time() -> Column:
@@ -56,7 +56,7 @@ def folders_in_range(lines: DataFrame, start: str | None = None, end: str | None
 
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Archive lines with the contract's fields and violations."""
-    text = lines.withColumn("raw_text", F.col("line")).withColumn("utf8_ok", F.lit(True))
+    text = tables.spread(lines).withColumn("raw_text", F.col("line")).withColumn("utf8_ok", F.lit(True))
     return contract.check(text)
 
 

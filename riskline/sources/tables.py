@@ -38,3 +38,17 @@ def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before CPU-heavy parsing.
+
+    When the scan yields fewer partitions than the session's default
+    parallelism (a few large files or row groups), rows are redistributed
+    round robin; a wide scan is left as it is, so large inputs pay no extra
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
