@@ -178,6 +178,103 @@ FROM (SELECT DISTINCT r, account_id, amount, rule_family
 GROUP BY 1
 """
 
+REPEAT_OFFENDER_ACCOUNTS_SQL = f"""
+SELECT account_id,
+       count(DISTINCT {DAY}) AS alert_days,
+       count(*) AS alerts,
+       {_money(f"sum({CENTS})")} AS exposure,
+       timezone('UTC', min("timestamp")) AS first_alert,
+       timezone('UTC', max("timestamp")) AS last_alert,
+       count(DISTINCT (country, city)) AS distinct_cities
+FROM fraud_alerts GROUP BY 1
+HAVING count(DISTINCT {DAY}) >= 2
+"""
+
+ROLLING_7DAY_FRAUD_RATE_SQL = f"""
+WITH span AS (SELECT min({DAY}) AS a, max({DAY}) AS b FROM txn_history),
+days AS (SELECT CAST(d AS DATE) AS date FROM span, range(span.a, span.b + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+         WHERE span.a IS NOT NULL),
+w AS (SELECT days.date,
+             count(h.amount) AS n,
+             count(h.amount) FILTER (WHERE h.is_fraud = 1) AS f,
+             coalesce(sum(CAST(h.amount * 100 AS HUGEINT)) FILTER (WHERE h.is_fraud = 1), 0) AS fc
+      FROM days LEFT JOIN txn_history h
+        ON CAST(timezone('UTC', h."timestamp") AS DATE) BETWEEN days.date - 6 AND days.date
+      GROUP BY days.date)
+SELECT date, n AS transactions_7d, f AS fraud_7d,
+       {_pct("f", "n")} AS fraud_rate_7d_pct,
+       {_money("fc")} AS fraud_amount_7d
+FROM w
+"""
+
+FIRST_ALERT_PER_ACCOUNT_SQL = """
+WITH ranked AS (
+    SELECT account_id, alert_id, "timestamp",
+           row_number() OVER (PARTITION BY account_id ORDER BY "timestamp", transaction_id, alert_id) AS rn
+    FROM fraud_alerts),
+f AS (SELECT account_id, alert_id AS first_alert_id, "timestamp" AS first_alert_time FROM ranked WHERE rn = 1),
+seen AS (SELECT account_id, min("timestamp") AS first_seen FROM txn_history GROUP BY account_id),
+prior AS (SELECT f.account_id, count(h."timestamp") AS n
+          FROM f LEFT JOIN txn_history h ON h.account_id = f.account_id AND h."timestamp" < f.first_alert_time
+          GROUP BY f.account_id)
+SELECT f.account_id, f.first_alert_id,
+       timezone('UTC', f.first_alert_time) AS first_alert_time,
+       timezone('UTC', seen.first_seen) AS first_seen,
+       (epoch_us(f.first_alert_time) - epoch_us(seen.first_seen)) / 86400000000.0 AS days_active_before,
+       prior.n AS prior_transactions
+FROM f LEFT JOIN seen USING (account_id) JOIN prior USING (account_id)
+"""
+
+ALERTS_BY_RULE_SQL = """
+WITH e AS (SELECT alert_id, split_part(unnest(reasons), '(', 1) AS rule_family FROM fraud_alerts)
+SELECT rule_family, count(*) AS appearances, count(DISTINCT alert_id) AS alerts
+FROM e GROUP BY 1
+"""
+
+CITY_RANKING_SQL = f"""
+SELECT country, city, count(*) AS incidents,
+       {_money(f"sum({CENTS})")} AS exposure,
+       CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
+FROM fraud_alerts GROUP BY country, city
+"""
+
+DUPLICATE_HISTORY_AUDIT_SQL = """
+WITH g AS (
+    SELECT transaction_id,
+           count(*) AS copies,
+           count(DISTINCT (transaction_id, account_id, "timestamp", amount, currency, merchant_id,
+                           merchant_category, latitude, longitude, city, country, device_id,
+                           risk_score, is_fraud, reasons)) AS versions,
+           min(processed_at) AS first_processed,
+           max(processed_at) AS last_processed,
+           arg_max(amount, (processed_at, amount)) AS latest_amount
+    FROM txn_history GROUP BY transaction_id HAVING count(*) > 1)
+SELECT transaction_id, copies, versions,
+       timezone('UTC', first_processed) AS first_processed,
+       timezone('UTC', last_processed) AS last_processed,
+       CAST((copies - 1) * latest_amount AS DOUBLE) AS double_counted_amount
+FROM g
+"""
+
+DIM_CALENDAR_SQL = f"""
+WITH span AS (SELECT min({DAY}) AS a, max({DAY}) AS b FROM txn_history),
+days AS (SELECT CAST(d AS DATE) AS date FROM span, range(span.a, span.b + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+         WHERE span.a IS NOT NULL),
+c AS (SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+             CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS weekday
+      FROM days)
+SELECT date, year, month, day,
+       CAST(date - weekday AS DATE) AS week_start,
+       weekday,
+       weekday >= 5 AS is_weekend,
+       CASE WHEN day BETWEEN 14 AND 16 THEN 'mid_month' WHEN day >= 28 THEN 'month_end' ELSE 'ordinary' END AS day_class,
+       (CASE WHEN day BETWEEN 14 AND 16 THEN 1.40 WHEN day >= 28 THEN 1.45 ELSE 1.0 END)
+       * (CASE weekday WHEN 0 THEN 0.85 WHEN 4 THEN 1.30 WHEN 5 THEN 1.30 WHEN 6 THEN 1.10 ELSE 1.0 END)
+       * (CASE WHEN month = 2 AND day BETWEEN 12 AND 15 THEN 1.30 WHEN month IN (7, 8) THEN 1.15 ELSE 1.0 END)
+       AS multiplier
+FROM c
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -192,4 +289,11 @@ ORACLES = {
     "triage_cards": TRIAGE_CARDS_SQL,
     "account_risk_summary": ACCOUNT_RISK_SUMMARY_SQL,
     "exposure_by_rule_family": EXPOSURE_BY_RULE_FAMILY_SQL,
+    "repeat_offender_accounts": REPEAT_OFFENDER_ACCOUNTS_SQL,
+    "rolling_7day_fraud_rate": ROLLING_7DAY_FRAUD_RATE_SQL,
+    "first_alert_per_account": FIRST_ALERT_PER_ACCOUNT_SQL,
+    "alerts_by_rule": ALERTS_BY_RULE_SQL,
+    "city_ranking": CITY_RANKING_SQL,
+    "duplicate_history_audit": DUPLICATE_HISTORY_AUDIT_SQL,
+    "dim_calendar": DIM_CALENDAR_SQL,
 }

@@ -4,7 +4,7 @@ import os
 import duckdb
 import pytest
 
-from riskline.plans import gold, insights, reports
+from riskline.plans import audits, gold, insights, reports
 from riskline.plans.gold_sql import ORACLES
 
 JOBS = {
@@ -21,6 +21,13 @@ JOBS = {
     "triage_cards": insights.triage_cards,
     "account_risk_summary": reports.account_risk_summary,
     "exposure_by_rule_family": insights.exposure_by_rule_family,
+    "repeat_offender_accounts": reports.repeat_offender_accounts,
+    "rolling_7day_fraud_rate": reports.rolling_7day_fraud_rate,
+    "first_alert_per_account": reports.first_alert_per_account,
+    "alerts_by_rule": insights.alerts_by_rule,
+    "city_ranking": insights.city_ranking,
+    "duplicate_history_audit": audits.duplicate_history_audit,
+    "dim_calendar": insights.dim_calendar,
 }
 LOOSE = {"latitude", "longitude"}
 
