@@ -275,6 +275,77 @@ SELECT date, year, month, day,
 FROM c
 """
 
+INCIDENT_QUEUE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, transaction_id, alert_id) AS INTEGER) AS rank,
+       alert_id,
+       date_trunc('second', timezone('UTC', "timestamp")) AS alert_datetime,
+       account_id, city,
+       CAST(amount AS DOUBLE) AS amount,
+       risk_score,
+       array_to_string(reasons, ' | ') AS fraud_reasons,
+       risk_score BETWEEN 95 AND 100 AS is_critical
+FROM fraud_alerts
+ORDER BY rank
+LIMIT 50
+"""
+
+HEAVY_HITTER_ACCOUNTS_SQL = f"""
+WITH per AS (SELECT {DAY} AS date, account_id, count(*) AS transactions, sum({CENTS}) AS cents
+             FROM txn_history GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY transactions DESC, account_id) AS rn,
+             sum(transactions) OVER (PARTITION BY date) AS day_total
+      FROM per)
+SELECT date, CAST(rn AS INTEGER) AS rank, account_id, transactions,
+       {_money("cents")} AS amount,
+       {_pct("transactions", "day_total")} AS share_pct
+FROM r WHERE rn <= 10
+"""
+
+MERCHANT_RISK_RANKING_SQL = f"""
+WITH m AS (SELECT merchant_id, count(*) AS transactions,
+                  count(*) FILTER (WHERE is_fraud = 1) AS fraud_count,
+                  coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1), 0) AS fraud_cents
+           FROM txn_history GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY fraud_cents DESC, fraud_count DESC, merchant_id) AS rn
+      FROM m WHERE fraud_count >= 1)
+SELECT CAST(rn AS INTEGER) AS rank, merchant_id, transactions, fraud_count,
+       {_money("fraud_cents")} AS fraud_amount,
+       {_pct("fraud_count", "transactions")} AS fraud_rate_pct
+FROM r WHERE rn <= 100
+"""
+
+RULE_COOCCURRENCE_SQL = f"""
+WITH fam AS (SELECT DISTINCT alert_id, amount, split_part(unnest(reasons), '(', 1) AS family FROM fraud_alerts)
+SELECT a.family AS family_a, b.family AS family_b,
+       count(*) AS alerts,
+       {_money("sum(CAST(a.amount * 100 AS HUGEINT))")} AS exposure
+FROM fam a JOIN fam b ON a.alert_id = b.alert_id AND a.family < b.family
+GROUP BY 1, 2
+"""
+
+SEASONALITY_PROFILE_SQL = f"""
+WITH span AS (SELECT min({DAY}) AS a, max({DAY}) AS b FROM txn_history),
+days AS (SELECT CAST(d AS DATE) AS date FROM span, range(span.a, span.b + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+         WHERE span.a IS NOT NULL),
+h AS (SELECT CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS hr,
+             CAST(isodow(timezone('UTC', "timestamp")) - 1 AS INTEGER) AS wd,
+             is_fraud FROM txn_history),
+slots AS (SELECT 'hour' AS profile, CAST(v AS INTEGER) AS value, (SELECT count(*) FROM days) AS ndays FROM range(24) t(v)
+          UNION ALL
+          SELECT 'weekday', CAST(v AS INTEGER),
+                 (SELECT count(*) FROM days WHERE isodow(date) - 1 = v) FROM range(7) t(v)),
+counts AS (SELECT 'hour' AS profile, hr AS value, count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS f FROM h GROUP BY 2
+           UNION ALL
+           SELECT 'weekday', wd, count(*), count(*) FILTER (WHERE is_fraud = 1) FROM h GROUP BY 2),
+total AS (SELECT count(*) AS n FROM txn_history)
+SELECT s.profile, s.value,
+       coalesce(c.n, 0) AS transactions,
+       {_pct("coalesce(c.n, 0)", "total.n")} AS share_pct,
+       {even_div("coalesce(c.n, 0)", "s.ndays", 2)} AS per_day,
+       {_pct("c.f", "c.n")} AS fraud_rate_pct
+FROM slots s CROSS JOIN total LEFT JOIN counts c ON c.profile = s.profile AND c.value = s.value
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -296,4 +367,9 @@ ORACLES = {
     "city_ranking": CITY_RANKING_SQL,
     "duplicate_history_audit": DUPLICATE_HISTORY_AUDIT_SQL,
     "dim_calendar": DIM_CALENDAR_SQL,
+    "incident_queue": INCIDENT_QUEUE_SQL,
+    "heavy_hitter_accounts": HEAVY_HITTER_ACCOUNTS_SQL,
+    "merchant_risk_ranking": MERCHANT_RISK_RANKING_SQL,
+    "rule_cooccurrence": RULE_COOCCURRENCE_SQL,
+    "seasonality_profile": SEASONALITY_PROFILE_SQL,
 }
