@@ -346,6 +346,49 @@ SELECT s.profile, s.value,
 FROM slots s CROSS JOIN total LEFT JOIN counts c ON c.profile = s.profile AND c.value = s.value
 """
 
+STAR_SLICE_SQL = """
+SELECT alert_id, transaction_id, account_id, timezone('UTC', "timestamp") AS "timestamp",
+       CAST(amount AS DOUBLE) AS amount, risk_score, city
+FROM fraud_alerts a
+WHERE EXISTS (
+    SELECT 1 FROM txn_history h
+    WHERE h.transaction_id = a.transaction_id
+      AND CAST(timezone('UTC', h."timestamp") AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2025-08-31'
+      AND h.merchant_category = 'ELECTRONICS'
+      AND list_contains(list_transform(h.reasons, lambda r: split_part(r, '(', 1)), 'HIGH_VELOCITY_BURST'))
+"""
+
+RISK_BY_DIMENSION_SQL = f"""
+WITH d AS (SELECT 'merchant_category' AS dimension, merchant_category AS value, amount, is_fraud FROM txn_history
+           UNION ALL
+           SELECT 'city', city, amount, is_fraud FROM txn_history),
+g AS (SELECT dimension, value, count(*) AS n, count(*) FILTER (WHERE is_fraud = 1) AS f,
+             coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1), 0) AS fc
+      FROM d GROUP BY 1, 2),
+t AS (SELECT coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1), 0) AS tc FROM txn_history)
+SELECT dimension, value, n AS total_transactions, f AS fraud_count,
+       {_pct("f", "n")} AS fraud_rate_pct,
+       {_money("fc")} AS fraud_amount,
+       {_pct("fc", "tc")} AS exposure_share_pct
+FROM g CROSS JOIN t
+"""
+
+ALERT_LATENCY_DAILY_SQL = f"""
+WITH l AS (SELECT {DAY} AS date,
+                  (epoch_us(created_at) - epoch_us("timestamp")) / 1000000.0 AS latency_s
+           FROM fraud_alerts),
+r AS (SELECT date, latency_s,
+             row_number() OVER (PARTITION BY date ORDER BY latency_s) AS rn,
+             count(*) OVER (PARTITION BY date) AS n
+      FROM l)
+SELECT date, count(*) AS alerts,
+       min(latency_s) FILTER (WHERE rn * 100 >= 50 * n) AS p50_latency_s,
+       min(latency_s) FILTER (WHERE rn * 100 >= 95 * n) AS p95_latency_s,
+       max(latency_s) AS max_latency_s,
+       count(*) FILTER (WHERE latency_s > 60) AS over_60s
+FROM r GROUP BY date
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -372,4 +415,7 @@ ORACLES = {
     "merchant_risk_ranking": MERCHANT_RISK_RANKING_SQL,
     "rule_cooccurrence": RULE_COOCCURRENCE_SQL,
     "seasonality_profile": SEASONALITY_PROFILE_SQL,
+    "star_slice": STAR_SLICE_SQL,
+    "risk_by_dimension": RISK_BY_DIMENSION_SQL,
+    "alert_latency_daily": ALERT_LATENCY_DAILY_SQL,
 }
