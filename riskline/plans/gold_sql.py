@@ -9,16 +9,23 @@ are rounded half to even with integer arithmetic, so ties such as a mean of
 from __future__ import annotations
 
 
-def even_div(num: str, den: str, scale: int) -> str:
-    """SQL for ``num / den`` rounded half to even to ``scale`` places, as a
-    double; ``num`` and ``den`` are non-negative integer expressions."""
+def even_units(num: str, den: str, scale: int) -> str:
+    """SQL for ``num / den`` rounded half to even to ``scale`` places, as an
+    integer count of ``10 ** -scale`` units; ``num`` and ``den`` are
+    non-negative integer expressions."""
     k = 10**scale
     n = f"(CAST({num} AS HUGEINT) * {k})"
     d = f"CAST({den} AS HUGEINT)"
     q = f"({n} // {d})"
     r = f"({n} % {d})"
     bump = f"CASE WHEN 2 * {r} > {d} THEN 1 WHEN 2 * {r} = {d} AND {q} % 2 = 1 THEN 1 ELSE 0 END"
-    return f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST({q} + {bump} AS DOUBLE) / {k} END)"
+    return f"(CASE WHEN {d} = 0 THEN NULL ELSE {q} + {bump} END)"
+
+
+def even_div(num: str, den: str, scale: int) -> str:
+    """SQL for ``num / den`` rounded half to even to ``scale`` places, as a
+    double; ``num`` and ``den`` are non-negative integer expressions."""
+    return f"(CAST({even_units(num, den, scale)} AS DOUBLE) / {10**scale})"
 
 
 CENTS = "CAST(amount * 100 AS HUGEINT)"
@@ -389,6 +396,62 @@ SELECT date, count(*) AS alerts,
 FROM r GROUP BY date
 """
 
+CONTRACT_DRIFT_SQL = """
+WITH c AS (
+    SELECT 'merchant_category' AS column_name, merchant_category AS value, "timestamp" FROM txn_history
+    WHERE merchant_category NOT IN ('GROCERY', 'ELECTRONICS', 'LUXURY_GOODS', 'TRAVEL', 'GAMBLING', 'RESTAURANT', 'CASH_ADVANCE')
+    UNION ALL
+    SELECT 'currency', currency, "timestamp" FROM txn_history WHERE currency NOT IN ('USD', 'EUR', 'MXN', 'GBP', 'CAD')
+    UNION ALL
+    SELECT 'country', country, "timestamp" FROM txn_history WHERE length(country) <> 2
+    UNION ALL
+    SELECT 'city', city, "timestamp" FROM txn_history WHERE city IN ('', 'None')
+    UNION ALL
+    SELECT 'device_id', device_id, "timestamp" FROM txn_history WHERE device_id IN ('', 'None'))
+SELECT column_name, value, count(*) AS rows, timezone('UTC', min("timestamp")) AS first_seen
+FROM c GROUP BY 1, 2
+"""
+
+
+def _change(x: str) -> str:
+    """Month-over-month change of the measure held in integer units ``x``."""
+    p = f"lag({x}) OVER (ORDER BY month)"
+    mag = even_div(f"100 * abs({x} - {p})", p, 2)
+    return f"CASE WHEN {p} IS NULL OR {p} = 0 OR {x} IS NULL THEN NULL ELSE sign({x} - {p}) * {mag} END"
+
+
+# (measure, its integer units column, units per value, output type)
+_PERIOD_MEASURES = (
+    ("transactions", "t_u", 1, "BIGINT"),
+    ("fraud_rate_pct", "r_u", 100, "DOUBLE"),
+    ("exposure", "e_u", 100, "DOUBLE"),
+    ("compromised_accounts", "c_u", 1, "BIGINT"),
+    ("avg_risk_score", "a_u", 10, "DOUBLE"),
+)
+_PERIOD_COLUMNS = ",\n       ".join(
+    f"CAST({u} AS {t}) / {k} AS {x}, CAST(lag({u}) OVER (ORDER BY month) AS {t}) / {k} AS prev_{x}, {_change(u)} AS {x}_change_pct"
+    if t == "DOUBLE"
+    else f"CAST({u} AS {t}) AS {x}, CAST(lag({u}) OVER (ORDER BY month) AS {t}) AS prev_{x}, {_change(u)} AS {x}_change_pct"
+    for x, u, k, t in _PERIOD_MEASURES
+)
+
+KPI_PERIOD_CHANGE_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', {DAY}) AS DATE) AS month, count(*) AS n,
+                  count(*) FILTER (WHERE is_fraud = 1) AS f,
+                  coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1), 0) AS fc,
+                  count(DISTINCT account_id) FILTER (WHERE is_fraud = 1) AS ca,
+                  sum(risk_score) AS rs
+           FROM txn_history GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(CAST(min(month) AS TIMESTAMP), CAST(max(month) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM m HAVING count(*) > 0),
+u AS (SELECT s.month, coalesce(m.n, 0) AS t_u, {even_units("100 * m.f", "m.n", 2)} AS r_u,
+             coalesce(m.fc, 0) AS e_u, coalesce(m.ca, 0) AS c_u, {even_units("m.rs", "m.n", 1)} AS a_u
+      FROM s LEFT JOIN m ON m.month = s.month)
+SELECT month,
+       {_PERIOD_COLUMNS}
+FROM u
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -418,4 +481,6 @@ ORACLES = {
     "star_slice": STAR_SLICE_SQL,
     "risk_by_dimension": RISK_BY_DIMENSION_SQL,
     "alert_latency_daily": ALERT_LATENCY_DAILY_SQL,
+    "category_contract_drift": CONTRACT_DRIFT_SQL,
+    "kpi_period_change": KPI_PERIOD_CHANGE_SQL,
 }

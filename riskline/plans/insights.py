@@ -88,9 +88,10 @@ def period_change(h: DataFrame) -> DataFrame:
     cols = ["month"]
     for x in ("transactions", "fraud_rate_pct", "exposure", "compromised_accounts", "avg_risk_score"):
         prev = F.lag(x).over(w)
-        change = F.bround(
-            F.try_divide((F.col(x).cast("decimal(38,10)") - prev.cast("decimal(38,10)")) * 100, prev.cast("decimal(38,10)")), 2
-        ).cast("double")
+        # Dividing before scaling keeps 19 fractional digits, so the
+        # half-even rounding to 2 places sees the exact ratio.
+        d = F.col(x).cast("decimal(18,2)") - prev.cast("decimal(18,2)")
+        change = F.bround(F.try_divide(d, prev.cast("decimal(18,2)")) * 100, 2).cast("double")
         cols += [F.col(x), prev.alias(f"prev_{x}"), F.when(prev != 0, change).alias(f"{x}_change_pct")]
     return m.select(*cols)
 
