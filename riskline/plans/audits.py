@@ -89,7 +89,8 @@ def category_contract_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_alert_issues(h: DataFrame, a: DataFrame) -> DataFrame:
     """Flagged rows without an alert, alerts without a flagged row, repeated
-    alerts, and alerts whose copied values match no history row."""
+    alerts, and alerts whose copied values match no history row (which
+    includes an alert whose id has no history row at all)."""
     key = ["transaction_id", "account_id", "timestamp", "amount", "risk_score", "_r"]
     hv = h.select(*key[:-1], F.to_json("reasons").alias("_r"))
     av = a.select(*key[:-1], F.to_json("reasons").alias("_r"))
@@ -107,7 +108,7 @@ def history_alert_issues(h: DataFrame, a: DataFrame) -> DataFrame:
             F.when(flagged & (ar == 0), F.lit("missing_alert")),
             F.when((ar > 0) & ~flagged, F.lit("orphan_alert")),
             F.when(ar > 1, F.lit("duplicate_alert")),
-            F.when((ar > 0) & (hr > 0) & (F.coalesce(F.col("_unmatched"), F.lit(0)) > 0), F.lit("value_mismatch")),
+            F.when(F.coalesce(F.col("_unmatched"), F.lit(0)) > 0, F.lit("value_mismatch")),
         )
     )
     out = j.select("transaction_id", hr.cast("bigint").alias("history_rows"), ar.cast("bigint").alias("alert_rows"), issue.alias("issue"))

@@ -452,6 +452,30 @@ SELECT month,
 FROM u
 """
 
+HISTORY_ALERT_RECONCILIATION_SQL = """
+WITH h AS (SELECT transaction_id, count(*) AS history_rows, bool_or(is_fraud = 1) AS flagged
+           FROM txn_history GROUP BY 1),
+a AS (SELECT transaction_id, count(*) AS alert_rows FROM fraud_alerts GROUP BY 1),
+mm AS (SELECT DISTINCT transaction_id FROM fraud_alerts x
+       WHERE NOT EXISTS (SELECT 1 FROM txn_history y
+                         WHERE y.transaction_id = x.transaction_id AND y.account_id = x.account_id
+                           AND y."timestamp" = x."timestamp" AND y.amount = x.amount
+                           AND y.risk_score = x.risk_score AND y.reasons = x.reasons)),
+ids AS (SELECT transaction_id FROM h UNION SELECT transaction_id FROM a),
+j AS (SELECT i.transaction_id, coalesce(h.history_rows, 0) AS hr, coalesce(a.alert_rows, 0) AS ar,
+             coalesce(h.flagged, false) AS fl, mm.transaction_id IS NOT NULL AS m
+      FROM ids i LEFT JOIN h ON h.transaction_id = i.transaction_id
+                 LEFT JOIN a ON a.transaction_id = i.transaction_id
+                 LEFT JOIN mm ON mm.transaction_id = i.transaction_id),
+k AS (SELECT transaction_id, hr, ar,
+             list_filter([CASE WHEN fl AND ar = 0 THEN 'missing_alert' END,
+                          CASE WHEN ar > 0 AND NOT fl THEN 'orphan_alert' END,
+                          CASE WHEN ar > 1 THEN 'duplicate_alert' END,
+                          CASE WHEN m THEN 'value_mismatch' END], lambda x: x IS NOT NULL) AS issue
+      FROM j)
+SELECT transaction_id, hr AS history_rows, ar AS alert_rows, issue FROM k WHERE len(issue) > 0
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -483,4 +507,5 @@ ORACLES = {
     "alert_latency_daily": ALERT_LATENCY_DAILY_SQL,
     "category_contract_drift": CONTRACT_DRIFT_SQL,
     "kpi_period_change": KPI_PERIOD_CHANGE_SQL,
+    "history_alert_reconciliation": HISTORY_ALERT_RECONCILIATION_SQL,
 }
