@@ -476,6 +476,37 @@ k AS (SELECT transaction_id, hr, ar,
 SELECT transaction_id, hr AS history_rows, ar AS alert_rows, issue FROM k WHERE len(issue) > 0
 """
 
+HAVERSINE_A = "pow(sin(radians(latitude - plat) / 2), 2) + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)"
+
+RULE_VS_STORED_SCORE_DRIFT_SQL = f"""
+WITH v AS (SELECT DISTINCT transaction_id, account_id, "timestamp", amount, currency, merchant_id, merchant_category,
+                  latitude, longitude, city, country, device_id, risk_score, is_fraud, reasons
+           FROM txn_history),
+one AS (SELECT * FROM v WHERE transaction_id IN (SELECT transaction_id FROM v GROUP BY 1 HAVING count(*) = 1)),
+s AS (SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, lag("timestamp") OVER w AS pt,
+             count(*) OVER (PARTITION BY account_id ORDER BY "timestamp"
+                            RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS vc
+      FROM one WINDOW w AS (PARTITION BY account_id ORDER BY "timestamp", transaction_id)),
+l AS (SELECT *, CASE WHEN pt IS NULL THEN 0.0
+                     ELSE 2 * 6371.0 * atan2(sqrt({HAVERSINE_A}), sqrt(greatest(0.0, 1 - ({HAVERSINE_A})))) END AS d,
+             CASE WHEN pt IS NULL THEN NULL
+                  WHEN epoch_us("timestamp") = epoch_us(pt) THEN 1.0
+                  ELSE abs(epoch_us("timestamp") - epoch_us(pt)) / 1000000.0 END AS gap
+      FROM s),
+f AS (SELECT *, coalesce(pt IS NOT NULL AND d / gap * 3600.0 > 800.0 AND d > 150.0, false) AS travel,
+             vc > 3 AS burst, CAST(amount AS DOUBLE) >= 800.0 AS high
+      FROM l),
+r AS (SELECT *, least(100, 60 * CAST(travel AS INT) + 40 * CAST(burst AS INT) + 20 * CAST(high AS INT)) AS score,
+             list_filter([CASE WHEN travel THEN 'IMPOSSIBLE_TRAVEL_DETECTED' END,
+                          CASE WHEN burst THEN 'HIGH_VELOCITY_BURST(' || vc || '_tx_in_10m)' END,
+                          CASE WHEN high THEN 'HIGH_TRANSACTION_AMOUNT' END], lambda x: x IS NOT NULL) AS why
+      FROM f)
+SELECT transaction_id, account_id, timezone('UTC', "timestamp") AS "timestamp", risk_score AS stored_score,
+       is_fraud AS stored_is_fraud, CAST(score AS INT) AS rescored_score,
+       CAST(score > 80 AS INT) AS rescored_is_fraud, why AS rescored_reasons
+FROM r WHERE CAST(score > 80 AS INT) <> is_fraud
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
@@ -508,4 +539,5 @@ ORACLES = {
     "category_contract_drift": CONTRACT_DRIFT_SQL,
     "kpi_period_change": KPI_PERIOD_CHANGE_SQL,
     "history_alert_reconciliation": HISTORY_ALERT_RECONCILIATION_SQL,
+    "rule_vs_stored_score_drift": RULE_VS_STORED_SCORE_DRIFT_SQL,
 }
