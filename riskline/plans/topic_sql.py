@@ -155,9 +155,67 @@ SELECT transaction_id, account_id, event_time,
 FROM ({_FIRST_DELIVERIES})
 """
 
+_LEGS = f"""
+WITH prev AS (
+  SELECT *,
+         lag(latitude) OVER w AS plat,
+         lag(longitude) OVER w AS plon,
+         lag(event_time) OVER w AS ptime
+  FROM ({_FIRST_DELIVERIES})
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
+), halves AS (
+  SELECT *,
+         pow(sin(radians(latitude - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2) AS a,
+         abs(epoch_us(event_time) - epoch_us(ptime)) / 1e6 AS raw_gap
+  FROM prev
+), legs AS (
+  SELECT *,
+         CASE WHEN ptime IS NULL THEN 0.0
+              ELSE 2 * 6371.0 * atan2(sqrt(a), sqrt(greatest(0.0, 1 - a))) END AS distance_km,
+         CASE WHEN raw_gap = 0 THEN 1.0 ELSE raw_gap END AS gap_s
+  FROM halves
+)
+SELECT *, CASE WHEN ptime IS NULL THEN 0.0 ELSE distance_km / gap_s * 3600 END AS speed_kmh
+FROM legs
+"""
+
+LEG_DISTANCE_SQL = f"""
+SELECT transaction_id, account_id, distance_km, gap_s, speed_kmh FROM ({_LEGS})
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = f"""
+SELECT transaction_id, account_id, distance_km, speed_kmh,
+       speed_kmh > 800 AND distance_km > 150 AS is_impossible_travel
+FROM ({_LEGS})
+"""
+
+BURST_MEMBERSHIP_SQL = f"""
+WITH counted AS ({VELOCITY_TRAILING_SQL})
+SELECT transaction_id, account_id, velocity_count,
+       max(velocity_count) OVER (PARTITION BY account_id ORDER BY event_time
+                                 RANGE BETWEEN CURRENT ROW AND INTERVAL 600 SECONDS FOLLOWING) AS burst_size
+FROM counted
+"""
+
+UNKNOWN_DEVICE_SQL = f"""
+WITH ordered AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) AS n,
+         row_number() OVER (PARTITION BY account_id, device_id ORDER BY event_time, transaction_id) AS n_device
+  FROM ({_FIRST_DELIVERIES})
+)
+SELECT transaction_id, account_id, device_id, n > 1 AND n_device = 1 AS is_unknown_device
+FROM ordered
+"""
+
 ORACLES = {
     "validate_contract": VALID_MESSAGES_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
     "previous_location": PREVIOUS_LOCATION_SQL,
     "velocity_trailing": VELOCITY_TRAILING_SQL,
+    "leg_distance": LEG_DISTANCE_SQL,
+    "impossible_travel": IMPOSSIBLE_TRAVEL_SQL,
+    "burst_membership": BURST_MEMBERSHIP_SQL,
+    "unknown_device": UNKNOWN_DEVICE_SQL,
 }
