@@ -9,6 +9,7 @@ accounts.  Tests run both and compare the rows.
 from __future__ import annotations
 
 from riskline import config
+from riskline.plans.gold_sql import KPI_DAILY_SQL, even_div
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 
@@ -66,7 +67,7 @@ _TYPED = "\n      AND ".join(
     ]
 )
 
-VALID_MESSAGES_SQL = f"""
+_VALID_ROWS = f"""
 WITH texts AS (
   SELECT msg_offset, TRY(decode(msg_value)) AS txt FROM txn_messages
 ), docs AS (
@@ -96,7 +97,8 @@ WITH texts AS (
          CASE WHEN json_type(j, '$.simulation_metadata.is_simulated_fraud') = 'BOOLEAN'
               THEN CAST(j->'$.simulation_metadata.is_simulated_fraud' AS BOOLEAN) END AS is_simulated_fraud,
          CASE WHEN json_type(j, '$.simulation_metadata.anomaly_type') = 'VARCHAR'
-              THEN j->>'$.simulation_metadata.anomaly_type' END AS anomaly_type
+              THEN j->>'$.simulation_metadata.anomaly_type' END AS anomaly_type,
+         coalesce(json_type(j, '$.simulation_metadata') = 'OBJECT', false) AS has_labels
   FROM typed
 ), timed AS (
   SELECT *,
@@ -105,10 +107,7 @@ WITH texts AS (
               THEN timezone('UTC', TRY_CAST(ts_text AS TIMESTAMPTZ)) END AS event_time
   FROM flat
 )
-SELECT msg_offset, transaction_id, account_id, event_time, amount, currency, transaction_type,
-       merchant_id, merchant_name, category, latitude, longitude, city, country,
-       device_id, ip_address, channel, is_simulated_fraud, anomaly_type
-FROM timed
+SELECT * EXCLUDE (ts_text) FROM timed
 WHERE regexp_full_match(transaction_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
   AND regexp_full_match(account_id, 'ACC-[0-9]{{4,8}}')
   AND event_time IS NOT NULL
@@ -123,8 +122,15 @@ WHERE regexp_full_match(transaction_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a
   AND (anomaly_type IS NULL OR {_listed("anomaly_type", config.ANOMALY_TYPES)})
 """
 
+VALID_MESSAGES_SQL = f"""
+SELECT msg_offset, transaction_id, account_id, event_time, amount, currency, transaction_type,
+       merchant_id, merchant_name, category, latitude, longitude, city, country,
+       device_id, ip_address, channel, is_simulated_fraud, anomaly_type
+FROM ({_VALID_ROWS})
+"""
+
 _FIRST_DELIVERIES = f"""
-WITH valid AS ({VALID_MESSAGES_SQL}),
+WITH valid AS ({_VALID_ROWS}),
 ranked AS (
   SELECT *,
          row_number() OVER (PARTITION BY transaction_id ORDER BY msg_offset) AS delivery,
@@ -209,6 +215,77 @@ SELECT transaction_id, account_id, device_id, n > 1 AND n_device = 1 AS is_unkno
 FROM ordered
 """
 
+# The live rule scale: impossible travel 60, more than 3 transactions in the
+# trailing ten minutes 40, an amount of at least 800 20; fraud above 80.
+_SCORED = f"""
+WITH legs AS ({_LEGS}),
+counted AS (
+  SELECT transaction_id,
+         count(*) OVER (PARTITION BY account_id ORDER BY event_time
+                        RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS velocity_count
+  FROM ({_FIRST_DELIVERIES})
+), rules AS (
+  SELECT legs.*, counted.velocity_count,
+         coalesce(speed_kmh > 800 AND distance_km > 150, false) AS r_travel,
+         counted.velocity_count > 3 AS r_burst,
+         amount >= 800.0 AS r_amount
+  FROM legs JOIN counted USING (transaction_id)
+), scored AS (
+  SELECT *,
+         CAST(least(100, 60 * CAST(r_travel AS INT) + 40 * CAST(r_burst AS INT) + 20 * CAST(r_amount AS INT)) AS INT) AS risk_score
+  FROM rules
+)
+SELECT transaction_id, account_id,
+       date_trunc('millisecond', event_time) AS "timestamp",
+       CAST(CAST(amount AS VARCHAR) AS DECIMAL(12, 2)) AS amount,
+       currency, merchant_id, category AS merchant_category, latitude, longitude, city, country, device_id,
+       velocity_count, risk_score,
+       CAST(risk_score > 80 AS INT) AS is_fraud,
+       list_filter([CASE WHEN r_travel THEN 'IMPOSSIBLE_TRAVEL_DETECTED' END,
+                    CASE WHEN r_burst THEN 'HIGH_VELOCITY_BURST(' || velocity_count || '_tx_in_10m)' END,
+                    CASE WHEN r_amount THEN 'HIGH_TRANSACTION_AMOUNT' END], lambda x: x IS NOT NULL) AS reasons,
+       has_labels, is_simulated_fraud, anomaly_type
+FROM scored
+"""
+
+BATCH_SCORING_SQL = f"""
+SELECT * EXCLUDE (has_labels, is_simulated_fraud, anomaly_type) FROM ({_SCORED})
+"""
+
+TO_ALERTS_SQL = f"""
+WITH flagged AS (SELECT *, md5(transaction_id) AS h FROM ({_SCORED}) WHERE is_fraud = 1)
+SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4) || '-' || substr(h, 21, 12) AS alert_id,
+       transaction_id, account_id, "timestamp", amount, risk_score, reasons, latitude, longitude, city, country
+FROM flagged
+"""
+
+DAILY_KPI_FROM_STREAM_SQL = f"""
+WITH txn_history AS ({BATCH_SCORING_SQL})
+{KPI_DAILY_SQL}
+"""
+
+_COUNTS = """
+count(*) FILTER (WHERE is_fraud = 1 AND label) AS tp,
+count(*) FILTER (WHERE is_fraud = 1 AND NOT label) AS fp,
+count(*) FILTER (WHERE is_fraud = 0 AND label) AS fn,
+count(*) FILTER (WHERE is_fraud = 0 AND NOT label) AS tn
+"""
+
+LABEL_EVALUATION_SQL = f"""
+WITH labelled AS (
+  SELECT is_fraud, coalesce(is_simulated_fraud, false) AS label, coalesce(anomaly_type, 'NONE') AS anomaly_type
+  FROM ({_SCORED}) WHERE has_labels
+), counts AS (
+  SELECT anomaly_type, {_COUNTS} FROM labelled GROUP BY anomaly_type
+  UNION ALL
+  SELECT NULL, {_COUNTS} FROM labelled
+)
+SELECT anomaly_type, tp, fp, fn, tn,
+       {even_div("tp", "tp + fp", 4)} AS precision,
+       {even_div("tp", "tp + fn", 4)} AS recall
+FROM counts
+"""
+
 ORACLES = {
     "validate_contract": VALID_MESSAGES_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
@@ -218,4 +295,8 @@ ORACLES = {
     "impossible_travel": IMPOSSIBLE_TRAVEL_SQL,
     "burst_membership": BURST_MEMBERSHIP_SQL,
     "unknown_device": UNKNOWN_DEVICE_SQL,
+    "batch_scoring": BATCH_SCORING_SQL,
+    "to_alerts": TO_ALERTS_SQL,
+    "daily_kpi_from_stream": DAILY_KPI_FROM_STREAM_SQL,
+    "label_evaluation": LABEL_EVALUATION_SQL,
 }
