@@ -166,7 +166,9 @@ WITH prev AS (
   SELECT *,
          lag(latitude) OVER w AS plat,
          lag(longitude) OVER w AS plon,
-         lag(event_time) OVER w AS ptime
+         lag(event_time) OVER w AS ptime,
+         lag(city) OVER w AS pcity,
+         lag(country) OVER w AS pcountry
   FROM ({_FIRST_DELIVERIES})
   WINDOW w AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
 ), halves AS (
@@ -286,6 +288,74 @@ SELECT anomaly_type, tp, fp, fn, tn,
 FROM counts
 """
 
+VELOCITY_TUMBLING_SQL = f"""
+WITH counted AS ({VELOCITY_TRAILING_SQL}),
+bucketed AS (
+  SELECT *, epoch_us(event_time) // 600000000 AS bucket FROM counted
+)
+SELECT transaction_id, account_id,
+       make_timestamp(bucket * 600000000) AS bucket_start,
+       count(*) OVER (PARTITION BY account_id, bucket) AS bucket_count,
+       velocity_count,
+       velocity_count > 3 AND count(*) OVER (PARTITION BY account_id, bucket) <= 3 AS missed_by_tumbling
+FROM bucketed
+"""
+
+MIDNIGHT_CASHOUT_SQL = f"""
+WITH tx AS (SELECT *, hour(event_time) BETWEEN 1 AND 4 AS is_off_hours FROM ({_FIRST_DELIVERIES}))
+SELECT transaction_id, account_id, event_time, is_off_hours,
+       is_off_hours AND category = 'CASH_ADVANCE' AND amount >= 800 AS is_cashout
+FROM tx
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH labelled AS (
+  SELECT risk_score, coalesce(is_simulated_fraud, false) AS label FROM ({_SCORED}) WHERE has_labels
+), counts AS (
+  SELECT CAST(t AS INT) AS threshold,
+         count(*) FILTER (WHERE risk_score > t) AS flagged,
+         count(*) FILTER (WHERE risk_score > t AND label) AS tp,
+         count(*) FILTER (WHERE label) AS positives
+  FROM labelled, range(0, 101, 10) AS r(t)
+  GROUP BY t
+)
+SELECT threshold, flagged, tp,
+       {even_div("tp", "flagged", 4)} AS precision,
+       {even_div("tp", "positives", 4)} AS recall
+FROM counts
+"""
+
+TRAVEL_LEGS_REPORT_SQL = f"""
+SELECT transaction_id, account_id, pcity AS from_city, pcountry AS from_country,
+       city AS to_city, country AS to_country, ptime AS prev_time, event_time,
+       distance_km, speed_kmh, amount
+FROM ({_LEGS})
+WHERE speed_kmh > 800 AND distance_km > 150
+"""
+
+TRAVEL_ROUTE_HOTSPOTS_SQL = f"""
+SELECT from_country, from_city, to_country, to_city,
+       count(*) AS legs, count(DISTINCT account_id) AS accounts,
+       sum(amount) AS amount, max(speed_kmh) AS max_speed_kmh
+FROM ({TRAVEL_LEGS_REPORT_SQL})
+GROUP BY ALL
+"""
+
+AMOUNT_OUTLIERS_SQL = f"""
+WITH stats AS (
+  SELECT *,
+         count(*) OVER a AS n,
+         avg(amount) OVER a AS account_mean,
+         stddev_pop(amount) OVER a AS account_std
+  FROM ({_FIRST_DELIVERIES})
+  WINDOW a AS (PARTITION BY account_id)
+)
+SELECT transaction_id, account_id, amount, account_mean, account_std,
+       (amount - account_mean) / account_std AS z
+FROM stats
+WHERE n >= 10 AND account_std > 0 AND amount > account_mean + 3 * account_std
+"""
+
 ORACLES = {
     "validate_contract": VALID_MESSAGES_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
@@ -299,4 +369,10 @@ ORACLES = {
     "to_alerts": TO_ALERTS_SQL,
     "daily_kpi_from_stream": DAILY_KPI_FROM_STREAM_SQL,
     "label_evaluation": LABEL_EVALUATION_SQL,
+    "velocity_tumbling": VELOCITY_TUMBLING_SQL,
+    "midnight_cashout": MIDNIGHT_CASHOUT_SQL,
+    "threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "travel_legs_report": TRAVEL_LEGS_REPORT_SQL,
+    "travel_route_hotspots": TRAVEL_ROUTE_HOTSPOTS_SQL,
+    "amount_outliers": AMOUNT_OUTLIERS_SQL,
 }
