@@ -356,6 +356,114 @@ FROM stats
 WHERE n >= 10 AND account_std > 0 AND amount > account_mean + 3 * account_std
 """
 
+BURST_EPISODES_SQL = f"""
+WITH ordered AS (
+  SELECT *,
+         count(*) OVER (PARTITION BY account_id ORDER BY event_time
+                        RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS velocity_count,
+         lag(event_time) OVER w AS ptime
+  FROM ({_FIRST_DELIVERIES})
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
+), marked AS (
+  SELECT *,
+         CASE WHEN ptime IS NULL OR epoch_us(event_time) - epoch_us(ptime) > 600000000 THEN 1 ELSE 0 END AS starts
+  FROM ordered
+), numbered AS (
+  SELECT *,
+         sum(starts) OVER (PARTITION BY account_id ORDER BY event_time, transaction_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+  FROM marked
+)
+SELECT account_id, min(event_time) AS start_time, max(event_time) AS end_time,
+       count(*) AS transactions, sum(amount) AS amount, max(velocity_count) AS max_velocity,
+       count(DISTINCT city) AS cities
+FROM numbered
+GROUP BY account_id, episode
+HAVING count(*) >= 4
+"""
+
+# The historical pattern scale: travel 70 (+20 high amount, +10 new device),
+# a burst of n > 3 gives 50 + 7n (+20 high amount), an off-hours cash
+# advance 90, a high amount alone 20; capped at 100, fraud above 80.
+PATTERN_SCORE_SQL = f"""
+WITH legs AS ({_LEGS}),
+counted AS (
+  SELECT *,
+         count(*) OVER (PARTITION BY account_id ORDER BY event_time
+                        RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS velocity_count,
+         row_number() OVER (PARTITION BY account_id ORDER BY event_time, transaction_id) AS n_account,
+         row_number() OVER (PARTITION BY account_id, device_id ORDER BY event_time, transaction_id) AS n_device
+  FROM legs
+), bursts AS (
+  SELECT *,
+         max(velocity_count) OVER (PARTITION BY account_id ORDER BY event_time
+                                   RANGE BETWEEN CURRENT ROW AND INTERVAL 600 SECONDS FOLLOWING) AS burst_size
+  FROM counted
+), flags AS (
+  SELECT *,
+         coalesce(speed_kmh > 800 AND distance_km > 150, false) AS travel,
+         amount >= 800 AS high,
+         n_account > 1 AND n_device = 1 AS new_device,
+         hour(event_time) BETWEEN 1 AND 4 AND category = 'CASH_ADVANCE' AND amount >= 800 AS cashout
+  FROM bursts
+), scored AS (
+  SELECT *,
+         least(100, greatest(
+           CASE WHEN travel THEN 70 + 20 * CAST(high AS INT) + 10 * CAST(new_device AS INT) ELSE 0 END,
+           CASE WHEN burst_size > 3 THEN 50 + 7 * burst_size + 20 * CAST(high AS INT) ELSE 0 END,
+           CASE WHEN cashout THEN 90 ELSE 0 END,
+           CASE WHEN high THEN 20 ELSE 0 END)) AS score
+  FROM flags
+)
+SELECT transaction_id, account_id,
+       CAST(score AS INT) AS pattern_score,
+       CAST(score > 80 AS INT) AS is_fraud,
+       list_filter([CASE WHEN travel THEN 'IMPOSSIBLE_TRAVEL_DETECTED' END,
+                    CASE WHEN burst_size > 3 THEN 'HIGH_VELOCITY_BURST(' || burst_size || '_tx_in_10m)' END,
+                    CASE WHEN high THEN 'HIGH_TRANSACTION_AMOUNT' END,
+                    CASE WHEN travel AND new_device THEN 'UNKNOWN_DEVICE_ID' END,
+                    CASE WHEN cashout THEN 'UNUSUAL_OFF_HOURS_ACTIVITY' END,
+                    CASE WHEN cashout THEN 'SUSPICIOUS_ATM_WITHDRAWAL' END], lambda x: x IS NOT NULL) AS reasons
+FROM scored
+"""
+
+
+def _most_frequent(cols: str) -> str:
+    """Per account, the most frequent value of ``cols``; ties to the smallest."""
+    return f"""
+  SELECT * FROM (
+    SELECT account_id, {cols},
+           row_number() OVER (PARTITION BY account_id ORDER BY count(*) DESC, {cols}) AS pick
+    FROM tx GROUP BY account_id, {cols}
+  ) WHERE pick = 1"""
+
+
+ACCOUNT_PROFILES_SQL = f"""
+WITH tx AS ({_FIRST_DELIVERIES}),
+home AS ({_most_frequent("city, country")}),
+device AS ({_most_frequent("device_id")}),
+channel AS ({_most_frequent("channel")}),
+currency AS ({_most_frequent("currency")}),
+latest AS (
+  SELECT * FROM (
+    SELECT account_id, latitude, longitude, city, event_time,
+           count(*) OVER (PARTITION BY account_id) AS transactions,
+           row_number() OVER (PARTITION BY account_id ORDER BY event_time DESC, transaction_id DESC) AS pick
+    FROM tx
+  ) WHERE pick = 1
+)
+SELECT latest.account_id, latest.transactions,
+       home.city AS home_city, home.country AS home_country,
+       device.device_id, channel.channel, currency.currency,
+       latest.latitude AS last_lat, latest.longitude AS last_lon, latest.city AS last_city,
+       latest.event_time AS last_time
+FROM latest
+JOIN home USING (account_id)
+JOIN device USING (account_id)
+JOIN channel USING (account_id)
+JOIN currency USING (account_id)
+"""
+
 ORACLES = {
     "validate_contract": VALID_MESSAGES_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
@@ -375,4 +483,7 @@ ORACLES = {
     "travel_legs_report": TRAVEL_LEGS_REPORT_SQL,
     "travel_route_hotspots": TRAVEL_ROUTE_HOTSPOTS_SQL,
     "amount_outliers": AMOUNT_OUTLIERS_SQL,
+    "burst_episodes": BURST_EPISODES_SQL,
+    "pattern_score": PATTERN_SCORE_SQL,
+    "account_profiles": ACCOUNT_PROFILES_SQL,
 }
