@@ -464,6 +464,22 @@ JOIN channel USING (account_id)
 JOIN currency USING (account_id)
 """
 
+WITH_EVENT_TIME_SQL = """
+WITH docs AS (
+  SELECT msg_offset, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS j FROM txn_messages
+), stamped AS (
+  SELECT msg_offset, j->>'$.timestamp' AS timestamp_text
+  FROM docs
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT' AND coalesce(json_type(j, '$.timestamp') = 'VARCHAR', false)
+)
+SELECT msg_offset, timestamp_text,
+       CASE WHEN regexp_full_match(timestamp_text,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+            THEN timezone('UTC', TRY_CAST(timestamp_text AS TIMESTAMPTZ)) END AS event_time,
+       regexp_matches(timestamp_text, '(Z|[+-][0-9]{2}:[0-9]{2})$') AS has_offset
+FROM stamped
+"""
+
 ORACLES = {
     "validate_contract": VALID_MESSAGES_SQL,
     "dedup_transactions": DEDUP_TRANSACTIONS_SQL,
@@ -486,4 +502,5 @@ ORACLES = {
     "burst_episodes": BURST_EPISODES_SQL,
     "pattern_score": PATTERN_SCORE_SQL,
     "account_profiles": ACCOUNT_PROFILES_SQL,
+    "with_event_time": WITH_EVENT_TIME_SQL,
 }
