@@ -69,15 +69,15 @@ _TYPED = "\n      AND ".join(
 
 _VALID_ROWS = f"""
 WITH texts AS (
-  SELECT msg_offset, TRY(decode(msg_value)) AS txt FROM txn_messages
+  SELECT msg_offset, broker_ts, TRY(decode(msg_value)) AS txt FROM txn_messages
 ), docs AS (
-  SELECT msg_offset, TRY_CAST(txt AS JSON) AS j FROM texts
+  SELECT msg_offset, broker_ts, TRY_CAST(txt AS JSON) AS j FROM texts
 ), typed AS (
   SELECT * FROM docs
   WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
     AND {_TYPED}
 ), flat AS (
-  SELECT msg_offset,
+  SELECT msg_offset, broker_ts,
          j->>'$.transaction_id' AS transaction_id,
          j->>'$.account_id' AS account_id,
          j->>'$.timestamp' AS ts_text,
@@ -464,6 +464,26 @@ JOIN channel USING (account_id)
 JOIN currency USING (account_id)
 """
 
+INGEST_LAG_BY_HOUR_SQL = f"""
+WITH d AS (
+  SELECT timezone('UTC', date_trunc('hour', broker_ts)) AS arrival_hour,
+         (epoch_us(broker_ts) - epoch_us(event_time)) / 1000000.0 AS delay
+  FROM ({_VALID_ROWS})
+), r AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY arrival_hour ORDER BY delay) AS rn,
+         count(*) OVER (PARTITION BY arrival_hour) AS n
+  FROM d
+)
+SELECT arrival_hour, count(*) AS messages,
+       min(delay) FILTER (WHERE rn * 100 >= 50 * n) AS p50_delay_s,
+       min(delay) FILTER (WHERE rn * 100 >= 99 * n) AS p99_delay_s,
+       max(delay) AS max_delay_s,
+       count(*) FILTER (WHERE delay > 600) AS late_10m,
+       count(*) FILTER (WHERE delay < 0) AS ahead
+FROM r GROUP BY arrival_hour
+"""
+
 WITH_EVENT_TIME_SQL = """
 WITH docs AS (
   SELECT msg_offset, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS j FROM txn_messages
@@ -503,4 +523,5 @@ ORACLES = {
     "pattern_score": PATTERN_SCORE_SQL,
     "account_profiles": ACCOUNT_PROFILES_SQL,
     "with_event_time": WITH_EVENT_TIME_SQL,
+    "ingest_lag_by_hour": INGEST_LAG_BY_HOUR_SQL,
 }
