@@ -484,6 +484,16 @@ SELECT arrival_hour, count(*) AS messages,
 FROM r GROUP BY arrival_hour
 """
 
+VELOCITY_PER_BATCH_SQL = f"""
+WITH v AS (
+  SELECT msg_offset, timezone('UTC', date_trunc('minute', broker_ts)) AS batch_minute, account_id
+  FROM ({_VALID_ROWS})
+)
+SELECT msg_offset, batch_minute, account_id,
+       count(*) OVER (PARTITION BY batch_minute, account_id) AS velocity_count
+FROM v
+"""
+
 WITH_EVENT_TIME_SQL = """
 WITH docs AS (
   SELECT msg_offset, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS j FROM txn_messages
@@ -524,4 +534,5 @@ ORACLES = {
     "account_profiles": ACCOUNT_PROFILES_SQL,
     "with_event_time": WITH_EVENT_TIME_SQL,
     "ingest_lag_by_hour": INGEST_LAG_BY_HOUR_SQL,
+    "velocity_per_batch": VELOCITY_PER_BATCH_SQL,
 }
