@@ -67,9 +67,12 @@ _TYPED = "\n      AND ".join(
     ]
 )
 
-_VALID_ROWS = f"""
+def _valid_rows(texts: str) -> str:
+    """The rows of ``texts`` (msg_offset, broker_ts, txt) that pass the
+    contract, with its typed fields and event time."""
+    return f"""
 WITH texts AS (
-  SELECT msg_offset, broker_ts, TRY(decode(msg_value)) AS txt FROM txn_messages
+  {texts}
 ), docs AS (
   SELECT msg_offset, broker_ts, TRY_CAST(txt AS JSON) AS j FROM texts
 ), typed AS (
@@ -122,6 +125,12 @@ WHERE regexp_full_match(transaction_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a
   AND (anomaly_type IS NULL OR {_listed("anomaly_type", config.ANOMALY_TYPES)})
 """
 
+
+# message texts of the topic and of the raw archive, in the shape _valid_rows reads
+_TOPIC_TEXTS = "SELECT msg_offset, broker_ts, TRY(decode(msg_value)) AS txt FROM txn_messages"
+_ARCHIVE_TEXTS = "SELECT line_no AS msg_offset, CAST(NULL AS TIMESTAMPTZ) AS broker_ts, line AS txt FROM archive_lines"
+_VALID_ROWS = _valid_rows(_TOPIC_TEXTS)
+
 VALID_MESSAGES_SQL = f"""
 SELECT msg_offset, transaction_id, account_id, event_time, amount, currency, transaction_type,
        merchant_id, merchant_name, category, latitude, longitude, city, country,
@@ -494,6 +503,33 @@ SELECT msg_offset, batch_minute, account_id,
 FROM v
 """
 
+ARCHIVE_TOPIC_RECONCILIATION_SQL = f"""
+WITH span AS (
+  SELECT (SELECT timezone('UTC', min(broker_ts)) FROM txn_messages) AS lo,
+         (SELECT max(make_timestamp(year, month, day, hour, 0, 0.0)) FROM archive_lines) + INTERVAL 1 HOUR AS hi
+), t AS (
+  SELECT transaction_id, count(*) AS n, min(event_time) AS first_time
+  FROM ({_VALID_ROWS}) v, span
+  WHERE v.event_time >= span.lo AND v.event_time < span.hi
+  GROUP BY transaction_id
+), a AS (
+  SELECT transaction_id, count(*) AS n, min(event_time) AS first_time
+  FROM ({_valid_rows(_ARCHIVE_TEXTS)}) v, span
+  WHERE v.event_time >= span.lo AND v.event_time < span.hi
+  GROUP BY transaction_id
+), j AS (
+  SELECT CAST(coalesce(t.first_time, a.first_time) AS DATE) AS event_date, t.n AS nt, a.n AS na
+  FROM t FULL OUTER JOIN a ON t.transaction_id = a.transaction_id
+)
+SELECT event_date,
+       count(*) FILTER (WHERE nt IS NOT NULL AND na IS NOT NULL) AS in_both,
+       count(*) FILTER (WHERE na IS NULL) AS only_topic,
+       count(*) FILTER (WHERE nt IS NULL) AS only_archive,
+       coalesce(sum(nt - 1), 0) AS topic_copies,
+       coalesce(sum(na - 1), 0) AS archive_copies
+FROM j GROUP BY event_date
+"""
+
 WITH_EVENT_TIME_SQL = """
 WITH docs AS (
   SELECT msg_offset, TRY_CAST(TRY(decode(msg_value)) AS JSON) AS j FROM txn_messages
@@ -535,4 +571,5 @@ ORACLES = {
     "with_event_time": WITH_EVENT_TIME_SQL,
     "ingest_lag_by_hour": INGEST_LAG_BY_HOUR_SQL,
     "velocity_per_batch": VELOCITY_PER_BATCH_SQL,
+    "archive_topic_reconciliation": ARCHIVE_TOPIC_RECONCILIATION_SQL,
 }

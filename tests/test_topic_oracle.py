@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from riskline.plans import transactions
+from riskline.plans import audits, transactions
 from riskline.plans.topic_sql import ORACLES
 from test_gold_oracle import same
 
@@ -35,14 +35,16 @@ JOBS = {
     "with_event_time": transactions.with_event_time,
     "ingest_lag_by_hour": transactions.ingest_lag_by_hour,
     "velocity_per_batch": transactions.velocity_per_batch,
+    "archive_topic_reconciliation": audits.archive_topic_reconciliation,
 }
 
 
 def duck(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    path = os.path.join(folder, "txn_messages.parquet")
-    con.execute(f"CREATE VIEW txn_messages AS SELECT * FROM read_parquet('{path}')")
+    for table in ("txn_messages", "archive_lines"):
+        path = os.path.join(folder, f"{table}.parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
