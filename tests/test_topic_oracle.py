@@ -62,3 +62,26 @@ def test_matches_oracle(spark, data_root, name, folder):
     for h, w in zip(sorted(have, key=key), sorted(want, key=key)):
         for c, x, y in zip(cols, h, w):
             assert same(x, y, c), (name, c, h, w)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_report_bounds(spark, data_root, folder):
+    """Per arrival day, each rule counts at most the rejected messages (all
+    minus valid, from the reference SQL), the rules together count at least
+    them, and the share is messages over all messages of the day."""
+    from riskline.plans.topic_sql import _VALID_ROWS
+
+    path = os.path.join(data_root, folder)
+    _, all_rows = duck(path, "SELECT CAST(timezone('UTC', broker_ts) AS DATE), count(*) FROM txn_messages GROUP BY 1")
+    _, valid_rows = duck(path, f"SELECT CAST(timezone('UTC', broker_ts) AS DATE), count(*) FROM ({_VALID_ROWS}) GROUP BY 1")
+    totals = dict(all_rows)
+    rejected = {d: n - dict(valid_rows).get(d, 0) for d, n in totals.items()}
+    report = transactions.quarantine_report(spark, path).collect()
+    by_day = {}
+    for r in report:
+        assert r["messages"] > 0
+        assert r["share_pct"] == round(100 * r["messages"] / totals[r["arrival_date"]], 2)
+        by_day.setdefault(r["arrival_date"], []).append(r["messages"])
+    assert {d for d, n in rejected.items() if n > 0} == set(by_day)
+    for d, counts in by_day.items():
+        assert max(counts) <= rejected[d] <= sum(counts), d
