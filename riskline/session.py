@@ -16,31 +16,28 @@ def utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the cluster's shared checkpoint folder, set once per session.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint directory).  Only a local-mode session without one gets a
-    fresh folder of its own; a cluster session without one is an error,
+    A folder that the SparkContext already uses is returned as it is: setting
+    it again would nest a new folder inside it on every call.  Otherwise
+    ``spark.checkpoint.dir`` is taken.  Only a local-mode session without
+    either gets a fresh folder of its own; a cluster session is refused,
     because machine-local folders are not visible to other executors.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not found:
+    if not sc.getCheckpointDir():
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by the cluster"
-            )
-        found = tempfile.mkdtemp(prefix="riskline-")
-    sc.setCheckpointDir(found)
-    return str(found).rstrip("/")
+        if not found:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            found = tempfile.mkdtemp(prefix="riskline-")
+        sc.setCheckpointDir(found)
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
-    root = checkpoint_root(spark)
-    path = f"{root}/riskline/{job}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/riskline/{job}/{uuid.uuid4().hex}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
