@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import html_text, lines, personal_data, pieces, quality, shards, token_counts
+from riskline.llm import html_text, lines, near_duplicates, personal_data, pieces, quality, shards, token_counts
 from riskline.sources.tables import read_table
 
 N_SHARDS = 40
@@ -78,3 +78,8 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every stored web page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document of its near-duplicate group."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
