@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
 SLOT_BITS = 18
 #: Each pattern picks one leader of a list: the node that is smallest after an exclusive or.
-LEADER_PATTERNS = tuple(int(xxhash.xxh64_intdigest(str(i))) - 2**63 for i in range(6))
+LEADER_PATTERNS = tuple(int(xxhash.xxh64_intdigest(str(i))) - 2**63 for i in range(12))
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
