@@ -8,8 +8,8 @@ search for the few candidates that the merge yields.
 
 Exact copies share one node.  Within a list, documents are first compared
 with a few leaders of the list; only documents that this leaves in different
-groups are compared with each other.  A list of near copies therefore costs
-time in proportion to its length.
+groups are compared further, block by block.  A list of near copies therefore
+never becomes a table of its pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from riskline.llm.shingles import shingle_set
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
 SLOT_BITS = 18
+SHORT_LIST = 32
+BLOCK_SHINGLES = 1 << 16  # half a megabyte
 #: Each pattern picks one leader of a list: the node that is smallest after an exclusive or.
 LEADER_PATTERNS = tuple(int(xxhash.xxh64_intdigest(str(i))) - 2**63 for i in range(12))
 
@@ -78,17 +80,35 @@ def _short_lists(docs: DataFrame, size: int, percent: int, lengths: np.ndarray)
     return map_batches(docs, "id bigint, n bigint, node bigint, short array<bigint>", divide)
 
 
-def _compatible(x: str, y: str, percent: int) -> Column:
+def _compatible(x: Column, y: Column, percent: int) -> Column:
     """Whether two postings of one shingle can belong to similar sets.
 
-    ``x`` and ``y`` prefix the columns n (set size) and pos (place of the
-    shingle in the set's order).  Sizes must be close, and if this is the
-    first shingle in common, the rest must still suffice.
+    A posting holds ``n`` (set size) and ``pos`` (place of the shingle in the
+    set's order).  Sizes must be close, and if this is the first shingle in
+    common, the rest must still suffice.
     """
-    nx, ny, px, py = (F.col(f"{x}n"), F.col(f"{y}n"), F.col(f"{x}pos"), F.col(f"{y}pos"))
-    return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (
-        (100 + percent) * F.least(nx - px, ny - py) >= percent * (nx + ny)
+    close = 100 * F.least(x["n"], y["n"]) >= percent * F.greatest(x["n"], y["n"])
+    rest = F.least(x["n"] - x["pos"], y["n"] - y["pos"])
+    return close & ((100 + percent) * rest >= percent * (x["n"] + y["n"]))
+
+
+def _open_postings(grouped: DataFrame, percent: int) -> DataFrame:
+    """Postings that may still link two groups, with the largest group
+    (``main``) of their list.
+
+    On a short list a posting counts only if another group's posting there is
+    compatible with it; on a long list every posting counts.
+    """
+    per_root = grouped.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    largest = per_root.groupBy("shingle").agg(
+        F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("groups"), F.sum("n").alias("length")
     )
+    largest = largest.where("groups > 1").select("shingle", F.col("m.root").alias("main"), "length")
+    unsettled = grouped.join(largest, "shingle").select("shingle", "main", "length", F.struct("node", "n", "pos", "root").alias("p"))
+    short = unsettled.where(F.col("length") <= SHORT_LIST).groupBy("shingle", "main").agg(F.collect_list("p").alias("l"))
+    met = F.filter("l", lambda x: F.exists("l", lambda y: (x["root"] != y["root"]) & _compatible(x, y, percent)))
+    short = short.select("main", F.explode(met).alias("p"))
+    return short.union(unsettled.where(F.col("length") > SHORT_LIST).select("main", "p")).select("main", "p.*")
 
 
 def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -112,6 +132,90 @@ def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb"), "a bigint, b bigint", overlap)
 
 
+def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pack the members of each group into rows of about BLOCK_SHINGLES shingles."""
+    blocks = members.groupBy("main").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    placed = members.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return placed.join(sets, "node").groupBy("main", "block").agg(
+        F.collect_list(F.struct("node", "root", "shingles")).alias("members")
+    )
+
+
+def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the queries and the members of each group (``main``).
+
+    Both sides travel in blocks, and a query yields one link at most to each
+    part of a block that is linked already, so no row stands for a mere pair.
+    """
+
+    def unpack(cell: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        rows = cell.values
+        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.field("shingles")]
+        return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        out_a, out_b = [], []
+        for q, m in zip(batch["q"], batch["m"]):
+            nodes, roots, shingles = unpack(m)
+            sizes = np.array([len(s) for s in shingles])
+            starts, merged = np.cumsum(sizes) - sizes, np.concatenate(shingles)
+            for node, root, mine in zip(*unpack(q)):
+                at = np.minimum(np.searchsorted(mine, merged), len(mine) - 1)
+                both = np.add.reduceat((mine[at] == merged).astype(np.int64), starts)
+                similar = (100 * both >= percent * (sizes + len(mine) - both)) & (roots != root)
+                _, first = np.unique(roots[similar], return_index=True)
+                found = nodes[similar][first]
+                out_a += [node] * len(found)
+                out_b += found.tolist()
+        return {"a": out_a, "b": out_b}
+
+    q = _blocks(queries, sets).select("main", F.col("members").alias("q"))
+    m = _blocks(members, sets).select("main", F.col("members").alias("m"))
+    return map_batches(q.join(m, "main").select("q", "m"), "a bigint, b bigint", compare)
+
+
+def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pack the members of each group into rows of about BLOCK_SHINGLES shingles."""
+    blocks = members.groupBy("main").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    placed = members.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    return placed.join(sets, "node").groupBy("main", "block").agg(
+        F.collect_list(F.struct("node", "root", "shingles")).alias("members")
+    )
+
+
+def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the queries and the members of each group (``main``).
+
+    Both sides travel in blocks, and a query yields one link at most to each
+    part of a block that is linked already, so no row stands for a mere pair.
+    """
+
+    def unpack(cell: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        rows = cell.values
+        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.field("shingles")]
+        return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
+
+    def compare(batch: pa.RecordBatch) -> dict:
+        out_a, out_b = [], []
+        for q, m in zip(batch["q"], batch["m"]):
+            nodes, roots, shingles = unpack(m)
+            sizes = np.array([len(s) for s in shingles])
+            starts, merged = np.cumsum(sizes) - sizes, np.concatenate(shingles)
+            for node, root, mine in zip(*unpack(q)):
+                at = np.minimum(np.searchsorted(mine, merged), len(mine) - 1)
+                both = np.add.reduceat((mine[at] == merged).astype(np.int64), starts)
+                similar = (100 * both >= percent * (sizes + len(mine) - both)) & (roots != root)
+                _, first = np.unique(roots[similar], return_index=True)
+                found = nodes[similar][first]
+                out_a += [node] * len(found)
+                out_b += found.tolist()
+        return {"a": out_a, "b": out_b}
+
+    q = _blocks(queries, sets).select("main", F.col("members").alias("q"))
+    m = _blocks(members, sets).select("main", F.col("members").alias("m"))
+    return map_batches(q.join(m, "main").select("q", "m"), "a bigint, b bigint", compare)
+
+
 def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
@@ -150,25 +254,22 @@ def near_duplicate_groups(
     # First every posting against the leaders of its list.
     entry = lambda p: F.struct(F.col("node").bitwiseXOR(F.lit(p)).alias("_key"), "node", "n", "pos")
     leaders = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(entry(p)) for p in LEADER_PATTERNS])).alias("l"))
-    leaders = leaders.select("shingle", F.explode("l").alias("l")).select(
-        "shingle", *[F.col(f"l.{c}").alias(f"l_{c}") for c in ("node", "n", "pos")]
-    )
-    tried = lists.join(leaders, "shingle").where((F.col("node") != F.col("l_node")) & _compatible("", "l_", percent))
-    tried = stage(tried.select(*_ordered(F.col("node"), F.col("l_node"))).distinct(), "near-duplicates")
+    leaders = leaders.select("shingle", F.explode("l").alias("l"))
+    tried = lists.join(leaders, "shingle").where(F.col("node") != F.col("l.node"))
+    tried = tried.where(_compatible(F.struct("n", "pos"), F.col("l"), percent))
+    tried = tried.select(F.greatest("node", "l.node").alias("a"), F.least("node", "l.node").alias("b")).distinct()
     links = stage(_probe(tried, sets, percent), "near-duplicates")
 
-    # Then, on lists that still hold several groups, all postings outside the
-    # list's largest group against the postings of other groups.
+    # Then the lists that still hold several groups.  Texts outside a list's
+    # largest group are compared with everything that such lists hold.
     roots = components(links)
     grouped = lists.join(roots, "node", "left").select(*lists.columns, F.coalesce("root", "node").alias("root"))
-    per_root = grouped.groupBy("shingle", "root").agg(F.count("*").alias("n"))
-    largest = per_root.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("m"), F.count("*").alias("groups"))
-    largest = largest.where("groups > 1").select("shingle", F.col("m.root").alias("main"))
-    outside = grouped.join(largest, "shingle").where("root <> main").drop("main")
-    outside = outside.select("shingle", *[F.col(c).alias(f"o_{c}") for c in ("node", "n", "pos", "root")])
-    rest = grouped.join(outside, "shingle").where((F.col("root") != F.col("o_root")) & _compatible("", "o_", percent))
-    rest = rest.select(*_ordered(F.col("node"), F.col("o_node"))).distinct().join(tried, ["a", "b"], "left_anti")
-    roots = components(links.union(_probe(rest, sets, percent)))
+    outside = _open_postings(grouped, percent).where("root <> main").select("main", "node", "n", "root").distinct()
+    outside = stage(outside, "near-duplicates")
+    inside = grouped.join(outside.select(F.col("main").alias("root")).distinct(), "root")
+    inside = inside.select(F.col("root").alias("main"), "node", "n", "root").distinct()
+    rest = _compare_blocks(outside, inside.unionByName(outside), sets, percent)
+    roots = components(links.union(rest))
 
     placed = nodes.join(roots, "node", "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root")

@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm import html_text, lines, near_duplicates, personal_data, pieces, quality, shards, token_counts
+from riskline.llm import (
+    decontamination,
+    html_text,
+    lines,
+    near_duplicates,
+    personal_data,
+    pieces,
+    quality,
+    shards,
+    token_counts,
+)
 from riskline.sources.tables import read_table
 
 N_SHARDS = 40
@@ -83,3 +93,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document of its near-duplicate group."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, exact or edited."""
+    return decontamination.find_leaks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
