@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import (
+    byte_repeats,
     decontamination,
     html_text,
     lines,
@@ -100,3 +101,16 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(
         read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     )
+
+
+def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated 200-byte strings."""
+    cut = byte_repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
