@@ -125,8 +125,8 @@ def _strings(surroundings: DataFrame) -> DataFrame:
     """Which strings of each surrounding occur more than once.
 
     Surroundings of one anchor are compared in rows of about BLOCK.  If an
-    anchor has several rows, all strings are also listed by hash and counted
-    across the rows.
+    anchor has several rows, strings that are single in their row look for
+    their hash among the distinct strings of all rows.
     """
     sizes = surroundings.groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     packed = (
@@ -137,8 +137,9 @@ def _strings(surroundings: DataFrame) -> DataFrame:
 
     def compare(batch: pa.RecordBatch) -> dict:
         out: dict[str, list] = {"anchor": [], "around": [], "first": [], "n": [], "hash": []}
+        # A hash without a surrounding stands for a string that its row has settled.
 
-        def add(anchor: int, around: int, places: np.ndarray, hashes: np.ndarray | None = None) -> None:
+        def add(anchor: int, around: int | None, places: np.ndarray, hashes: np.ndarray | None = None) -> None:
             """Consecutive places as runs, or single places with their hashes."""
             if hashes is None and len(places):
                 cuts = np.flatnonzero(np.diff(places) > 1) + 1
@@ -155,15 +156,18 @@ def _strings(surroundings: DataFrame) -> DataFrame:
         for anchor, blocks, members in zip(*(batch[c].to_pylist() for c in ("anchor", "blocks", "members"))):
             hashes = [Hashes(np.frombuffer(m["bytes"], np.uint8)).every(LENGTH) for m in members]
             weights = np.repeat([min(m["copies"], 2) for m in members], [len(h) for h in hashes])
-            _, which = np.unique(np.concatenate(hashes), return_inverse=True)
-            repeated = (np.bincount(which, weights) > 1)[which]
+            distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+            often = np.bincount(which, weights) > 1
+            repeated = often[which]
+            if blocks > 1:
+                add(anchor, None, np.zeros(int(often.sum()), np.int64), distinct[often])
             at = 0
             for m, h in zip(members, hashes):
                 mine = repeated[at : at + len(h)]
                 at += len(h)
                 add(anchor, m["around"], np.flatnonzero(mine))
                 if blocks > 1:
-                    add(anchor, m["around"], np.arange(len(h)), h)
+                    add(anchor, m["around"], np.flatnonzero(~mine), h[~mine])
         return out
 
     found = stage(
@@ -171,7 +175,8 @@ def _strings(surroundings: DataFrame) -> DataFrame:
     )
     across = found.where("hash is not null")
     again = across.groupBy("hash").agg(F.count("*").alias("c")).where("c > 1").select("hash")
-    return found.where("hash is null").drop("hash").unionByName(across.join(again, "hash").drop("hash"))
+    late = across.where("around is not null").join(again, "hash").drop("hash")
+    return found.where("hash is null").drop("hash").unionByName(late)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,7 +195,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = _runs(docs)
     seen = runs.groupBy("anchor").agg(
         F.count("*").alias("c"), (F.min("around") == F.max("around")).alias("alike")
-    ).where("c > 1").drop("c")
+    )
+    # Written out first: Spark can split a frequent anchor only between two plain shuffles.
+    seen = stage(seen.where("c > 1").drop("c"), "byte-repeats")
     shared = stage(runs.join(seen, "anchor"), "byte-repeats")
 
     open_runs = shared.where("not alike")

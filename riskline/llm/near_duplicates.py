@@ -274,8 +274,9 @@ def near_duplicate_groups(
     placed = nodes.join(roots, "node", "left").select(
         "id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root")
     )
-    names = placed.groupBy("root").agg(F.min("id").alias("component_id"))
-    return placed.join(names.where("root is not null"), "root", "left").select(
+    names = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
+    # Written out first: Spark can split a large group only between two plain shuffles.
+    return placed.join(stage(names, "near-duplicates"), "root", "left").select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
