@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.common import map_batches, split_batch, stage
 from riskline.llm.components import components
-from riskline.llm.shingles import shingle_set
+from riskline.llm.shingles import shingle_set, shingles
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
@@ -50,8 +50,8 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for part in split_batch(batch):
-                for text in part["text"].to_pylist():
-                    np.add.at(total, _slots(shingle_set(text, size)), 1)
+                found = [shingles(text, size) for text in part["text"].to_pylist()]
+                total += np.bincount(_slots(np.concatenate(found)), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
@@ -107,8 +107,9 @@ def _open_postings(grouped: DataFrame, percent: int) -> DataFrame:
     unsettled = grouped.join(largest, "shingle").select("shingle", "main", "length", F.struct("node", "n", "pos", "root").alias("p"))
     short = unsettled.where(F.col("length") <= SHORT_LIST).groupBy("shingle", "main").agg(F.collect_list("p").alias("l"))
     met = F.filter("l", lambda x: F.exists("l", lambda y: (x["root"] != y["root"]) & _compatible(x, y, percent)))
-    short = short.select("main", F.explode(met).alias("p"))
-    return short.union(unsettled.where(F.col("length") > SHORT_LIST).select("main", "p")).select("main", "p.*")
+    short = short.select("shingle", "main", F.explode(met).alias("p"))
+    long = unsettled.where(F.col("length") > SHORT_LIST)
+    return short.union(long.select("shingle", "main", "p")).select("shingle", "main", "p.*")
 
 
 def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -239,7 +240,8 @@ def near_duplicate_groups(
     # Postings on lists that at least two different sets are on.
     postings = nodes.select("node", "n", F.posexplode("short").alias("pos", "shingle"))
     shared = postings.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
-    lists = stage(postings.join(shared.select("shingle"), "shingle").distinct(), "near-duplicates")
+    lists = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("node"))
+    lists = stage(_open_postings(lists, percent).select("shingle", "node", "n", "pos"), "near-duplicates")
 
     # Whole shingle sets of the texts on those lists, one text per set.
     wanted = lists.select("node").distinct().join(nodes, "node").groupBy("node").agg(F.min("id").alias("id"))
@@ -248,8 +250,9 @@ def near_duplicate_groups(
         sets = [shingle_set(t, size).tobytes() for t in batch["text"].to_pylist()]
         return {"node": [np.uint64(xxhash.xxh3_64_intdigest(s)).view(np.int64) for s in sets], "shingles": sets}
 
-    texts = docs.join(wanted.select("id"), "id", "left_semi")
-    sets = stage(map_batches(texts, "node bigint, shingles binary", whole).dropDuplicates(["node"]), "near-duplicates")
+    texts = docs.join(wanted.select("id").distinct(), "id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    texts = texts.dropDuplicates(["id", "_text"]).drop("_text")
+    sets = stage(map_batches(texts, "node bigint, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.
     entry = lambda p: F.struct(F.col("node").bitwiseXOR(F.lit(p)).alias("_key"), "node", "n", "pos")

@@ -40,12 +40,17 @@ def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all ``size``-word shingles.
+def shingles(text: str | None, size: int) -> np.ndarray:
+    """Hashes of all ``size``-word shingles in order.
 
     A to Z count as lower case, and words end at ASCII white space.  A
     shorter text is one shingle; a text without words has none.
     """
     words = (text or "").encode().lower().split()
     hashed = HASHES.of(words)
-    return np.unique(sequence_hashes(hashed, min(size, len(words)))) if words else hashed
+    return sequence_hashes(hashed, min(size, len(words))) if words else hashed
+
+
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct hashes of all shingles."""
+    return np.unique(shingles(text, size))
