@@ -26,8 +26,8 @@ PLACES = np.uint64((1 << PLACE_BITS) - 1)
 CHUNK = (1 << PLACE_BITS) - LENGTH
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
-#: Surroundings of one anchor that a single row compares; larger groups are split.
-BLOCK = 256
+#: Surroundings of one anchor that a single row compares, about 5 MB; larger groups are split.
+BLOCK = 1 << 14
 
 
 @lru_cache(maxsize=1)
