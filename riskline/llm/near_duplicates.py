@@ -240,8 +240,9 @@ def near_duplicate_groups(
     # Postings on lists that at least two different sets are on.
     postings = nodes.select("node", "n", F.posexplode("short").alias("pos", "shingle"))
     shared = postings.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
-    lists = postings.join(shared.select("shingle"), "shingle").distinct().withColumn("root", F.col("node"))
-    lists = stage(_open_postings(lists, percent).select("shingle", "node", "n", "pos"), "near-duplicates")
+    lists = stage(postings.join(shared.select("shingle"), "shingle").distinct(), "near-duplicates")
+    alone = lists.withColumn("root", F.col("node"))
+    lists = stage(_open_postings(alone, percent).select("shingle", "node", "n", "pos"), "near-duplicates")
 
     # Whole shingle sets of the texts on those lists, one text per set.
     wanted = lists.select("node").distinct().join(nodes, "node").groupBy("node").agg(F.min("id").alias("id"))
