@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskline.session import run_dir
+from riskline.session import stage
+
+__all__ = ["SPACES", "SPACE_RUN", "WORD", "let", "map_batches", "split_batch", "stage", "words"]
 
 #: White space that separates words: space and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
@@ -28,25 +30,6 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), lambda w: w != "")
 
 
-#: Spark's own setting to delete the shuffle files of a finished query at once.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def stage(df: DataFrame, job: str) -> DataFrame:
-    """Write an intermediate table to the cluster's shared folder and read it
-    back, so that a lost executor never forces its recomputation.  The
-    shuffle files behind it are no longer needed then and go."""
-    spark = df.sparkSession
-    path = run_dir(spark, job) + "/table"
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def map_batches(
     df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict[str, list | pa.Array]]
 ) -> DataFrame:
