@@ -27,20 +27,6 @@ REASON_DEVICE = "UNKNOWN_DEVICE_ID"
 REASON_OFF_HOURS = "UNUSUAL_OFF_HOURS_ACTIVITY"
 REASON_ATM = "SUSPICIOUS_ATM_WITHDRAWAL"
 
-# Names of the contract rules a quarantined message can break, in report order.
-VIOLATION_RULES = (
-    "not_json",
-    "missing_field",
-    "wrong_type",
-    "bad_uuid",
-    "bad_account_id",
-    "bad_timestamp",
-    "bad_amount",
-    "bad_coordinates",
-    "bad_country",
-    "bad_enum",
-)
-
 EARTH_RADIUS_KM = 6371.0
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskline.session import stage
+
 
 def exact_percentiles(
     df: DataFrame, group: str, value: str, wanted: dict[str, float], partitions: int | None = None
@@ -25,7 +27,8 @@ def exact_percentiles(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
     ranged = counts.repartitionByRange(parts, F.col(group).asc_nulls_last(), F.col(value).asc_nulls_last())
-    ranged = ranged.withColumn("_p", F.spark_partition_id())
+    # Written once: both uses below need the same partition numbers.
+    ranged = stage(ranged.withColumn("_p", F.spark_partition_id()), "percentiles")
     running = (
         Window.partitionBy("_p", group)
         .orderBy(F.col(value).asc_nulls_last())

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskline.config import DEFAULT_RULES, RuleConfig
 from riskline.operators import features, scoring
+from riskline.session import stage
 
 FEATURES = (
     "f_travel",
@@ -112,7 +113,8 @@ def ranked(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     spark = scored.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.desc("fraud_probability"), F.asc("transaction_id")]
-    s = scored.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id())
+    # Written once: both uses below need the same partition numbers.
+    s = stage(scored.repartitionByRange(n, *order).withColumn("_p", F.spark_partition_id()), "ranks")
     sizes = s.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_p", F.coalesce(F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")

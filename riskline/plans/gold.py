@@ -314,7 +314,7 @@ def gold_refresh_export(spark: SparkSession, tables_dir: str, out_dir: str | Non
     for name, v in views.items():
         path = f"{out}/{name}"
         export_csv(spark.table(name), path)
-        c = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        c = spark.read.option("header", True).option("multiLine", True).csv(path).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
         c = c.select(F.lit(name).alias("view_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts

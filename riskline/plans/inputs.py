@@ -8,7 +8,7 @@ from riskline.config import DEFAULT_RULES, RuleConfig
 from riskline.operators.dedup import first_delivery
 from riskline.operators.features import account_sequence
 from riskline.operators.scoring import with_legs, with_rule_score
-from riskline.session import run_dir, utc
+from riskline.session import stage, utc
 from riskline.sources import contract, messages, tables
 
 
@@ -37,9 +37,7 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     and later reads are columnar and pruned.  A lost executor recomputes
     from the written files, not from the raw messages.
     """
-    path = run_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage(df, name)
 
 
 def sequenced(spark: SparkSession, tables_dir: str, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:

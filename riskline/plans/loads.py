@@ -13,10 +13,10 @@ from riskline.operators.scoring import HISTORY_COLUMNS, alert_rows, history_rows
 from riskline.plans.gold import load_check
 from riskline.plans.inputs import transactions
 from riskline.plans.transactions import scored_history, warehouse_rows
-from riskline.session import run_dir, utc
+from riskline.session import run_dir, stage, utc
 from riskline.sources import archive as arch
 from riskline.sources import tables
-from riskline.sources.store import read_history, write_alerts, write_history
+from riskline.sources.store import read_history, stamped, write_alerts, write_history
 
 
 def score_transactions(tx: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
@@ -54,19 +54,24 @@ def merge_history(spark: SparkSession, table: str, scored: DataFrame) -> DataFra
     other stored rows stay as they are, repeats included.  Only the monthly
     partitions holding a scored or replaced row are rewritten (dynamic
     partition overwrite); the new content is checkpointed first because it
-    is read from the partitions it replaces.  Merging the same rows again
-    leaves the table unchanged.
+    is read from the partitions it replaces.  A month whose last row moved to
+    another month is overwritten with an empty part.  Merging the same rows
+    again leaves the table unchanged, apart from ``processed_at``.
     """
+    scored = stage(scored, "merge")
     stored = read_history(spark, table)
     ids = scored.select("transaction_id").distinct()
     replaced_months = stored.join(ids, "transaction_id", "left_semi").select("yyyymm")
     new_months = scored.select((F.year("timestamp") * 100 + F.month("timestamp")).alias("yyyymm"))
     months = replaced_months.unionByName(new_months).distinct()
     keep = stored.join(months, "yyyymm", "left_semi").join(ids, "transaction_id", "left_anti")
-    fresh = scored.withColumn("processed_at", F.lit(None).cast("timestamp")).withColumn("source", F.lit("scored"))
+    fresh = stamped(scored, "processed_at").withColumn("source", F.lit("scored"))
     fresh = fresh.withColumn("yyyymm", (F.year("timestamp") * 100 + F.month("timestamp")).cast("int"))
-    part = keep.unionByName(fresh.select(*keep.columns)).checkpoint()
+    part = stage(keep.unionByName(fresh.select(*keep.columns)), "merge")
+    emptied = months.join(part.select("yyyymm").distinct(), "yyyymm", "left_anti").collect()  # a few months
     write_history(part, table, mode="overwrite", only_written_months=True)
+    for row in emptied:
+        part.limit(0).drop("yyyymm").write.mode("overwrite").parquet(f"{table}/yyyymm={row.yyyymm}")
     return read_history(spark, table)
 
 

@@ -361,7 +361,7 @@ def publish_keyed_json(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     out = out_dir or run_dir(spark, "publish_keyed_json")
     msgs = keyed_messages(transactions(spark, tables_dir), partitions)
-    write_messages(msgs, out, partitions)
+    write_messages(msgs, out)
     return spark.read.schema(msgs.schema).json(out).select("key", "value", "partition_id", "seq", "transaction_id")
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def utc(spark: SparkSession) -> SparkSession:
@@ -41,3 +41,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stage(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate table to the cluster's shared folder and read it
+    back.
+
+    The input is computed once however often the table is read, and a lost
+    executor never forces its recomputation.  Spark deletes the shuffle files
+    of finished queries when the driver collects garbage, so that is asked for
+    here: long jobs would otherwise fill the executors' disks.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job) + "/table"
+    df.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)

@@ -41,16 +41,24 @@ def read_folders(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _from(time: datetime, newest: bool = False) -> Column:
+    """Folders from the hour of ``time`` on, or up to it with ``newest``, as a
+    test of the plain folder columns that the scan can use to skip data."""
+    bound = F.lit(True)
+    for name in ("hour", "day", "month", "year"):
+        column, value = F.col(name), getattr(time, name)
+        bound = (column < value if newest else column > value) | ((column == value) & bound)
+    return bound
+
+
 def folders_in_range(lines: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
-    """Keep the folders whose hour lies in [start, end).  The year bounds
-    are pushed to the scan as well, so other years' row groups are skipped."""
+    """Keep the folders whose hour lies in [start, end).  Year, month, day and
+    hour are bounded at the scan as well, so other folders are skipped."""
     out = lines
     if start is not None:
-        s = datetime.fromisoformat(start)
-        out = out.where((F.col("year") >= s.year) & (folder_time() >= F.lit(start).cast("timestamp")))
+        out = out.where(_from(datetime.fromisoformat(start)) & (folder_time() >= F.lit(start).cast("timestamp")))
     if end is not None:
-        e = datetime.fromisoformat(end)
-        out = out.where((F.col("year") <= e.year) & (folder_time() < F.lit(end).cast("timestamp")))
+        out = out.where(_from(datetime.fromisoformat(end), newest=True) & (folder_time() < F.lit(end).cast("timestamp")))
     return out
 
 

@@ -22,12 +22,12 @@ from riskline.sources.messages import (
     json_type,
 )
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-ACCOUNT_PATTERN = r"^ACC-[0-9]{4,8}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+ACCOUNT_PATTERN = r"^ACC-[0-9]{4,8}\z"
 # Date, 'T', time, optional 1-6 digit fraction, optional 'Z' or ±hh:mm.
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
-OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 MIN_AMOUNT = 0.01
 MAX_AMOUNT = 1e10
 
@@ -107,15 +107,19 @@ def _t(name: str) -> str:
 
 def typed(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
     """Parse ``text_col`` once and add ``_is_object`` and one JSON type name
-    column ``_t_<field>`` per contract field.
+    column ``_t_<field>`` per contract field.  Text after the object, and a
+    name that an object holds twice, make the message invalid JSON.
 
     The type names are produced by a generator (``inline`` of a one-element
     array), which the optimizer does not merge into later projections or
     filters: every type is computed once per row, and the many rules that
     test it read a plain column.
     """
-    j = F.try_parse_json(F.col(text_col))
-    out = df.withColumn("_j", j)
+    # The parser stops after the first value.  As the first of two array
+    # elements, a text counts only if nothing but its one value is there.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(",0]")))
+    alone = F.variant_get(pair, "$[1]", "string") == "0"
+    out = df.withColumn("_j", F.when(alone, F.variant_get(pair, "$[0]", "variant")))
     obj = F.coalesce(F.col("_j").isNotNull() & F.col(text_col).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     types = F.struct(
         obj.alias("_is_object"),

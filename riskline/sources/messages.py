@@ -94,10 +94,3 @@ def is_object(t: Column) -> Column:
 
 def is_boolean(t: Column) -> Column:
     return F.coalesce(t == F.lit("BOOLEAN"), F.lit(False))
-
-
-def parse_json_object(text: Column) -> tuple[Column, Column]:
-    """Return the parsed variant and whether the text is a JSON object."""
-    j = F.try_parse_json(text)
-    obj = F.coalesce(j.isNotNull() & text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    return j, obj

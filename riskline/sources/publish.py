@@ -66,12 +66,12 @@ def keyed_messages(tx: DataFrame, partitions: int = 12) -> DataFrame:
     )
 
 
-def write_messages(msgs: DataFrame, path: str, partitions: int = 12) -> None:
+def write_messages(msgs: DataFrame, path: str) -> None:
     """Write messages as JSON lines, one folder per topic partition, each
     file sorted by key and sequence.  Range partitioning spreads a busy
-    account over several files."""
+    account over several files, as many as the session has shuffle partitions."""
     (
-        msgs.repartitionByRange(partitions, "partition_id", "key", "seq")
+        msgs.repartitionByRange("partition_id", "key", "seq")
         .sortWithinPartitions("partition_id", "key", "seq")
         .write.mode("overwrite")
         .partitionBy("partition_id")

@@ -18,12 +18,19 @@ def with_month(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
     return df.withColumn(MONTH, (F.year(time_col) * 100 + F.month(time_col)).cast("int"))
 
 
+def stamped(df: DataFrame, column: str) -> DataFrame:
+    """Add the time of writing, in whole seconds, unless the rows carry it."""
+    return df if column in df.columns else df.withColumn(column, F.date_trunc("second", F.current_timestamp()))
+
+
 def write_history(
     df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = (), only_written_months: bool = False
 ) -> None:
     """Write history rows partitioned by month, sorted by account, time and
     id.  With ``only_written_months`` an overwrite replaces just the months
-    present in ``df`` (dynamic partition overwrite)."""
+    present in ``df`` (dynamic partition overwrite).  ``processed_at`` is set
+    where it is missing."""
+    df = stamped(df, "processed_at")
     out = df if MONTH in df.columns else with_month(df)
     (
         out.repartitionByRange(MONTH, *extra_partitions, "account_id", "timestamp")
@@ -36,7 +43,9 @@ def write_history(
 
 
 def write_alerts(df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = ()) -> None:
-    """Write alerts partitioned by month, sorted by score, time and account."""
+    """Write alerts partitioned by month, sorted by score, time and account.
+    ``created_at`` is set where it is missing."""
+    df = stamped(df, "created_at")
     out = df if MONTH in df.columns else with_month(df)
     (
         out.repartitionByRange(MONTH, *extra_partitions, "risk_score", "timestamp")
@@ -49,11 +58,3 @@ def write_alerts(df: DataFrame, path: str, mode: str = "append", extra_partition
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-def read_months(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
-    """Rows of the months from ``first`` to ``last`` (YYYY-MM), read by
-    partition pruning."""
-    lo = int(first.replace("-", "")[:6])
-    hi = int(last.replace("-", "")[:6])
-    return spark.read.parquet(path).where(F.col(MONTH).between(lo, hi))

@@ -40,15 +40,16 @@ def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARCHIVE)
 
 
+#: Session setting: partitions to spread a table over before its JSON is parsed.
+PARSE_PARTITIONS = "spark.riskline.parsePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over the cluster before CPU-heavy parsing.
+    """Spread an input over the cluster before CPU-heavy parsing.
 
-    When the scan yields fewer partitions than the session's default
-    parallelism (a few large files or row groups), rows are redistributed
-    round robin; a wide scan is left as it is, so large inputs pay no extra
-    shuffle.
+    Rows are dealt to as many partitions as ``spark.riskline.parsePartitions``
+    says.  Unset, the scan's own partitions stay; set it where a few large
+    row groups hold the whole table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df

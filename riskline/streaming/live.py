@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.config import DEFAULT_RULES, RuleConfig
 from riskline.operators.scoring import with_legs, with_rule_score
 from riskline.sources import contract, messages
-from riskline.sources.store import with_month
+from riskline.sources.store import stamped, with_month
 from riskline.functions.text import uuid_from_md5
 
 LIVE_HISTORY = (
@@ -85,6 +85,8 @@ def live_alerts(history: DataFrame) -> DataFrame:
         "reasons",
         "latitude",
         "longitude",
+        "city",
+        "country",
     )
 
 
@@ -92,12 +94,12 @@ HISTORY_SCHEMA = (
     "msg_offset bigint, batch_minute timestamp, transaction_id string, account_id string, timestamp timestamp, "
     "amount decimal(12,2), latitude double, longitude double, velocity_count bigint, risk_score int, is_fraud int, "
     "reasons array<string>, currency string, merchant_id string, merchant_category string, city string, country string, "
-    "device_id string, yyyymm int, batch_id int"
+    "device_id string, processed_at timestamp, yyyymm int, batch_id int"
 )
 ALERTS_SCHEMA = (
     "msg_offset bigint, batch_minute timestamp, alert_id string, transaction_id string, account_id string, "
     "timestamp timestamp, amount decimal(12,2), risk_score int, reasons array<string>, latitude double, "
-    "longitude double, yyyymm int, batch_id int"
+    "longitude double, city string, country string, created_at timestamp, yyyymm int, batch_id int"
 )
 
 
@@ -131,9 +133,9 @@ def batch_writer(out_dir: str, cfg: RuleConfig = DEFAULT_RULES):
             return
         checked = contract.check(messages.with_text(batch)).persist()
         try:
-            hist = with_month(score_per_batch(checked, cfg)).withColumn("batch_id", F.lit(batch_id)).persist()
+            hist = with_month(stamped(score_per_batch(checked, cfg), "processed_at")).withColumn("batch_id", F.lit(batch_id)).persist()
             _overwrite_own(hist, f"{out_dir}/history")
-            alerts = with_month(live_alerts(hist)).withColumn("batch_id", F.lit(batch_id))
+            alerts = with_month(stamped(live_alerts(hist), "created_at")).withColumn("batch_id", F.lit(batch_id))
             _overwrite_own(alerts, f"{out_dir}/alerts")
             q = contract.quarantined(checked, ("msg_offset", "broker_ts")).withColumn("batch_id", F.lit(batch_id))
             q.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out_dir}/quarantine")

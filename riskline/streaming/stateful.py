@@ -1,8 +1,8 @@
 """The documented live job: scoring with per-account state across
 micro-batches.
 
-State per account holds its last event (place and time) and the event
-times of the trailing lookback, so impossible travel and bursts are seen
+State per account holds the time and place of its events within the
+trailing lookback plus the allowed delay, and of the one before, so impossible travel and bursts are seen
 across batch boundaries.  The state function only computes the two
 sequence features; the rules then run as column expressions.  An account
 idle for longer than the longest possible impossible leg (Earth's half
@@ -49,10 +49,9 @@ FEATURES = StructType(
 )
 STATE = StructType(
     [
-        StructField("last_us", LongType()),
-        StructField("last_lat", DoubleType()),
-        StructField("last_lon", DoubleType()),
-        StructField("recent_us", ArrayType(LongType())),
+        StructField("us", ArrayType(LongType())),
+        StructField("lat", ArrayType(DoubleType())),
+        StructField("lon", ArrayType(DoubleType())),
     ]
 )
 
@@ -63,7 +62,7 @@ def idle_expiry_s(cfg: RuleConfig = DEFAULT_RULES) -> int:
     return int(math.ceil(half_circumference / cfg.max_speed_kmh * 3600)) + 3600
 
 
-def _features(cfg: RuleConfig):
+def _features(cfg: RuleConfig, delay_us: int):
     back = cfg.lookback_s * 1_000_000
     expiry_ms = idle_expiry_s(cfg) * 1000
 
@@ -76,47 +75,32 @@ def _features(cfg: RuleConfig):
             return
         us = pd.to_datetime(df["event_time"], utc=True).dt.tz_convert(None).to_numpy().astype("datetime64[us]").astype("int64")
         df = df.assign(_us=us).sort_values(["_us", "transaction_id"], kind="stable").reset_index(drop=True)
-        us = df["_us"].to_numpy()
-        if state.exists:
-            last_us, last_lat, last_lon, recent = state.get
-            recent = np.asarray(recent if recent is not None else [], dtype="int64")
-        else:
-            last_us, last_lat, last_lon, recent = None, None, None, np.asarray([], dtype="int64")
-        prev_us = np.empty(len(df), dtype="float64")
-        prev_lat = np.empty(len(df), dtype="float64")
-        prev_lon = np.empty(len(df), dtype="float64")
-        lat = df["latitude"].to_numpy(dtype="float64")
-        lon = df["longitude"].to_numpy(dtype="float64")
-        prev_us[1:], prev_lat[1:], prev_lon[1:] = us[:-1], lat[:-1], lon[:-1]
-        if last_us is None:
-            prev_us[0] = prev_lat[0] = prev_lon[0] = np.nan
-        else:
-            prev_us[0], prev_lat[0], prev_lon[0] = last_us, last_lat, last_lon
-        times = np.sort(np.concatenate([recent, us]))
-        counts = np.searchsorted(times, us, side="right") - np.searchsorted(times, us - back, side="left")
-        out = pd.DataFrame(
-            {
-                "msg_offset": df["msg_offset"],
-                "transaction_id": df["transaction_id"],
-                "account_id": df["account_id"],
-                "event_time": df["event_time"],
-                "amount": df["amount"],
-                "latitude": lat,
-                "longitude": lon,
-                "prev_lat": prev_lat,
-                "prev_lon": prev_lon,
-                "prev_time": pd.to_datetime(prev_us, unit="us", utc=True),
-                "velocity_count": counts.astype("int64"),
-            }
+        held = state.get if state.exists else ([], [], [])
+        kept = len(held[0])
+        times = np.concatenate([np.asarray(held[0], "int64"), df["_us"].to_numpy()])
+        lat = np.concatenate([np.asarray(held[1], "float64"), df["latitude"].to_numpy("float64")])
+        lon = np.concatenate([np.asarray(held[2], "float64"), df["longitude"].to_numpy("float64")])
+        # Events of earlier batches and of this one in event-time order, so a
+        # row that arrives late gets the event before it, not a later one.
+        order = np.argsort(times, kind="stable")
+        times, lat, lon = times[order], lat[order], lon[order]
+        at = np.flatnonzero(order >= kept)
+        at = at[np.argsort(order[at])]
+        own = times[at]
+        before = np.maximum(at - 1, 0)
+        previous = lambda values: np.where(at > 0, values[before].astype("float64"), np.nan)
+        counts = np.searchsorted(times, own, side="right") - np.searchsorted(times, own - back, side="left")
+        out = df[["msg_offset", "transaction_id", "account_id", "event_time", "amount", "latitude", "longitude"]].assign(
+            prev_lat=previous(lat),
+            prev_lon=previous(lon),
+            prev_time=pd.to_datetime(previous(times), unit="us", utc=True),
+            velocity_count=counts.astype("int64"),
         )
-        newest = int(times[-1])
-        if last_us is not None and last_us > int(us[-1]):
-            new_last = (last_us, last_lat, last_lon)
-        else:
-            new_last = (int(us[-1]), float(lat[-1]), float(lon[-1]))
-        keep = times[times >= newest - back]
-        state.update((new_last[0], new_last[1], new_last[2], keep.tolist()))
-        state.setTimeoutTimestamp(new_last[0] // 1000 + expiry_ms)
+        # A row may still arrive `delay` late and then needs the lookback
+        # before it, and the last event before that.
+        first = max(0, int(np.searchsorted(times, times[-1] - back - delay_us)) - 1)
+        state.update((times[first:].tolist(), lat[first:].tolist(), lon[first:].tolist()))
+        state.setTimeoutTimestamp(int(times[-1]) // 1000 + expiry_ms)
         yield out
 
     return step
@@ -127,7 +111,7 @@ def stateful_features(valid: DataFrame, delay: str = "5 minutes", cfg: RuleConfi
     cols = [f.name for f in FEATURES.fields if not f.name.startswith("prev_") and f.name != "velocity_count"]
     src = valid.withWatermark("event_time", delay).select(*cols)
     return src.groupBy("account_id").applyInPandasWithState(
-        _features(cfg), FEATURES, STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _features(cfg, pd.Timedelta(delay).value // 1000), FEATURES, STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
