@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.common import map_batches, split_batch, stage
 from riskline.llm.components import components
-from riskline.llm.shingles import shingle_set, shingles
+from riskline.llm.shingles import pack, shingle_set, shingles, unpack
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
@@ -39,6 +39,11 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _node(shingles: np.ndarray) -> np.int64:
+    """Fingerprint of a shingle set."""
+    return np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)
+
+
 def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """How many postings fall in each of 2^18 hash slots, over all documents.
 
@@ -73,7 +78,7 @@ def _short_lists(docs: DataFrame, size: int, percent: int, lengths: np.ndarray)
             need = -(-percent * len(s) // 100)
             order = np.lexsort((s, shared.value[_slots(s)]))
             out["n"].append(len(s))
-            out["node"].append(np.int64(np.uint64(xxhash.xxh3_64_intdigest(s.tobytes())).view(np.int64)))
+            out["node"].append(_node(s))
             out["short"].append(s[order[: len(s) - need + 1]].view(np.int64) if len(s) else [])
         return out
 
@@ -120,7 +125,7 @@ def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         keep_a, keep_b = [], []
         columns = (batch["a"].to_pylist(), batch["b"].to_pylist(), batch["sa"], batch["sb"])
         for a, b, raw_a, raw_b in zip(*columns):
-            x, y = np.frombuffer(raw_a.as_buffer(), np.uint64), np.frombuffer(raw_b.as_buffer(), np.uint64)
+            x, y = unpack(raw_a.as_buffer()), unpack(raw_b.as_buffer())
             at = np.searchsorted(y, x)
             both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
             if 100 * both >= percent * (len(x) + len(y) - both):
@@ -149,18 +154,18 @@ def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, per
     part of a block that is linked already, so no row stands for a mere pair.
     """
 
-    def unpack(cell: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def open_block(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         rows = cell.values
-        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.field("shingles")]
+        shingles = [unpack(v.as_buffer()) for v in rows.field("shingles")]
         return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
 
     def compare(batch: pa.RecordBatch) -> dict:
         out_a, out_b = [], []
         for q, m in zip(batch["q"], batch["m"]):
-            nodes, roots, shingles = unpack(m)
+            nodes, roots, shingles = open_block(m)
             sizes = np.array([len(s) for s in shingles])
             starts, merged = np.cumsum(sizes) - sizes, np.concatenate(shingles)
-            for node, root, mine in zip(*unpack(q)):
+            for node, root, mine in zip(*open_block(q)):
                 at = np.minimum(np.searchsorted(mine, merged), len(mine) - 1)
                 both = np.add.reduceat((mine[at] == merged).astype(np.int64), starts)
                 similar = (100 * both >= percent * (sizes + len(mine) - both)) & (roots != root)
@@ -191,18 +196,18 @@ def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, per
     part of a block that is linked already, so no row stands for a mere pair.
     """
 
-    def unpack(cell: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    def open_block(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         rows = cell.values
-        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.field("shingles")]
+        shingles = [unpack(v.as_buffer()) for v in rows.field("shingles")]
         return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
 
     def compare(batch: pa.RecordBatch) -> dict:
         out_a, out_b = [], []
         for q, m in zip(batch["q"], batch["m"]):
-            nodes, roots, shingles = unpack(m)
+            nodes, roots, shingles = open_block(m)
             sizes = np.array([len(s) for s in shingles])
             starts, merged = np.cumsum(sizes) - sizes, np.concatenate(shingles)
-            for node, root, mine in zip(*unpack(q)):
+            for node, root, mine in zip(*open_block(q)):
                 at = np.minimum(np.searchsorted(mine, merged), len(mine) - 1)
                 both = np.add.reduceat((mine[at] == merged).astype(np.int64), starts)
                 similar = (100 * both >= percent * (sizes + len(mine) - both)) & (roots != root)
@@ -248,8 +253,8 @@ def near_duplicate_groups(
     wanted = lists.select("node").distinct().join(nodes, "node").groupBy("node").agg(F.min("id").alias("id"))
 
     def whole(batch: pa.RecordBatch) -> dict:
-        sets = [shingle_set(t, size).tobytes() for t in batch["text"].to_pylist()]
-        return {"node": [np.uint64(xxhash.xxh3_64_intdigest(s)).view(np.int64) for s in sets], "shingles": sets}
+        sets = [shingle_set(t, size) for t in batch["text"].to_pylist()]
+        return {"node": [_node(s) for s in sets], "shingles": [pack(s) for s in sets]}
 
     texts = docs.join(wanted.select("id").distinct(), "id", "left_semi").withColumn("_text", F.xxhash64("text"))
     texts = texts.dropDuplicates(["id", "_text"]).drop("_text")

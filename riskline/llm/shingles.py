@@ -51,6 +51,22 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return sequence_hashes(hashed, min(size, len(words))) if words else hashed
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as 6 bytes each, to save a quarter of what travels.
+
+    The 48 bits left still tell shingles apart: two texts of a thousand
+    shingles seem to share one more than they do in 4 of 10^9 cases.
+    """
+    return (hashes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpack(data: bytes | memoryview) -> np.ndarray:
+    cells = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(cells), 8), np.uint8)
+    wide[:, :6] = cells
+    return wide.view(np.uint64).ravel()
+
+
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of all shingles."""
     return np.unique(shingles(text, size))
