@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskline import config
-from riskline.config import DEFAULT_RULES
+from riskline.config import DEFAULT_PATTERN, DEFAULT_RULES
 from riskline.functions.measures import round_even
 from riskline.operators import features, scoring
 from riskline.plans.inputs import checked_topic, scored, sequenced, transactions, valid_topic
@@ -210,7 +210,7 @@ def pattern_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     seq = sequenced(spark, tables_dir)
     seq = scoring.with_legs(seq).withColumn("is_impossible_travel", scoring.travel_flag())
     seq = features.unknown_device(features.burst_size(seq))
-    seq = features.off_hours(seq)
+    seq = features.off_hours(seq, DEFAULT_PATTERN.off_hours_first, DEFAULT_PATTERN.off_hours_last)
     return scoring.with_pattern_score(seq)
 
 

@@ -48,12 +48,9 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     back.
 
     The input is computed once however often the table is read, and a lost
-    executor never forces its recomputation.  Spark deletes the shuffle files
-    of finished queries when the driver collects garbage, so that is asked for
-    here: long jobs would otherwise fill the executors' disks.
+    executor never forces its recomputation.
     """
     spark = df.sparkSession
     path = run_dir(spark, job) + "/table"
     df.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
