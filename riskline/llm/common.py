@@ -50,7 +50,7 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def split_batch(batch: pa.RecordBatch, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def split_batch(batch: pa.RecordBatch, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about ``max_bytes`` so that long texts do
     not pile up as Python objects; no row is dropped."""
     if batch.nbytes <= max_bytes or batch.num_rows <= 1:

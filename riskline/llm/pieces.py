@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from riskline.llm.common import map_batches
 from riskline.llm.piece_model import MARK, Units, build_tokenizer, parse_model
 
-MAX_CACHED = 800_000
+MAX_CACHED = 250_000
+#: Parts encoded in one call; the tokenizer keeps about a kilobyte for each.
+CALL_SIZE = 10_000
 
 
 class Codec:
@@ -41,7 +43,11 @@ class Codec:
         """Encode, verify and decode parts not seen before."""
         new = [p for p in parts if p not in self.known]
         if len(self.known) + len(new) > MAX_CACHED:
-            self.known, new = {}, list(parts)
+            self.known, self.altered, new = {}, set(), list(parts)
+        for at in range(0, len(new), CALL_SIZE):
+            self._add(new[at : at + CALL_SIZE])
+
+    def _add(self, new: list[str]) -> None:
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         if self.verifiable:
             # The library puts the first mark of a part back itself.

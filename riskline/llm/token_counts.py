@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from riskline.llm.common import map_batches
 from riskline.llm.piece_model import NORMAL, USER_DEFINED, PieceModel, Units, parse_model
 
-MAX_CACHED = 800_000
+MAX_CACHED = 300_000
 UNKNOWN_PENALTY = 10.0
 
 
