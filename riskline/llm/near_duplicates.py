@@ -180,48 +180,6 @@ def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, per
     return map_batches(q.join(m, "main").select("q", "m"), "a bigint, b bigint", compare)
 
 
-def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pack the members of each group into rows of about BLOCK_SHINGLES shingles."""
-    blocks = members.groupBy("main").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    placed = members.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    return placed.join(sets, "node").groupBy("main", "block").agg(
-        F.collect_list(F.struct("node", "root", "shingles")).alias("members")
-    )
-
-
-def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the queries and the members of each group (``main``).
-
-    Both sides travel in blocks, and a query yields one link at most to each
-    part of a block that is linked already, so no row stands for a mere pair.
-    """
-
-    def open_block(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        rows = cell.values
-        shingles = [unpack(v.as_buffer()) for v in rows.field("shingles")]
-        return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
-
-    def compare(batch: pa.RecordBatch) -> dict:
-        out_a, out_b = [], []
-        for q, m in zip(batch["q"], batch["m"]):
-            nodes, roots, shingles = open_block(m)
-            sizes = np.array([len(s) for s in shingles])
-            starts, merged = np.cumsum(sizes) - sizes, np.concatenate(shingles)
-            for node, root, mine in zip(*open_block(q)):
-                at = np.minimum(np.searchsorted(mine, merged), len(mine) - 1)
-                both = np.add.reduceat((mine[at] == merged).astype(np.int64), starts)
-                similar = (100 * both >= percent * (sizes + len(mine) - both)) & (roots != root)
-                _, first = np.unique(roots[similar], return_index=True)
-                found = nodes[similar][first]
-                out_a += [node] * len(found)
-                out_b += found.tolist()
-        return {"a": out_a, "b": out_b}
-
-    q = _blocks(queries, sets).select("main", F.col("members").alias("q"))
-    m = _blocks(members, sets).select("main", F.col("members").alias("m"))
-    return map_batches(q.join(m, "main").select("q", "m"), "a bigint, b bigint", compare)
-
-
 def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 

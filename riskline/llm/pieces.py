@@ -1,75 +1,49 @@
 """SentencePiece encoding and decoding of whole corpora.
 
 The model file is rebuilt as a ``tokenizers`` tokenizer, which encodes
-batches on several threads.  Texts repeat their words, so each distinct part
-of a text is encoded once per worker; it is checked there against the
-``sentencepiece`` library, whose ids count if the two ever differ.
+batches of whole texts on several threads.  Every result is checked against
+the ``sentencepiece`` library, whose ids count if the two ever differ.
 """
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskline.llm.common import map_batches
-from riskline.llm.piece_model import MARK, Units, build_tokenizer, parse_model
-
-MAX_CACHED = 250_000
-#: Parts encoded in one call; the tokenizer keeps about a kilobyte for each.
-CALL_SIZE = 10_000
+from riskline.llm.piece_model import BYTE, MARK, UNKNOWN, build_tokenizer, parse_model
 
 
 class Codec:
-    """One worker's tokenizer with the parts that it has encoded so far."""
+    """One worker's tokenizer, its reference and the bytes of each piece."""
 
     def __init__(self, data: bytes):
         import sentencepiece
 
-        self.model = parse_model(data)
-        self.units = Units(self.model)
-        # Parts are normalised already, so the tokenizer must not do it again.
-        self.tokenizer = build_tokenizer(self.model)
-        self.tokenizer.normalizer = None
+        model = parse_model(data)
+        self.tokenizer = build_tokenizer(model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.verifiable = self.model.dummy_prefix and not self.model.charsmap and not self.model.squeeze_spaces
-        self.known: dict[str, bytes] = {}
-        self.altered: set[str] = set()  # parts that do not decode to themselves
-
-    def learn(self, parts: set[str]) -> None:
-        """Encode, verify and decode parts not seen before."""
-        new = [p for p in parts if p not in self.known]
-        if len(self.known) + len(new) > MAX_CACHED:
-            self.known, self.altered, new = {}, set(), list(parts)
-        for at in range(0, len(new), CALL_SIZE):
-            self._add(new[at : at + CALL_SIZE])
-
-    def _add(self, new: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        if self.verifiable:
-            # The library puts the first mark of a part back itself.
-            checked = self.reference.encode([p[1:].replace(MARK, " ") for p in new], num_threads=2)
-            ids = [b if len(p) > 1 else a for p, a, b in zip(new, ids, checked)]
-        for part, i, text in zip(new, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
-            self.known[part] = array("i", i).tobytes()
-            if text != part.replace(MARK, " ")[int(self.model.dummy_prefix) :]:
-                self.altered.add(part)
-
-    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
-        """Ids, as int32 bytes, and whether they decode to the same text."""
-        split = [self.units(t or "") for t in texts]
-        parts = {p for s in split for p in s}
-        self.learn(parts)
-        known, altered = self.known, self.altered & parts
-        ids = [b"".join([known[p] for p in s]) for s in split]
-        same = [MARK not in (t or "") and altered.isdisjoint(s) for t, s in zip(texts, split)]
-        if not self.verifiable:
-            skip = int(self.model.dummy_prefix)
-            same = [ok and "".join(s).replace(MARK, " ")[skip:] == (t or "") for ok, t, s in zip(same, texts, split)]
-        return ids, same
+        self.prefix = b" " if model.dummy_prefix else b""
+        self.raw = [self._bytes(text, kind) for text, _, kind in model.pieces]
+
+    @staticmethod
+    def _bytes(text: str, kind: int) -> bytes:
+        if kind == BYTE:
+            return bytes([int(text[1:-1], 16)])  # written as <0x41>
+        return b"\xff" if kind == UNKNOWN else text.replace(MARK, " ").encode()  # no text holds 0xff
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        checked = self.reference.encode(texts, num_threads=2)
+        return ids if ids == checked else checked
+
+    def restores(self, text: str, ids: list[int]) -> bool:
+        """Whether the pieces, put together, are the text."""
+        return b"".join(map(self.raw.__getitem__, ids)).removeprefix(self.prefix) == text.encode()
 
 
 @lru_cache(maxsize=1)
@@ -91,15 +65,16 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         data = f.read()
 
     def encode(batch: pa.RecordBatch) -> dict:
-        texts = batch["text"].to_pylist()
-        ids, same = _codec(data).encode(texts)
-        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        codec = _codec(data)
+        texts = [t or "" for t in batch["text"].to_pylist()]
+        ids = codec.encode(texts)
+        sizes = np.array([len(i) for i in ids], np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return {
             "id": batch["id"],
-            "ids": pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32)),
+            "ids": pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())),
             "n_tokens": sizes,
-            "round_trip": same,
+            "round_trip": [codec.restores(t, i) for t, i in zip(texts, ids)],
         }
 
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
@@ -114,8 +89,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
 
     def decode(batch: pa.RecordBatch) -> dict:
         ids = [i or [] for i in batch["ids"].to_pylist()]
-        tokenizer = build_tokenizer(parse_model(data))
-        return {"id": batch["id"], "text": tokenizer.decode_batch(ids, skip_special_tokens=False)}
+        return {"id": batch["id"], "text": _codec(data).tokenizer.decode_batch(ids, skip_special_tokens=False)}
 
     rows = encoded.select(encoded[id_col].cast("bigint").alias("id"), encoded[ids_col].alias("ids"))
     return map_batches(rows, "id bigint, text string", decode).withColumnRenamed("id", id_col)
