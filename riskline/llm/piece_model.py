@@ -136,12 +136,17 @@ class Units:
         self._model = model
         self._charsmap = normalizers.Precompiled(model.charsmap) if model.charsmap else None
 
-    def __call__(self, text: str) -> list[str]:
+    def normalise(self, text: str) -> str:
+        """What :func:`normalizer` makes of the text, without the places of
+        its characters and so at a fraction of the cost."""
         if self._charsmap:
             text = self._charsmap.normalize_str(text)
         if self._model.squeeze_spaces:
             text = re.sub(" {2,}", " ", text).strip(" ")
         if text and self._model.dummy_prefix:
             text = MARK + text
-        text = text.replace(" ", MARK)
+        return text.replace(" ", MARK)
+
+    def __call__(self, text: str) -> list[str]:
+        text = self.normalise(text)
         return self._parts.findall(text) if self._parts else [text] if text else []

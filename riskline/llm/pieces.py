@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskline.llm.common import map_batches
-from riskline.llm.piece_model import BYTE, MARK, UNKNOWN, build_tokenizer, parse_model
+from riskline.llm.piece_model import BYTE, MARK, UNKNOWN, Units, build_tokenizer, parse_model
 
 
 class Codec:
@@ -25,7 +25,9 @@ class Codec:
         import sentencepiece
 
         model = parse_model(data)
+        self.normalise = Units(model).normalise
         self.tokenizer = build_tokenizer(model)
+        self.tokenizer.normalizer = None  # texts come normalised
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.prefix = b" " if model.dummy_prefix else b""
         self.raw = [self._bytes(text, kind) for text, _, kind in model.pieces]
@@ -37,8 +39,9 @@ class Codec:
         return b"\xff" if kind == UNKNOWN else text.replace(MARK, " ").encode()  # no text holds 0xff
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        checked = self.reference.encode(texts, num_threads=2)
+        marked = [self.normalise(t) for t in texts]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        checked = [self.reference.encode(t) for t in texts]
         return ids if ids == checked else checked
 
     def restores(self, text: str, ids: list[int]) -> bool:
