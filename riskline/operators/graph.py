@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def device_rings(tx: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def device_rings(tx: DataFrame) -> DataFrame:
     """Label every account with the smallest account id reachable through
     shared devices.
 
     Minimum labels are propagated over the distinct (account, device) edges
     until no label changes: each round is two grouped minimums and two
-    joins, so a device shared by many accounts is merged map-side.  Rounds
-    are bounded by the longest chain of links.  Lineage is cut with reliable
-    checkpoints in the session's checkpoint folder.
+    joins, so a device shared by many accounts is merged map-side.  Every
+    account then takes over the label of the account that its own label
+    names, which doubles the reach of each round: a chain of links needs
+    about the logarithm of its length in rounds.  Lineage is cut with
+    reliable checkpoints in the session's checkpoint folder.
     """
     edges = tx.select("account_id", "device_id").where(F.col("device_id").isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    rounds = 0
     while True:
         dev = edges.join(labels, "account_id").groupBy("device_id").agg(F.min("label").alias("label"))
         new = edges.join(dev, "device_id").groupBy("account_id").agg(F.min("label").alias("label"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
+        new = new.checkpoint()
+        named = new.select(F.col("account_id").alias("label"), F.col("label").alias("_next"))
+        new = new.join(named, "label").select("account_id", F.col("_next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "account_id").where(
             F.col("label") != F.col("_old")
         )

@@ -93,6 +93,14 @@ def test_device_rings(spark):
     assert got == {f"ACC-{a}": ("ACC-1", 3, 2) for a in (1, 2, 3)}
 
 
+def test_a_long_chain_of_shared_devices_is_one_ring(spark):
+    links = [(f"ACC-{i:04}", f"d{d}") for i in range(60) for d in (i, i + 1)]
+    rows = [(str(k), a, "2025-01-10 10:00:00", 0, 0, 1.0, d) for k, (a, d) in enumerate(links)]
+    got = ring_members(tx_frame(spark, rows)).collect()
+    assert {(r.ring_id, r.ring_accounts, r.ring_devices) for r in got} == {("ACC-0000", 60, 59)}
+    assert len(got) == 60
+
+
 def test_stateful_features_match_event_order_over_batches(spark, tmp_path):
     from riskline.streaming.stateful import stateful_features
 
