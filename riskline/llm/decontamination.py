@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,25 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+class SeedIndex:
+    """Sorted seeds behind a table of their first 20 bits, which spares most
+    sequences of a text the binary search."""
+
+    SHIFT = np.uint64(44)
+
+    def __init__(self, seeds: np.ndarray):
+        self.seeds = seeds
+        self.marked = np.zeros(1 << 20, bool)
+        self.marked[seeds >> self.SHIFT] = True
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the sequences that are seeds, and each one's first place among the seeds."""
+        at = np.flatnonzero(self.marked[grams >> self.SHIFT])
+        low = np.minimum(np.searchsorted(self.seeds, grams[at]), len(self.seeds) - 1)
+        same = self.seeds[low] == grams[at]
+        return at[same], low[same]
+
+
 @dataclass
 class Items:
     """Benchmark items with their seeds in hash order."""
@@ -66,6 +86,10 @@ class Items:
     owner: np.ndarray
     place: np.ndarray
 
+    @cached_property
+    def index(self) -> SeedIndex:
+        return SeedIndex(self.seeds)
+
     @staticmethod
     def build(rows: list[tuple[int, str]]) -> Items:
         words = [folded_words(text) for _, text in rows]
@@ -93,9 +117,7 @@ class Items:
         found = []
         for size in {min(SEED_WORDS, len(w)) for w in self.words if len(w)}:
             grams = sequence_hashes(words, size)
-            low = np.searchsorted(self.seeds, grams)
-            for at in np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == grams):
-                k = low[at]
+            for at, k in zip(*self.index.find(grams)):
                 while k < len(self.seeds) and self.seeds[k] == grams[at]:
                     found.append((int(self.owner[k]), int(at - self.place[k])))
                     k += 1
@@ -132,6 +154,7 @@ def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = np.unique(shared.value.seeds)
+        index = SeedIndex(seeds)
         sizes = {min(SEED_WORDS, len(w)) for w in shared.value.words if len(w)}
         total = np.zeros(len(seeds), np.int64)
         for batch in batches:
@@ -139,9 +162,7 @@ def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
                 for text in part["text"].to_pylist():
                     words = folded_words(text)
                     for size in sizes:
-                        grams = sequence_hashes(words, size)
-                        at = np.minimum(np.searchsorted(seeds, grams), len(seeds) - 1)
-                        total[np.unique(at[seeds[at] == grams])] += 1
+                        total[np.unique(index.find(sequence_hashes(words, size))[1])] += 1
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seeds[used].view(np.int64)), pa.array(total[used])], ["seed", "n"])
 
