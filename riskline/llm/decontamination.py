@@ -1,14 +1,12 @@
 """Finding benchmark items inside training documents.
 
-Rare word sequences of the benchmark act as seeds: a document that holds one
-is lined up with the seed's item, and a Smith-Waterman alignment of the words
-around the seed scores how much of the item is there, edits included.
+All word pairs of the benchmark act as seeds: a document that holds several of
+one item is lined up with it, and a Smith-Waterman alignment of the words
+around the seeds scores how much of the item is there, edits included.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import map_batches, split_batch
+from riskline.llm.common import map_batches
 from riskline.llm.shingles import HASHES, sequence_hashes
 
-SEED_WORDS = 3
-#: Seeds kept per item: this share of them, the rarest first.
-RARE_SHARE = 0.5
+SEED_WORDS = 2
+#: Items of this many words keep two seeds at least in any copy that reaches
+#: MIN_SCORE by replaced and missing words; shorter ones may keep a single one.
+TWO_SEEDS_FROM = 9
 #: Least alignment score, as a share of the item's score against itself.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -64,16 +63,20 @@ class SeedIndex:
     SHIFT = np.uint64(44)
 
     def __init__(self, seeds: np.ndarray):
-        self.seeds = seeds
+        self.seeds, self.first, self.count = np.unique(seeds, return_index=True, return_counts=True)
         self.marked = np.zeros(1 << 20, bool)
         self.marked[seeds >> self.SHIFT] = True
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the sequences that are seeds, and each one's first place among the seeds."""
+        """Places of the sequences that are seeds, each with the place of an
+        equal seed; one pair for every equal seed."""
         at = np.flatnonzero(self.marked[grams >> self.SHIFT])
         low = np.minimum(np.searchsorted(self.seeds, grams[at]), len(self.seeds) - 1)
         same = self.seeds[low] == grams[at]
-        return at[same], low[same]
+        at, low = at[same], low[same]
+        count = self.count[low]
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(at, count), np.repeat(self.first[low], count) + step
 
 
 @dataclass
@@ -100,84 +103,70 @@ class Items:
         order = np.argsort(hashes, kind="stable")
         return Items([i for i, _ in rows], words, hashes[order], owner[order], place[order])
 
-    def rarest(self, counts: dict[int, int]) -> Items:
-        """Keep the rarest share of every item's seeds; ties go by hash."""
-        n = np.array([counts.get(int(s.view(np.int64)), 0) for s in self.seeds], np.int64)
-        order = np.lexsort((self.seeds, n, self.owner))
-        owner = self.owner[order]
-        first = np.searchsorted(owner, owner)
-        total = np.bincount(owner, minlength=len(self.ids))[owner]
-        keep = np.sort(order[np.arange(len(order)) - first < np.ceil(total * RARE_SHARE)])
-        return Items(self.ids, self.words, self.seeds[keep], self.owner[keep], self.place[keep])
-
-    def hits(self, words: np.ndarray) -> list[tuple[int, int]]:
-        """(item, place in the text where the item would begin) of every seed found."""
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.array([len(w) for w in self.words], np.int64)
+
+    @cached_property
+    def plain(self) -> list[list[int]]:
+        """The items' words as Python numbers, which suit small sets better."""
+        return [w.tolist() for w in self.words]
+
+    def passages(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, first word, end word) of the stretches that may hold a copy.
+
+        A copy that scores half has at most as many added words as the item
+        has words, so it lies within one item length of where any of its
+        seeds would have the item.  Stretches that meet are joined.
+        """
         if not len(words) or not len(self.seeds):
             return []
-        found = []
-        for size in {min(SEED_WORDS, len(w)) for w in self.words if len(w)}:
-            grams = sequence_hashes(words, size)
-            for at, k in zip(*self.index.find(grams)):
-                while k < len(self.seeds) and self.seeds[k] == grams[at]:
-                    found.append((int(self.owner[k]), int(at - self.place[k])))
-                    k += 1
-        return found
+        found = [self.index.find(sequence_hashes(words, k)) for k in {min(SEED_WORDS, n) for n in self.sizes.tolist() if n}]
+        at, seed = (np.concatenate(x) for x in zip(*found))
+        if not len(at):
+            return []
+        owner, place = self.owner[seed], self.place[seed]
+        begin = at - place
+        order = np.lexsort((begin, owner))
+        owner, place, begin = owner[order], place[order], begin[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (begin[1:] - begin[:-1] > self.sizes[owner[1:]])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(owner)) - 1
+        several = np.minimum.reduceat(place, first) < np.maximum.reduceat(place, first)
+        size = self.sizes[owner[first]]
+        good = several | (size < TWO_SEEDS_FROM)
+        low = np.maximum(begin[first] - size, 0)[good]
+        high = (begin[last] + 2 * size)[good]
+        return list(zip(owner[first][good].tolist(), low.tolist(), high.tolist()))
 
     def leaks(self, text: str | None) -> list[tuple[int, float, int, int]]:
         """(item id, score, first word, end word) of the best copy of each item."""
         words = folded_words(text)
-        starts = defaultdict(list)
-        for item, start in self.hits(words):
-            starts[item].append(start)
-        found = []
-        for item, begins in starts.items():
+        plain = words.tolist()
+        best: dict[int, tuple[int, float, int, int]] = {}
+        for item, low, high in self.passages(words):
+            # Half of the score takes half of the words, in whatever order.
+            held = set(plain[low:high])
+            if 2 * sum(map(held.__contains__, self.plain[item])) < self.sizes[item]:
+                continue
             target = self.words[item]
-            slack = max(8, len(target) // 2)
-            best, last = None, None
-            for begin in sorted(begins):
-                if last is not None and begin - last < slack // 2:
-                    continue  # the passage around the last seed covers this one
-                last = begin
-                low, high = max(0, begin - slack), begin + len(target) + slack
-                score, end = align(target, words[low:high])
-                share = score / (MATCH * len(target))
-                if share >= MIN_SCORE and (best is None or share > best[1]):
-                    best = (self.ids[item], share, max(low, low + end - len(target)), low + end)
-            if best:
-                found.append(best)
-        return found
-
-
-def _seed_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each seed occurs, over the whole corpus."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.unique(shared.value.seeds)
-        index = SeedIndex(seeds)
-        sizes = {min(SEED_WORDS, len(w)) for w in shared.value.words if len(w)}
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for part in split_batch(batch):
-                for text in part["text"].to_pylist():
-                    words = folded_words(text)
-                    for size in sizes:
-                        total[np.unique(index.find(sequence_hashes(words, size))[1])] += 1
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds[used].view(np.int64)), pa.array(total[used])], ["seed", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r.seed: r.n for r in counted.toLocalIterator()}  # at most one row per seed of the block
+            score, end = align(target, words[low:high])
+            share = score / (MATCH * len(target))
+            if share >= MIN_SCORE and (item not in best or share > best[item][1]):
+                best[item] = (self.ids[item], share, max(low, low + end - len(target)), low + end)
+        return list(best.values())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find copies of benchmark items (``item_id``, ``text``) in documents.
 
-    Words count without case and punctuation.  Each item keeps the rarer half
-    of its three-word sequences as seeds, by the number of documents that
-    hold them; an item copied everywhere therefore still has seeds.  A
-    passage is reported when its alignment reaches half of the item's own
-    score, so copies with replaced, added or missing words are found.
+    Words count without case and punctuation.  A passage is reported when its
+    alignment reaches half of the item's own score, so copies with replaced,
+    added or missing words are found.  Every pair of neighbouring words of an
+    item is a seed, and a passage needs two of them (one for items under nine
+    words).  Replaced and missing words cannot bring a copy of four words or
+    more below that while it scores half; words added after nearly every word can.
 
     Returns one row per document and item: ``id_col``, ``item_id``, ``score``
     (1 for an exact copy), ``first_word`` and ``end_word``.  Null and empty texts
@@ -196,7 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).distinct().collect()
         every = Items.build([(r.item, r.text) for r in rows])
         if len(every.seeds):
-            shared = spark.sparkContext.broadcast(every.rarest(_seed_counts(docs, every)))
+            shared = spark.sparkContext.broadcast(every)
             found = found.union(map_batches(docs, schema, lambda batch, s=shared: _leak_rows(batch, s.value)))
     return found.withColumnRenamed("id", id_col)
 

@@ -7,7 +7,7 @@ import pytest
 
 from riskline.llm import byte_repeats, near_duplicates
 from riskline.llm.byte_repeats import remove_repeats
-from riskline.llm.decontamination import drop_leaks, find_leaks
+from riskline.llm.decontamination import MATCH, align, drop_leaks, find_leaks, folded_words
 from riskline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string"
@@ -108,6 +108,27 @@ def test_exact_and_edited_benchmark_copies(spark):
     assert find_leaks(docs, tests.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.2, 0.25, 0.3])
+def test_heavily_edited_benchmark_copies(spark, share):
+    """Made-up items with words replaced at random, and one with every fifth word replaced."""
+    rng = random.Random(6)
+    words = lambda n: [f"t{rng.randrange(900)}" for _ in range(n)]
+    items = [words(40) for _ in range(60)]
+    copies = [[f"x{k}" if rng.random() < share else w for k, w in enumerate(item)] for item in items]
+    copies[0] = [f"x{k}" if k % 5 == 4 else w for k, w in enumerate(items[0])]
+    docs = [(i, " ".join(words(50) + copy + words(50))) for i, copy in enumerate(copies)]
+    docs += [(100 + i, " ".join(item)) for i, item in enumerate(items)]
+    want = {}
+    for i, text in docs:
+        score = align(folded_words(" ".join(items[i % 100])), folded_words(text))[0] / (MATCH * 40)
+        if score >= 0.5:
+            want[i] = score
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), benchmark).collect()
+    assert 0 in want and {r.doc_id: r.score for r in found} == want
+    assert all(r.item_id == r.doc_id % 100 for r in found)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).collect() == []
