@@ -12,6 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,8 +34,9 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
     "time tt u var".split()
 )
-#: Elements that never belong to an article's own text.
-NOISE_TAGS = RAW | frozenset("nav footer aside form button select menu dialog head".split())
+ARTICLE = ("article", "main")
+#: Elements that do not belong to an article's own text.
+NOISE_TAGS = frozenset("nav footer aside button select menu dialog head".split())
 NOISE_ROLES = frozenset(
     "ad ads advert advertisement banner sponsored promo nav navigation menu breadcrumb breadcrumbs sidebar footer "
     "cookie cookies consent notice popup newsletter subscribe share social related comment comments disqus form".split()
@@ -49,25 +51,34 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 
-@dataclass
+BY_NAME, BY_TAG = 1, 2
+
+
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
     parent: Element | None
-    noise: bool
+    mark: int = 0  # BY_NAME or BY_TAG if it looks like noise
+    named: bool = False  # whether its class, id or role says noise
+    noise: bool = False  # whether it lies in a marked element or is one
     content: float = 0.0
 
 
 @dataclass
 class Block:
     element: Element
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[Element, str]] = field(default_factory=list)
+
+    @property
+    def text(self) -> str:
+        return " ".join(html.unescape("".join(t for e, t in self.parts if not e.noise)).split())
 
 
-def _blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, each with its block element."""
-    root = Element("", "", None, False)
-    stack, blocks, block = [root], [], None
+def _blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """The page's text blocks, each with its block element, and all elements in order."""
+    root = Element("", "", None)
+    stack, elements, blocks, block = [root], [root], [], None
     at = 0
     while m := TOKEN.match(page, at):
         at = m.end()
@@ -76,8 +87,7 @@ def _blocks(page: str) -> list[Block]:
                 owner = next(e for e in reversed(stack) if e.tag not in INLINE)
                 block = Block(owner)
                 blocks.append(block)
-            if not any(e.noise for e in stack[-1:]):
-                block.parts.append(m["text"])
+            block.parts.append((stack[-1], m["text"]))
             continue
         if m["tag"] is None:
             continue
@@ -96,16 +106,18 @@ def _blocks(page: str) -> list[Block]:
             _close(stack, group, tag in BREAKS_P)
         top = stack[-1]
         roles = {w for r in ROLE.findall(m["attrs"]) for w in re.split(r"[\s_-]+", "".join(r).lower())}
-        main = tag in ("html", "body", "article", "main")
-        noise = top.noise or tag in NOISE_TAGS or (not main and bool(roles & NOISE_ROLES))
-        noise = noise or (tag == "header" and not any(e.tag in ("article", "main") for e in stack))
+        named = bool(roles & NOISE_ROLES)
+        mark = BY_NAME if tag == "form" or (named and tag not in ("html", "body", *ARTICLE)) else 0
+        if tag in NOISE_TAGS or (tag == "header" and not any(e.tag in ARTICLE for e in stack)):
+            mark = BY_TAG
         path = top.path if tag in INLINE else f"{top.path}/{tag}"
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif not m["attrs"].rstrip().endswith("/") or tag not in INLINE:
-            stack.append(Element(tag, path, top, noise))
-    return blocks
+            stack.append(Element(tag, path, top, mark, named))
+            elements.append(stack[-1])
+    return blocks, elements
 
 
 def _close(stack: list[Element], group: str | None, breaks_p: bool) -> None:
@@ -119,13 +131,67 @@ def _close(stack: list[Element], group: str | None, breaks_p: bool) -> None:
             return
 
 
+def _around(e: Element | None) -> Iterator[Element]:
+    """The element and all that it lies in, innermost first."""
+    while e is not None:
+        yield e
+        e = e.parent
+
+
+def _unmark(inner: Element, strongest: int) -> None:
+    for e in _around(inner):
+        if e.mark <= strongest:
+            e.mark = 0
+
+
+def _spread(elements: list[Element]) -> None:
+    for e in elements:
+        e.noise = e.mark > 0 or (e.parent is not None and e.parent.noise)
+
+
+def _settle_noise(blocks: list[Block], elements: list[Element]) -> None:
+    """Decide which elements are noise.
+
+    A name such as "has-sidebar" or a form may also wrap the whole page.  So
+    a mark does not count on an element around an article, nor on one that
+    holds more text of its own than the page has outside all marks.  There,
+    an article elsewhere of at least a tenth of that text speaks for the
+    mark: the element may hold long comments on it.
+    """
+    articles = [e for e in elements if e.tag in ARTICLE and not e.named]
+    for e in articles:
+        _unmark(e, BY_TAG if e.tag == "main" else BY_NAME)
+    _spread(elements)
+    if articles and all(e.noise for e in articles):
+        for e in articles:
+            _unmark(e, BY_TAG)
+        _spread(elements)
+
+    free: dict[Element, int] = defaultdict(int)
+    held: dict[Element, int] = defaultdict(int)
+    for b in blocks:
+        for e, text in b.parts:
+            if size := len(text.strip()):
+                if not e.noise:
+                    free[e] += size
+                elif not any(x.mark == BY_TAG for x in _around(e)):
+                    held[next(x for x in _around(e) if x.mark)] += size
+    if not held:
+        return
+    wrapper = max(held, key=held.__getitem__)
+    if held[wrapper] > sum(free.values()):
+        outer = set(_around(wrapper))
+        rival = sum(n for e, n in free.items() if any(x.tag in ARTICLE and x not in outer for x in _around(e)))
+        if 10 * rival < held[wrapper]:
+            _unmark(wrapper, BY_NAME)
+            _spread(elements)
+
+
 def main_text(page: str) -> str:
     """The article of one page: blocks in order, white space made single."""
-    blocks = []
-    for b in _blocks(page):
-        text = "" if b.element.noise else " ".join(html.unescape("".join(b.parts)).split())
-        if text:
-            blocks.append((b.element, text))
+    found, elements = _blocks(page)
+    _settle_noise(found, elements)
+    blocks = [(b.element, text) for b in found if not b.element.noise and (text := b.text)]
     if not blocks:
         return ""
 

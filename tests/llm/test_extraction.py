@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from riskline.llm.html_text import extract_text, main_text
 from riskline.llm.personal_data import BASE_KINDS, find_personal_data, find_spans, luhn
 
@@ -60,6 +62,22 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == want
 
 
+STORY = f"<h2>High water</h2>{f'<p>{PROSE}</p>' * 9}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="has-sidebar"><article>{STORY}</article><div class="sidebar"><p>{PROSE}</p></div></div>',
+        f'<div id="page-with-comments"><main>{STORY}</main><div class="comments"><p>{PROSE}</p></div></div>',
+        f'<form action="/"><div class="has-sidebar">{STORY}</div></form><footer>Nobody</footer>',
+        f'<article>{STORY}</article><div class="comments">{STORY * 2}</div>',
+    ],
+)
+def test_wrapper_named_like_noise_keeps_its_article(page):
+    assert main_text(f"<body>{page}</body>") == " ".join(["High water"] + [PROSE] * 9)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (None, "u", "<p>a<b>b</b> < c", 1), (4, "u", "<div " * 5000, 1)]
     df = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
