@@ -4,14 +4,14 @@ The path of open tags above a text tells its role: the paragraphs of an
 article share one path, and so do the entries of a menu.  For each path the
 mean text length and punctuation of its nodes are measured, smoothed over the
 page and fused into one score.  Paths above the page's threshold hold
-content, and the smallest element around them is the article.
+content, and the element around them all is the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,6 +47,7 @@ BREAKS_P = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
     "pre section table ul".split()
 )
+HEADING = re.compile("h[1-6]")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
@@ -62,7 +63,6 @@ class Element:
     mark: int = 0  # BY_NAME or BY_TAG if it looks like noise
     named: bool = False  # whether its class, id or role says noise
     noise: bool = False  # whether it lies in a marked element or is one
-    content: float = 0.0
 
 
 @dataclass
@@ -207,26 +207,22 @@ def main_text(page: str) -> str:
     if not chosen.any():
         chosen[:] = True
 
-    # The smallest element that holds nearly all of the chosen text.
-    total = 0
-    for (e, text), good in zip(blocks, chosen):
-        if good:
-            total += len(text)
-            while e is not None:
-                e.content += len(text)
-                e = e.parent
-    article = max((e for e, _ in blocks), key=lambda e: e.content)
-    while article.parent is not None and article.content < 0.9 * total:
-        article = article.parent
-    if article.tag in BREAKS_P - {"article", "div", "section"} and article.parent is not None:
+    # A heading right before content is its title.
+    for k in range(len(blocks) - 1, 0, -1):
+        if chosen[k] and HEADING.fullmatch(blocks[k - 1][0].tag):
+            chosen[k - 1] = True
+
+    # The smallest element that holds all of the chosen text, or the article around it.
+    held = Counter(x for (e, _), good in zip(blocks, chosen) if good for x in _around(e))
+    first = blocks[int(chosen.argmax())][0]
+    article = next(e for e in _around(first) if held[e] == chosen.sum())
+    outer = {e.tag: e for e in _around(article)}  # the outermost of each tag
+    if found := outer.get("article") or outer.get("main"):
+        article = found
+    elif article.tag in BREAKS_P - {"div", "section"} and article.parent is not None:
         article = article.parent  # a lone paragraph; its title lies beside it
 
-    def inside(e: Element | None) -> bool:
-        while e is not None and e is not article:
-            e = e.parent
-        return e is article
-
-    return " ".join(text for e, text in blocks if inside(e))
+    return " ".join(text for e, text in blocks if article in _around(e))
 
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -71,6 +71,7 @@ STORY = f"<h2>High water</h2>{f'<p>{PROSE}</p>' * 9}"
         f'<div class="has-sidebar"><article>{STORY}</article><div class="sidebar"><p>{PROSE}</p></div></div>',
         f'<div id="page-with-comments"><main>{STORY}</main><div class="comments"><p>{PROSE}</p></div></div>',
         f'<form action="/"><div class="has-sidebar">{STORY}</div></form><footer>Nobody</footer>',
+        f"<nav>Home<article>{STORY}</article>",
         f'<article>{STORY}</article><div class="comments">{STORY * 2}</div>',
     ],
 )
@@ -78,6 +79,19 @@ def test_wrapper_named_like_noise_keeps_its_article(page):
     assert main_text(f"<body>{page}</body>") == " ".join(["High water"] + [PROSE] * 9)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><section>{STORY}</section><section><p>The end.</p></section></article>",
+        f"<div><div>{STORY}</div><div><p>The end.</p></div></div>",
+        f"<main><h2>High water</h2><div>{STORY[19:]}</div><div class='share'>Share</div><p>The end.</p></main>",
+        f"<div><h2>High water</h2><div>{STORY[19:]}<p>The end.</p></div></div>",
+    ],
+)
+def test_article_in_several_containers_stays_whole(page):
+    assert main_text(f"<body><nav>Home</nav>{page}</body>") == " ".join(["High water"] + [PROSE] * 9 + ["The end."])
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (None, "u", "<p>a<b>b</b> < c", 1), (4, "u", "<div " * 5000, 1)]
     df = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
