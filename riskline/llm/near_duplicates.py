@@ -68,11 +68,11 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _short_lists(docs: DataFrame, size: int, percent: int, lengths: np.ndarray) -> DataFrame:
-    """Per document: set size, set fingerprint and the shingles of its short lists."""
+    """Per row: set size, set fingerprint and the shingles of its short lists."""
     shared = docs.sparkSession.sparkContext.broadcast(lengths)
 
     def divide(batch: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {"id": batch["id"], "n": [], "node": [], "short": []}
+        out: dict[str, list] = {"id": batch["id"], "row": batch["row"], "n": [], "node": [], "short": []}
         for text in batch["text"].to_pylist():
             s = shingle_set(text, size)
             need = -(-percent * len(s) // 100)
@@ -82,7 +82,7 @@ def _short_lists(docs: DataFrame, size: int, percent: int, lengths: np.ndarray)
             out["short"].append(s[order[: len(s) - need + 1]].view(np.int64) if len(s) else [])
         return out
 
-    return map_batches(docs, "id bigint, n bigint, node bigint, short array<bigint>", divide)
+    return map_batches(docs, "id bigint, row bigint, n bigint, node bigint, short array<bigint>", divide)
 
 
 def _compatible(x: Column, y: Column, percent: int) -> Column:
@@ -184,6 +184,11 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
 
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart by id and text; never null."""
+    return F.xxhash64(F.col(id_col).cast("bigint"), F.col(text_col))
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -197,7 +202,18 @@ def near_duplicate_groups(
     not name it.  No pair is skipped: every link between different texts
     is either found or implied by others.
     """
-    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    return _grouped_rows(docs, id_col, text_col, size, percent).select(
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"),
+    )
+
+
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """Every row's id, key (``row``), set size, group (``root``, null without
+    shingles) and the group's smallest id."""
+    row = _row_key(id_col, text_col).alias("row")
+    docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), row)
     nodes = stage(_short_lists(docs, size, percent, _list_lengths(docs, size)), "near-duplicates")
 
     # Postings on lists that at least two different sets are on.
@@ -207,15 +223,16 @@ def near_duplicate_groups(
     alone = lists.withColumn("root", F.col("node"))
     lists = stage(_open_postings(alone, percent).select("shingle", "node", "n", "pos"), "near-duplicates")
 
-    # Whole shingle sets of the texts on those lists, one text per set.
-    wanted = lists.select("node").distinct().join(nodes, "node").groupBy("node").agg(F.min("id").alias("id"))
+    # Whole shingle sets of the texts on those lists, one text per set.  Rows
+    # with an id go first: those without share a key if their texts are equal.
+    one = F.min(F.struct(F.col("id").isNull(), "row"))["row"]
+    wanted = lists.select("node").distinct().join(nodes, "node").groupBy("node").agg(one.alias("row"))
 
     def whole(batch: pa.RecordBatch) -> dict:
         sets = [shingle_set(t, size) for t in batch["text"].to_pylist()]
         return {"node": [_node(s) for s in sets], "shingles": [pack(s) for s in sets]}
 
-    texts = docs.join(wanted.select("id").distinct(), "id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    texts = texts.dropDuplicates(["id", "_text"]).drop("_text")
+    texts = docs.join(wanted.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
     sets = stage(map_batches(texts, "node bigint, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.
@@ -239,15 +256,11 @@ def near_duplicate_groups(
     roots = components(links.union(rest))
 
     placed = nodes.join(roots, "node", "left").select(
-        "id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root")
+        "id", "row", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root")
     )
     names = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     # Written out first: Spark can split a large group only between two plain shuffles.
-    return placed.join(stage(names, "near-duplicates"), "root", "left").select(
-        F.col("id").alias(id_col),
-        F.col("n").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"),
-    )
+    return placed.join(stage(names, "near-duplicates"), "root", "left")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

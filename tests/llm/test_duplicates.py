@@ -71,6 +71,15 @@ def test_one_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in got) == [0, 3, 8, 9]
 
 
+def test_row_without_id_links_two_documents(spark):
+    words = [f"w{i}" for i in range(130)]
+    rows = [(1, " ".join(words[:110])), (None, " ".join(words[10:120])), (2, " ".join(words[20:]))]
+    got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    apart = near_duplicate_groups(spark.createDataFrame([rows[0], rows[2]], SCHEMA)).collect()
+    assert [r.component_id for r in got] == [1, 1, 1]
+    assert sorted(r.component_id for r in apart) == [1, 2]
+
+
 @pytest.mark.parametrize("block", [256, 2])
 def test_repeated_bytes_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(byte_repeats, "BLOCK", block)
