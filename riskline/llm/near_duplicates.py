@@ -265,11 +265,16 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the
-    smallest id.  Of rows that repeat an id, one stays; rows without an id
-    cannot be told apart and all stay."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    once = Window.partitionBy(id_col).orderBy(F.xxhash64(text_col))
-    named = docs.join(kept, id_col, "left_semi").select("*", F.row_number().over(once).alias("_copy"))
+    smallest id.  Rows that share an id but hold unrelated texts are judged
+    apart; of rows equal in id and text one stays.  Rows without an id cannot
+    be told apart and all stay."""
+    rows = _grouped_rows(docs, id_col, text_col, SHINGLE_WORDS, PERCENT).where("id is not null")
+    first = rows.where(F.col("id") == F.coalesce("component_id", "id"))
+    # A text without shingles is a group of its own.
+    alone = F.when(F.col("root").isNull(), F.col("row"))
+    kept = first.groupBy("root", alone).agg(F.min("row").alias("_row")).select("_row")
+    once = Window.partitionBy("_row").orderBy("_row")
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_row", _row_key(id_col, text_col))
+    named = named.join(kept, "_row", "left_semi").select("*", F.row_number().over(once).alias("_copy"))
     named = named.where("_copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
     return named.unionByName(docs.where(F.col(id_col).isNull()))

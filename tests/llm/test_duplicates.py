@@ -80,6 +80,12 @@ def test_row_without_id_links_two_documents(spark):
     assert sorted(r.component_id for r in apart) == [1, 2]
 
 
+def test_unrelated_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c d e f g"), (1, "h i j k l m n"), (1, "h i j k l m n"), (2, "A b c d e f g"), (1, "")]
+    got = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, ""), (1, "a b c d e f g"), (1, "h i j k l m n")]
+
+
 @pytest.mark.parametrize("block", [256, 2])
 def test_repeated_bytes_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(byte_repeats, "BLOCK", block)
