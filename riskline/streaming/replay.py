@@ -13,21 +13,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_minute_watermark(valid: DataFrame, delay_s: int = 300, lag_batches: int = 1) -> DataFrame:
+def with_minute_watermark(valid: DataFrame, delay_s: int = 300) -> DataFrame:
     """Add ``batch_minute`` (UTC minute of ``broker_ts``) and ``watermark``
-    (null for the first batch): the latest event time of the arrival minutes
-    at least ``lag_batches`` batches earlier, minus ``delay_s``.
+    (null for the first batch): the latest event time of all earlier arrival
+    minutes, minus ``delay_s``.
 
-    ``lag_batches=1`` is the watermark as defined for a batch (all earlier
-    batches).  Spark's engine drops late rows by the watermark of the
-    previous batch (state is evicted by the current one), which is
-    ``lag_batches=2``.  The running maximum runs over one row per arrival
-    minute, a table whose size is set by the time span, not by the number of
-    messages.
+    The running maximum runs over one row per arrival minute, a table whose
+    size is set by the time span, not by the number of messages.
     """
     v = valid.withColumn("batch_minute", F.date_trunc("minute", "broker_ts"))
     per = v.groupBy("batch_minute").agg(F.max("event_time").alias("_max_event"))
-    earlier = Window.orderBy("batch_minute").rowsBetween(Window.unboundedPreceding, -lag_batches)
+    earlier = Window.orderBy("batch_minute").rowsBetween(Window.unboundedPreceding, -1)
     per = per.select(
         "batch_minute",
         (F.max("_max_event").over(earlier) - F.make_interval(secs=F.lit(delay_s))).alias("watermark"),

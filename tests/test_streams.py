@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -44,26 +45,17 @@ def test_minute_series_stream_matches_arrival_minute_replay(spark):
     q.processAllAvailable()
     q.stop()
     got = {(r.time_minute, r.transactions) for r in spark.read.parquet(os.path.join(root, "out")).collect()}
+    minute = lambda h, m: dt.datetime(2025, 9, 15, h, m)
+    # The stream emits a minute once the watermark, 11:24 at last, passes its
+    # end.  It drops late rows by the watermark of the batch before: 09:00 goes
+    # and 10:57:30 stays, and so does 11:10, which came when that was 10:57.
+    assert got == {(minute(10, 57), 1), (minute(11, 0), 2), (minute(11, 1), 1), (minute(11, 2), 1), (minute(11, 10), 1), (minute(11, 20), 1)}
+
+    # By arrival minutes, the 11:10 row is late as well: 11:20 came before it.
     valid = contract.valid(contract.check(messages.with_text(rows)), ("msg_offset", "broker_ts"))
     end = F.date_trunc("minute", "event_time") + F.expr("INTERVAL 1 MINUTE")
-
-    def replay(lag):
-        v = with_minute_watermark(valid, 300, lag)
-        kept = v.where(F.col("watermark").isNull() | (end > F.col("watermark")))
-        return {(r.time_minute, r.transactions) for r in aggregates.final_minute_series(aggregates.minute_series(kept)).collect()}
-
-    # Spark drops late rows by the previous batch's watermark
-    want_all = replay(2)
-    by_definition = replay(1)
-    assert by_definition == want_all - {m for m in want_all if m[0].hour == 11 and m[0].minute == 10}
-    # the stream emits a minute only once the watermark passes its end
-    last_wm = valid.agg(F.max("event_time")).first()[0]
-    import datetime as dt
-
-    closed = {m for m in want_all if m[0] + dt.timedelta(minutes=1) <= last_wm - dt.timedelta(minutes=5)}
-    assert got == closed
-    # the late 09:00 row is dropped in both
-    assert all(m[0].hour != 9 for m in want_all)
+    late = with_minute_watermark(valid, 300).where(end <= F.col("watermark"))
+    assert {r.event_time for r in late.collect()} == {minute(9, 0), minute(11, 10)}
 
 
 def test_live_job_restart_neither_loses_nor_repeats(spark):
