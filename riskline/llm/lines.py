@@ -2,7 +2,7 @@
 
 Every window of consecutive lines is hashed; windows that occur more than
 once anywhere are found by grouping on the hash, and all occurrences but the
-first are cut out.
+first are cut out.  A shorter text is one window.
 """
 
 from __future__ import annotations
@@ -25,18 +25,22 @@ def _line_numbers(lines: Column) -> Column:
 
 
 def _windows(lines: Column, size: int) -> Column:
+    """Place, last line and hashes of every window; a text with fewer worded
+    lines than ``size`` is one window, a text without any has none."""
+
     def at(s: Column) -> Column:
-        last = F.size(s) - size
+        last = F.greatest(F.size(s) - size, F.lit(0))
 
         def one(k: Column) -> Column:
             hashes = [F.get(s, k + j)["h"] for j in range(size)]
             return F.struct(
                 k.alias("k"),
+                (F.least(k + size, F.size(s)) - 1).alias("end"),
                 F.xxhash64(F.lit(1), *hashes).alias("w1"),
                 F.xxhash64(F.lit(2), *hashes).alias("w2"),
             )
 
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), one))
+        return F.when(F.size(s) > 0, F.transform(F.sequence(F.lit(0), last), one))
 
     return let(_line_numbers(lines), at)
 
@@ -52,8 +56,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     that stays.
 
     Returns all columns of ``docs`` with the shortened text, plus
-    ``n_lines_removed`` (a column of that name is replaced).  Texts with fewer
-    lines than the window, null texts and empty texts stay as they are.  Rows
+    ``n_lines_removed`` (a column of that name is replaced).  A text with fewer
+    worded lines than the window goes as a whole if an earlier text has just
+    the same lines.  Null texts and texts without words stay as they are.  Rows
     equal in id and text count as one row and get the same result; rows
     without an id come first.
     """
@@ -73,7 +78,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     later = (
         found.join(first, ["w1", "w2"])
         .where(~(same_row & (F.col("k") == F.col("_first.k"))))
-        .select("_id", "_key", start.alias("_from"), (F.col("k") + window - 1).alias("_to"))
+        .select("_id", "_key", start.alias("_from"), F.col("end").alias("_to"))
         .where("_from <= _to")
     )
     covered = later.groupBy("_key").agg(F.collect_set(F.struct("_from", "_to")).alias("_runs"))

@@ -59,12 +59,12 @@ def plain_dedup(rows, window=3):
         lines = (text or "").split("\n")
         held = [k for k, x in enumerate(lines) if x.strip(" \t\n\x0b\x0c\r")]
         gone = set()
-        for k in range(len(held) - window + 1):
+        for k in range(max(len(held) - window, 0) + 1 if held else 0):
             run = tuple(lines[j].strip(" \t\n\x0b\x0c\r") for j in held[k : k + window])
             start = first.setdefault(run, (i, k))
             if start != (i, k):
                 low = max(k, start[1] + window) if start[0] == i else k
-                gone |= {held[j] for j in range(low, k + window)}
+                gone |= set(held[low : k + window])
         out[i] = (text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     return out
 
@@ -78,6 +78,12 @@ def test_line_dedup_matches_plain_python(spark):
     assert got == plain_dedup(rows)
 
 
+def test_repeated_short_texts_go(spark):
+    rows = [(1, "one line"), (2, " one line"), (3, "one line\n\ntwo"), (4, "one line\ntwo"), (5, "two"), (6, "one line\ntwo\nthree")]
+    got = {r.doc_id: r.n_lines_removed for r in dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: 0, 2: 1, 3: 0, 4: 2, 5: 0, 6: 0}
+
+
 def test_shards_are_contiguous_balanced_and_gapless(spark):
     rows = [(i, t) for i, t in enumerate(texts(n=300))] + [(None, "x"), (None, "x"), (7, "again")]
     got = balanced_shards(spark.createDataFrame(rows, SCHEMA), 5).collect()
