@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of whole corpora.
 
 The model file is rebuilt as a ``tokenizers`` tokenizer, which encodes
-batches of whole texts on several threads.  Every result is checked against
-the ``sentencepiece`` library, whose ids count if the two ever differ.
+batches of whole texts on several threads and decodes them again.  Every
+result is compared with that of the ``sentencepiece`` library.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskline.llm.common import map_batches
-from riskline.llm.piece_model import BYTE, MARK, UNKNOWN, Units, build_tokenizer, parse_model
+from riskline.llm.piece_model import Units, build_tokenizer, parse_model
 
 
 class Codec:
-    """One worker's tokenizer, its reference and the bytes of each piece."""
+    """One worker's tokenizer and the library it is compared with."""
 
     def __init__(self, data: bytes):
         import sentencepiece
@@ -29,24 +29,15 @@ class Codec:
         self.tokenizer = build_tokenizer(model)
         self.tokenizer.normalizer = None  # texts come normalised
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=data)
-        self.prefix = b" " if model.dummy_prefix else b""
-        self.raw = [self._bytes(text, kind) for text, _, kind in model.pieces]
 
-    @staticmethod
-    def _bytes(text: str, kind: int) -> bytes:
-        if kind == BYTE:
-            return bytes([int(text[1:-1], 16)])  # written as <0x41>
-        return b"\xff" if kind == UNKNOWN else text.replace(MARK, " ").encode()  # no text holds 0xff
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+        """The ids of each text, and whether the other library gives the same."""
         marked = [self.normalise(t) for t in texts]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
-        checked = [self.reference.encode(t) for t in texts]
-        return ids if ids == checked else checked
+        return ids, [i == self.reference.encode(t) for t, i in zip(texts, ids)]
 
-    def restores(self, text: str, ids: list[int]) -> bool:
-        """Whether the pieces, put together, are the text."""
-        return b"".join(map(self.raw.__getitem__, ids)).removeprefix(self.prefix) == text.encode()
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
 @lru_cache(maxsize=1)
@@ -58,8 +49,9 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     """Encode every text with the SentencePiece model in ``model_file``.
 
     The file is read once by the driver and sent to the workers.  Returns
-    ``id_col``, ``ids`` (array of int), ``n_tokens`` and ``round_trip``, which
-    says whether the ids decode to exactly the text; that is false only where
+    ``id_col``, ``ids`` (array of int), ``n_tokens``, ``parity``, which says
+    whether the ``sentencepiece`` library gives the same ids, and ``round_trip``,
+    which says whether the ids decode to exactly the text; that is false only where
     the model's normaliser changes the text or the text holds the model's own
     space mark.  Null and empty texts give no ids.  Rows are
     treated one by one, so repeated rows stay and other columns do not matter.
@@ -70,18 +62,19 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def encode(batch: pa.RecordBatch) -> dict:
         codec = _codec(data)
         texts = [t or "" for t in batch["text"].to_pylist()]
-        ids = codec.encode(texts)
+        ids, parity = codec.encode(texts)
         sizes = np.array([len(i) for i in ids], np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return {
             "id": batch["id"],
             "ids": pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())),
             "n_tokens": sizes,
-            "round_trip": [codec.restores(t, i) for t, i in zip(texts, ids)],
+            "parity": parity,
+            "round_trip": [t == back for t, back in zip(texts, codec.decode(ids))],
         }
 
     rows = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
-    out = map_batches(rows, "id bigint, ids array<int>, n_tokens bigint, round_trip boolean", encode)
+    out = map_batches(rows, "id bigint, ids array<int>, n_tokens bigint, parity boolean, round_trip boolean", encode)
     return out.withColumnRenamed("id", id_col)
 
 
@@ -92,7 +85,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
 
     def decode(batch: pa.RecordBatch) -> dict:
         ids = [i or [] for i in batch["ids"].to_pylist()]
-        return {"id": batch["id"], "text": _codec(data).tokenizer.decode_batch(ids, skip_special_tokens=False)}
+        return {"id": batch["id"], "text": _codec(data).decode(ids)}
 
     rows = encoded.select(encoded[id_col].cast("bigint").alias("id"), encoded[ids_col].alias("ids"))
     return map_batches(rows, "id bigint, text string", decode).withColumnRenamed("id", id_col)

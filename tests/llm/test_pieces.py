@@ -6,7 +6,7 @@ import pytest
 import sentencepiece
 
 from riskline.llm.piece_model import UNIGRAM, build_tokenizer, parse_model
-from riskline.llm.pieces import decode_pieces, encode_pieces
+from riskline.llm.pieces import Codec, decode_pieces, encode_pieces
 from riskline.llm.token_counts import count_tokens
 
 TEXTS = [
@@ -32,11 +32,22 @@ def test_ids_equal_the_reference_library_and_decode(spark, docs, model_file):
     back = {r.doc_id: r.text for r in decode_pieces(encoded, model_file).collect()}
     for i, text in enumerate(TEXTS):
         assert list(rows[i].ids) == reference.encode(text or "")
-        assert rows[i].n_tokens == len(rows[i].ids)
+        assert rows[i].n_tokens == len(rows[i].ids) and rows[i].parity
         assert rows[i].round_trip == ("▁" not in (text or ""))
         assert back[i] == (text or "").replace("▁", " ")
 
 
+def test_wrong_ids_show(model_file):
+    with open(model_file, "rb") as f:
+        codec = Codec(f.read())
+    right, parity = codec.encode(["Hello world", ""])
+    assert parity == [True, True]
+    codec.normalise = lambda text: text[::-1]
+    wrong, parity = codec.encode(["Hello world", ""])
+    assert wrong[0] != right[0] and parity == [False, True]
+    assert codec.decode(wrong)[0] != "Hello world"
+
+
 def test_counts_equal_the_unigram_tokenizer(docs, model_file):
     with open(model_file, "rb") as f:
         tokenizer = build_tokenizer(parse_model(f.read()), UNIGRAM)
