@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import (
+    alignment,
     byte_repeats,
     decontamination,
     html_text,
+    importance,
+    licenses,
     lines,
     near_duplicates,
     personal_data,
@@ -28,6 +31,7 @@ from riskline.sources.tables import read_table
 
 N_SHARDS = 40
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model_file() -> str:
@@ -114,3 +118,35 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that each document names, with the places of the plain phrases
+    and the certainty of its surest find (0 without any)."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts = F.col("phrases.start")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.certainty"), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn by their likeness to the benchmark."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the SentencePiece tokenizer cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokenizers(
+        read_table(spark, tables_dir, "documents"), os.path.join(folder, BYTE_TOKENIZER), piece_model_file(), groups_as_digest=True
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")

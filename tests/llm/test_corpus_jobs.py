@@ -9,7 +9,8 @@ from riskline.llm import queries
 JOBS = [
     queries.benchmark_leaks, queries.document_token_counts, queries.near_duplicate_documents, queries.page_texts,
     queries.personal_data_digest, queries.piece_encoding, queries.quality_verdicts, queries.repeated_byte_removal,
-    queries.repeated_line_removal, queries.training_shards,
+    queries.repeated_line_removal, queries.training_shards, queries.license_mentions, queries.benchmark_like_documents,
+    queries.tokenizer_alignment,
 ]
 
 
