@@ -170,16 +170,22 @@ SELECT transaction_id, account_id, event_time,
 FROM ({_FIRST_DELIVERIES})
 """
 
-_LEGS = f"""
-WITH prev AS (
-  SELECT *,
-         lag(latitude) OVER w AS plat,
-         lag(longitude) OVER w AS plon,
-         lag(event_time) OVER w AS ptime,
-         lag(city) OVER w AS pcity,
-         lag(country) OVER w AS pcountry
-  FROM ({_FIRST_DELIVERIES})
-  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
+_PREVIOUS = f"""
+SELECT *,
+       lag(latitude) OVER w AS plat,
+       lag(longitude) OVER w AS plon,
+       lag(event_time) OVER w AS ptime,
+       lag(city) OVER w AS pcity,
+       lag(country) OVER w AS pcountry
+FROM ({_FIRST_DELIVERIES})
+WINDOW w AS (PARTITION BY account_id ORDER BY event_time, transaction_id)
+"""
+
+
+def legs_sql(previous: str) -> str:
+    """Distance, gap and speed from the previous place (plat, plon, ptime)."""
+    return f"""
+WITH prev AS ({previous}
 ), halves AS (
   SELECT *,
          pow(sin(radians(latitude - plat) / 2), 2)
@@ -197,6 +203,9 @@ SELECT *, CASE WHEN ptime IS NULL THEN 0.0 ELSE distance_km / gap_s * 3600 END A
 FROM legs
 """
 
+
+_LEGS = legs_sql(_PREVIOUS)
+
 LEG_DISTANCE_SQL = f"""
 SELECT transaction_id, account_id, distance_km, gap_s, speed_kmh FROM ({_LEGS})
 """
@@ -228,13 +237,11 @@ FROM ordered
 
 # The live rule scale: impossible travel 60, more than 3 transactions in the
 # trailing ten minutes 40, an amount of at least 800 20; fraud above 80.
-_SCORED = f"""
-WITH legs AS ({_LEGS}),
-counted AS (
-  SELECT transaction_id,
-         count(*) OVER (PARTITION BY account_id ORDER BY event_time
-                        RANGE BETWEEN INTERVAL 600 SECONDS PRECEDING AND CURRENT ROW) AS velocity_count
-  FROM ({_FIRST_DELIVERIES})
+def scored_sql(legs: str, counts: str) -> str:
+    """Scored history rows from legs and from ``velocity_count`` per id."""
+    return f"""
+WITH legs AS ({legs}),
+counted AS ({counts}
 ), rules AS (
   SELECT legs.*, counted.velocity_count,
          coalesce(speed_kmh > 800 AND distance_km > 150, false) AS r_travel,
@@ -259,6 +266,9 @@ SELECT transaction_id, account_id,
 FROM scored
 """
 
+
+_SCORED = scored_sql(_LEGS, VELOCITY_TRAILING_SQL)
+
 BATCH_SCORING_SQL = f"""
 SELECT * EXCLUDE (has_labels, is_simulated_fraud, anomaly_type) FROM ({_SCORED})
 """

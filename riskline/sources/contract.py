@@ -116,9 +116,11 @@ def typed(df: DataFrame, text_col: str = "raw_text") -> DataFrame:
     test it read a plain column.
     """
     # The parser stops after the first value.  As the first of two array
-    # elements, a text counts only if nothing but its one value is there.
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(",0]")))
-    alone = F.variant_get(pair, "$[1]", "string") == "0"
+    # elements, a text counts only if nothing but its one value is there.  The
+    # second element is the text's own hash, which no text can hold.
+    own = F.sha2(F.col(text_col).cast("binary"), 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(',"'), own, F.lit('"]')))
+    alone = F.variant_get(pair, "$[1]", "string") == own
     out = df.withColumn("_j", F.when(alone, F.variant_get(pair, "$[0]", "variant")))
     obj = F.coalesce(F.col("_j").isNotNull() & F.col(text_col).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     types = F.struct(

@@ -1,5 +1,5 @@
 """Streaming aggregates and sinks over the topic: quarantine, running daily
-totals, the per-minute series and de-duplication under a watermark."""
+totals and the per-minute series under a watermark."""
 
 from __future__ import annotations
 
@@ -94,16 +94,3 @@ def start_minute_series(msgs: DataFrame, path: str, checkpoint: str, delay: str
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
-
-
-def start_dedup(msgs: DataFrame, path: str, checkpoint: str, delay: str = "5 minutes", available_now: bool = False) -> StreamingQuery:
-    """Drop redelivered messages, remembering ids until the watermark passes
-    them; late messages are dropped."""
-    valid = contract.valid(checked_stream(msgs), ("msg_offset", "broker_ts")).withWatermark("event_time", delay)
-    out = valid.dropDuplicatesWithinWatermark(["transaction_id"]).select(
-        "transaction_id", "msg_offset", "account_id", "event_time", "amount"
-    )
-    w = out.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()

@@ -100,7 +100,8 @@ def _features(cfg: RuleConfig, delay_us: int):
         # before it, and the last event before that.
         first = max(0, int(np.searchsorted(times, times[-1] - back - delay_us)) - 1)
         state.update((times[first:].tolist(), lat[first:].tolist(), lon[first:].tolist()))
-        state.setTimeoutTimestamp(int(times[-1]) // 1000 + expiry_ms)
+        # A late row can find the watermark past its account's expiry already.
+        state.setTimeoutTimestamp(max(int(times[-1]) // 1000 + expiry_ms, state.getCurrentWatermarkMs() + 1))
         yield out
 
     return step
@@ -134,3 +135,58 @@ def stateful_scores(valid: DataFrame, delay: str = "5 minutes", cfg: RuleConfig
         "is_fraud",
         "reasons",
     )
+
+
+ARRIVAL_STATE = StructType([*STATE.fields, StructField("ids", ArrayType(StringType()))])
+ARRIVAL_COLUMNS = ("transaction_id", "account_id", "event_time", "amount", "latitude", "longitude")
+
+
+def _by_arrival(back_us: int):
+    def micros(times: pd.Series) -> np.ndarray:
+        return pd.to_datetime(times, utc=True).dt.tz_convert(None).to_numpy().astype("datetime64[us]").astype("int64")
+
+    def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        df = pd.concat(list(pdfs), ignore_index=True)
+        df = df.assign(us=micros(df["event_time"]), mark=micros(df["watermark"]), missing=df["watermark"].isna())
+        us, lat, lon, ids = [np.asarray(v) for v in (state.get if state.exists else ([], [], [], []))]
+        us, ids = us.astype("int64"), ids.astype(object)
+        for _, new in df.groupby("batch_minute", sort=True):
+            own = np.concatenate([np.zeros(len(us), bool), np.ones(len(new), bool)])
+            us = np.concatenate([us, new["us"]])
+            lat, lon = np.concatenate([lat, new["latitude"]]), np.concatenate([lon, new["longitude"]])
+            ids = np.concatenate([ids, new["transaction_id"].to_numpy(object)])
+            order = np.lexsort((ids.astype(str), us)) if len(us) > 1 else np.zeros(1, int)
+            us, lat, lon, ids, own = us[order], lat[order], lon[order], ids[order], own[order]
+            at = np.flatnonzero(own)
+            previous = lambda values: np.where(at > 0, values[np.maximum(at - 1, 0)].astype("float64"), np.nan)
+            counts = np.searchsorted(us, us[at], side="right") - np.searchsorted(us, us[at] - back_us, side="left")
+            yield new.set_index("transaction_id").loc[ids[at]].reset_index()[list(ARRIVAL_COLUMNS)].assign(
+                prev_lat=previous(lat),
+                prev_lon=previous(lon),
+                prev_time=pd.to_datetime(previous(us), unit="us", utc=True),
+                velocity_count=counts.astype("int64"),
+            )
+            # Rows to come lie at or after the watermark; they need the
+            # lookback before it and the last event before that.
+            if not new["missing"].iloc[0]:
+                first = max(0, int(np.searchsorted(us, new["mark"].iloc[0] - back_us)) - 1)
+                us, lat, lon, ids = us[first:], lat[first:], lon[first:], ids[first:]
+        state.update((us.tolist(), lat.tolist(), lon.tolist(), ids.tolist()))
+
+    return step
+
+
+def arrival_scores(kept: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Score each transaction when it arrives, knowing only the account's
+    transactions of its own and earlier arrival minutes.
+
+    ``kept`` is a stream of :func:`riskline.streaming.arrivals.kept_stream`,
+    in which ids are unique.  State per account reaches back from the
+    watermark by the lookback, and one transaction further; it doesn't expire.
+    """
+    out = StructType([f for f in FEATURES.fields if f.name != "msg_offset"])
+    rows = kept.select(*ARRIVAL_COLUMNS, "batch_minute", "watermark")
+    features = rows.groupBy("account_id").applyInPandasWithState(
+        _by_arrival(cfg.lookback_s * 1_000_000), out, ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return with_rule_score(with_legs(features), cfg).select("transaction_id", "risk_score", "is_fraud", "reasons")

@@ -31,6 +31,13 @@ def test_accepted_unusual_values(spark):
     assert violations(spark, vals) == [[]] * len(vals)
 
 
+def test_text_after_the_object_is_refused(spark):
+    whole = json.dumps(event())
+    tails = [",0", ',"0"', ",0] trailing", ",0]" + whole, whole, "]", " x", ',"' + "0" * 64 + '"]']
+    assert violations(spark, [whole + t for t in tails]) == [["not_json"]] * len(tails)
+    assert violations(spark, [" \n" + whole + "\n "]) == [[]]
+
+
 def test_each_rule(spark):
     cases = [
         ("{broken", ["not_json"]),

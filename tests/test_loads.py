@@ -122,6 +122,22 @@ def test_stateful_features_match_event_order_over_batches(spark, tmp_path):
     assert got[14] == (4.0, 2)
 
 
+def test_stateful_stream_survives_a_row_older_than_its_accounts_expiry(spark, tmp_path):
+    from riskline.streaming.stateful import stateful_features
+
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    columns = "msg_offset bigint, transaction_id string, account_id string, h bigint"
+    for batch in ([(0, "a", "ACC-1", 0)], [(1, "b", "ACC-2", 96)], [(2, "c", "ACC-1", 30), (3, "d", "ACC-2", 97)]):
+        rows = spark.createDataFrame(batch, columns).withColumn("event_time", F.timestamp_seconds(F.col("h") * 3600 + 1_700_000_000)).drop("h")
+        rows = rows.select("*", *[F.lit(1.0).alias(c) for c in ("amount", "latitude", "longitude")])
+        rows.coalesce(1).write.mode("append").parquet(source)
+        query = stateful_features(spark.readStream.schema(rows.schema).parquet(source)).writeStream.format("parquet")
+        query = query.option("path", out).option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+        query.awaitTermination()
+    kept = {r.transaction_id for r in spark.read.parquet(out).collect()}
+    assert {"a", "b", "d"} <= kept
+
+
 def test_published_messages_keep_account_order(spark, tmp_path):
     rows = [event(transaction_id=f"5d781ac8-f90d-4a03-88b1-a0000000{i:04}", timestamp=f"2025-09-15T00:{i:02}:00Z") for i in range(9, -1, -1)]
     from riskline.sources import contract

@@ -5,7 +5,6 @@ import tempfile
 from pyspark.sql import functions as F
 
 from helpers import event, topic_rows
-from riskline.plans.streams import streaming_minute_timeseries
 from riskline.sources import messages
 from riskline.streaming import aggregates, archive, live
 from riskline.streaming.replay import with_minute_watermark
