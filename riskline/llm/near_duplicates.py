@@ -6,6 +6,10 @@ divided by length: any partner must appear on one of its |x| - T + 1 shortest
 lists, so only those are merged, and the long lists are probed by binary
 search for the few candidates that the merge yields.
 
+Pairs that share a rare shingle by chance grow faster than the corpus.  Most of
+them go before any whole set travels: the counts of both sets' hashes per range
+give an upper limit of their overlap.
+
 Exact copies share one node.  Within a list, documents are first compared
 with a few leaders of the list; only documents that this leaves in different
 groups are compared further, block by block.  A list of near copies therefore
@@ -24,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.common import map_batches, split_batch, stage
 from riskline.llm.components import components
-from riskline.llm.shingles import pack, shingle_set, shingles, unpack
+from riskline.llm.shingles import most_in_common, shingle_set, shingles, slot_counts
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
@@ -117,25 +121,47 @@ def _open_postings(grouped: DataFrame, percent: int) -> DataFrame:
     return short.union(long.select("shingle", "main", "p")).select("shingle", "main", "p.*")
 
 
+def _joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs (``a``, ``b``) with one column of the sets of both."""
+    left = sets.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
+    right = sets.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
+
+
+def _alike(both: int | float, x: int, y: int, percent: int) -> bool:
+    return 100 * both >= percent * (x + y - both)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose slot counts rule out enough common shingles."""
+
+    def bound(batch: pa.RecordBatch) -> dict:
+        keep = []
+        for raw_a, raw_b in zip(batch["of_a"], batch["of_b"]):
+            x, y = np.frombuffer(raw_a.as_buffer(), np.uint8), np.frombuffer(raw_b.as_buffer(), np.uint8)
+            most = most_in_common(x, y)
+            keep.append(most == float("inf") or _alike(most, int(x.sum()), int(y.sum()), percent))
+        chosen = pa.array(keep, pa.bool_())
+        return {"a": batch["a"].filter(chosen), "b": batch["b"].filter(chosen)}
+
+    return map_batches(_joined(pairs, sets, "slots"), "a bigint, b bigint", bound)
+
+
 def _probe(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) whose sets are similar enough, by binary search of
     one set's shingles in the other."""
 
     def overlap(batch: pa.RecordBatch) -> dict:
-        keep_a, keep_b = [], []
-        columns = (batch["a"].to_pylist(), batch["b"].to_pylist(), batch["sa"], batch["sb"])
-        for a, b, raw_a, raw_b in zip(*columns):
-            x, y = unpack(raw_a.as_buffer()), unpack(raw_b.as_buffer())
+        keep = []
+        for raw_a, raw_b in zip(batch["of_a"], batch["of_b"]):
+            x, y = np.frombuffer(raw_a.as_buffer(), np.uint64), np.frombuffer(raw_b.as_buffer(), np.uint64)
             at = np.searchsorted(y, x)
             both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-            if 100 * both >= percent * (len(x) + len(y) - both):
-                keep_a.append(a)
-                keep_b.append(b)
-        return {"a": keep_a, "b": keep_b}
+            keep.append(_alike(both, len(x), len(y), percent))
+        chosen = pa.array(keep, pa.bool_())
+        return {"a": batch["a"].filter(chosen), "b": batch["b"].filter(chosen)}
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    return map_batches(pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb"), "a bigint, b bigint", overlap)
+    return map_batches(_joined(pairs, sets, "shingles"), "a bigint, b bigint", overlap)
 
 
 def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,7 +182,7 @@ def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, per
 
     def open_block(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         rows = cell.values
-        shingles = [unpack(v.as_buffer()) for v in rows.field("shingles")]
+        shingles = [np.frombuffer(v.as_buffer(), np.uint64) for v in rows.field("shingles")]
         return rows.field("node").to_numpy(), rows.field("root").to_numpy(), shingles
 
     def compare(batch: pa.RecordBatch) -> dict:
@@ -230,20 +256,32 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
 
     def whole(batch: pa.RecordBatch) -> dict:
         sets = [shingle_set(t, size) for t in batch["text"].to_pylist()]
-        return {"node": [_node(s) for s in sets], "shingles": [pack(s) for s in sets]}
+        return {
+            "node": [_node(s) for s in sets],
+            "slots": [slot_counts(s).tobytes() for s in sets],
+            "shingles": [s.tobytes() for s in sets],
+        }
 
     texts = docs.join(wanted.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
-    sets = stage(map_batches(texts, "node bigint, shingles binary", whole), "near-duplicates")
+    sets = stage(map_batches(texts, "node bigint, slots binary, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.
     entry = lambda p: F.struct(F.col("node").bitwiseXOR(F.lit(p)).alias("_key"), "node", "n", "pos")
-    leaders = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min(entry(p)) for p in LEADER_PATTERNS])).alias("l"))
-    leaders = leaders.select("shingle", F.explode("l").alias("l"))
-    tried = lists.join(leaders, "shingle").where(F.col("node") != F.col("l.node"))
+    leaders = lists.groupBy("shingle").agg(F.array(*[F.min(entry(p)) for p in LEADER_PATTERNS]).alias("l"), F.count("*").alias("length"))
+    plain = F.array_distinct(F.transform("l", lambda l: F.struct(*[l[c].alias(c) for c in ("node", "n", "pos")])))
+    leaders = stage(leaders.select("shingle", "length", plain.alias("l")), "near-duplicates")
+    tried = lists.join(leaders.select("shingle", F.explode("l").alias("l")), "shingle").where(F.col("node") != F.col("l.node"))
     tried = tried.where(_compatible(F.struct("n", "pos"), F.col("l"), percent))
     tried = tried.select(F.greatest("node", "l.node").alias("a"), F.least("node", "l.node").alias("b")).distinct()
+    tried = stage(_possible(tried, sets, percent), "near-duplicates")
     links = stage(_probe(tried, sets, percent), "near-duplicates")
 
+    # Where all but one on a list led it, every pair there has been compared.
+    # A similar pair always meets on the list of its first common shingle, so
+    # each of these lists can be left alone, whatever the others still hold.
+    open_lists = leaders.where(F.col("length") - F.size("l") > 1).select("shingle")
+    lists = lists.join(open_lists, "shingle", "left_semi")
+
     # Then the lists that still hold several groups.  Texts outside a list's
     # largest group are compared with everything that such lists hold.
     roots = components(links)

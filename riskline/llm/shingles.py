@@ -51,22 +51,23 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return sequence_hashes(hashed, min(size, len(words))) if words else hashed
 
 
-def pack(hashes: np.ndarray) -> bytes:
-    """Sorted hashes as 6 bytes each, to save a quarter of what travels.
-
-    The 48 bits left still tell shingles apart: two texts of a thousand
-    shingles seem to share one more than they do in 4 of 10^9 cases.
-    """
-    return (hashes >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def shingle_set(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct hashes of all shingles."""
+    return np.unique(shingles(text, size))
 
 
-def unpack(data: bytes | memoryview) -> np.ndarray:
-    cells = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    wide = np.zeros((len(cells), 8), np.uint8)
-    wide[:, :6] = cells
-    return wide.view(np.uint64).ravel()
+def slot_counts(hashes: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall into each of equal ranges, up to 255.
+    There are about a quarter as many ranges as hashes, 16 at least."""
+    bits = max(4, (len(hashes) // 4).bit_length())
+    counts = np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8)
 
 
-def shingle_set(text: str | None, size: int) -> np.ndarray:
-    """Sorted distinct hashes of all shingles."""
-    return np.unique(shingles(text, size))
+def most_in_common(x: np.ndarray, y: np.ndarray) -> float:
+    """An upper limit of the overlap of two sets, from their slot counts."""
+    if max(x.max(), y.max()) == 255:
+        return float("inf")
+    slots = min(len(x), len(y))
+    fold = lambda counts: counts.reshape(slots, -1).sum(axis=1, dtype=np.int64)
+    return int(np.minimum(fold(x), fold(y)).sum())
