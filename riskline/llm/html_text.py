@@ -27,7 +27,7 @@ TOKEN = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.DOTALL,
 )
-ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+ROLE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg".split())
 INLINE = frozenset(
@@ -41,6 +41,11 @@ NOISE_ROLES = frozenset(
     "ad ads advert advertisement banner sponsored promo nav navigation menu breadcrumb breadcrumbs sidebar footer "
     "cookie cookies consent notice popup newsletter subscribe share social related comment comments disqus form".split()
 )
+#: Words that a name may add to a noise word: "share-buttons" is noise, "share-price" is not.
+FRAME_WORDS = frozenset(
+    "area bar block bottom box button buttons container content group header inner item items left link links list "
+    "main outer page panel post posts right row section site slot thread title top unit widget wrap wrapper".split()
+)
 #: Opening one of these ends an open element of the same group.
 CLOSES = {"p": "p", "li": "li", "td": "td", "th": "td", "tr": "tr", "dt": "dd", "dd": "dd", "option": "option"}
 BREAKS_P = frozenset(
@@ -58,11 +63,19 @@ BY_NAME, BY_TAG = 1, 2
 @dataclass(eq=False)
 class Element:
     tag: str
-    path: str
+    path: int  # number of its path of block tags
     parent: Element | None
+    level: int = 0  # where its nearest block element (or itself) lies among the open ones
+    in_article: bool = False
     mark: int = 0  # BY_NAME or BY_TAG if it looks like noise
     named: bool = False  # whether its class, id or role says noise
-    noise: bool = False  # whether it lies in a marked element or is one
+    cleared: int = 0  # strongest kind of mark that was taken off it and all around it
+    marked: Element | None = None  # the nearest marked element around it, or itself
+    by_tag: bool = False  # whether it lies in an element marked by its tag
+
+    @property
+    def noise(self) -> bool:
+        return self.marked is not None
 
 
 @dataclass
@@ -75,17 +88,37 @@ class Block:
         return " ".join(html.unescape("".join(t for e, t in self.parts if not e.noise)).split())
 
 
+def _named_like_noise(tag: str, attrs: str) -> bool:
+    """Whether a class, id or role consists of noise and frame words only.
+    The id of a heading is often made from its text and says nothing."""
+    for attr, *value in ROLE.findall(attrs):
+        if attr.lower() == "id" and HEADING.fullmatch(tag):
+            continue
+        for name in "".join(value).lower().split():
+            words = {w for w in re.split("[_-]+", name) if w and not w.isdigit()}
+            if words & NOISE_ROLES and words <= NOISE_ROLES | FRAME_WORDS:
+                return True
+    return False
+
+
 def _blocks(page: str) -> tuple[list[Block], list[Element]]:
-    """The page's text blocks, each with its block element, and all elements in order."""
-    root = Element("", "", None)
+    """The page's text blocks, each with its block element, and all elements
+    in order.  Work grows with the page, however deep its elements lie."""
+    root = Element("", 0, None)
     stack, elements, blocks, block = [root], [root], [], None
+    paths: dict[tuple[int, str], int] = {}
+    open_tags: Counter[str] = Counter()
+
+    def end(k: int) -> None:
+        open_tags.subtract(e.tag for e in stack[k:])
+        del stack[k:]
+
     at = 0
     while m := TOKEN.match(page, at):
         at = m.end()
         if m["text"] is not None:
             if block is None:
-                owner = next(e for e in reversed(stack) if e.tag not in INLINE)
-                block = Block(owner)
+                block = Block(stack[stack[-1].level])
                 blocks.append(block)
             block.parts.append((stack[-1], m["text"]))
             continue
@@ -95,42 +128,37 @@ def _blocks(page: str) -> tuple[list[Block], list[Element]]:
         if tag not in INLINE:
             block = None
         if m["end"]:
-            if any(e.tag == tag for e in stack[1:]):
-                while stack.pop().tag != tag:
-                    pass
+            if open_tags[tag]:
+                k = len(stack) - 1
+                while stack[k].tag != tag:
+                    k -= 1
+                end(k)
             continue
         if tag in VOID:
             continue
-        group = CLOSES.get(tag)
-        if group or tag in BREAKS_P:
-            _close(stack, group, tag in BREAKS_P)
+        # A new element can end an open paragraph or list entry.
+        group, nearest = CLOSES.get(tag), stack[-1].level
+        over = stack[nearest].tag
+        if (tag in BREAKS_P and over == "p") or (group and CLOSES.get(over) == group):
+            end(nearest)
         top = stack[-1]
-        roles = {w for r in ROLE.findall(m["attrs"]) for w in re.split(r"[\s_-]+", "".join(r).lower())}
-        named = bool(roles & NOISE_ROLES)
+        named = _named_like_noise(tag, m["attrs"])
         mark = BY_NAME if tag == "form" or (named and tag not in ("html", "body", *ARTICLE)) else 0
-        if tag in NOISE_TAGS or (tag == "header" and not any(e.tag in ARTICLE for e in stack)):
+        if tag in NOISE_TAGS or (tag == "header" and not top.in_article):
             mark = BY_TAG
-        path = top.path if tag in INLINE else f"{top.path}/{tag}"
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
         elif not m["attrs"].rstrip().endswith("/") or tag not in INLINE:
-            stack.append(Element(tag, path, top, mark, named))
+            inline = tag in INLINE
+            path = top.path if inline else paths.setdefault((top.path, tag), len(paths) + 1)
+            level = top.level if inline else len(stack)
+            stack.append(Element(tag, path, top, level, top.in_article or tag in ARTICLE, mark, named))
             elements.append(stack[-1])
+            open_tags[tag] += 1
     return blocks, elements
 
 
-def _close(stack: list[Element], group: str | None, breaks_p: bool) -> None:
-    """End the open paragraph or list entry that a new element cannot lie in."""
-    for k in range(len(stack) - 1, 0, -1):
-        tag = stack[k].tag
-        if (breaks_p and tag == "p") or (group and CLOSES.get(tag) == group):
-            del stack[k:]
-            return
-        if tag not in INLINE:
-            return
-
-
 def _around(e: Element | None) -> Iterator[Element]:
     """The element and all that it lies in, innermost first."""
     while e is not None:
@@ -140,19 +168,32 @@ def _around(e: Element | None) -> Iterator[Element]:
 
 def _unmark(inner: Element, strongest: int) -> None:
     for e in _around(inner):
+        if e.cleared >= strongest:
+            return
+        e.cleared = strongest
         if e.mark <= strongest:
             e.mark = 0
 
 
 def _spread(elements: list[Element]) -> None:
     for e in elements:
-        e.noise = e.mark > 0 or (e.parent is not None and e.parent.noise)
+        e.marked = e if e.mark else e.parent and e.parent.marked
+        e.by_tag = e.mark == BY_TAG or (e.parent is not None and e.parent.by_tag)
+
+
+def _within(elements: list[Element], tops: set[Element]) -> set[Element]:
+    """The elements that are or lie in one of ``tops``."""
+    inside: set[Element] = set()
+    for e in elements:
+        if e in tops or e.parent in inside:
+            inside.add(e)
+    return inside
 
 
 def _settle_noise(blocks: list[Block], elements: list[Element]) -> None:
     """Decide which elements are noise.
 
-    A name such as "has-sidebar" or a form may also wrap the whole page.  So
+    A name such as "comments" or a form may also wrap the whole page.  So
     a mark does not count on an element around an article, nor on one that
     holds more text of its own than the page has outside all marks.  There,
     an article elsewhere of at least a tenth of that text speaks for the
@@ -167,26 +208,59 @@ def _settle_noise(blocks: list[Block], elements: list[Element]) -> None:
             _unmark(e, BY_TAG)
         _spread(elements)
 
-    free: dict[Element, int] = defaultdict(int)
-    held: dict[Element, int] = defaultdict(int)
+    free: Counter[Element] = Counter()
+    held: Counter[Element] = Counter()
     for b in blocks:
         for e, text in b.parts:
             if size := len(text.strip()):
                 if not e.noise:
                     free[e] += size
-                elif not any(x.mark == BY_TAG for x in _around(e)):
-                    held[next(x for x in _around(e) if x.mark)] += size
+                elif not e.by_tag:
+                    held[e.marked] += size
     if not held:
         return
     wrapper = max(held, key=held.__getitem__)
-    if held[wrapper] > sum(free.values()):
+    if held[wrapper] > free.total():
         outer = set(_around(wrapper))
-        rival = sum(n for e, n in free.items() if any(x.tag in ARTICLE and x not in outer for x in _around(e)))
-        if 10 * rival < held[wrapper]:
+        rivals = _within(elements, {e for e in elements if e.tag in ARTICLE and e not in outer})
+        if 10 * sum(n for e, n in free.items() if e in rivals) < held[wrapper]:
             _unmark(wrapper, BY_NAME)
             _spread(elements)
 
 
+def _sizes(blocks: list[tuple[Element, str]], elements: list[Element]) -> Counter[Element]:
+    """How much of the blocks' text lies in each element."""
+    size: Counter[Element] = Counter()
+    for e, text in blocks:
+        size[e] += len(text)
+    for e in reversed(elements[1:]):
+        size[e.parent] += size[e]
+    return size
+
+
+def _article(blocks: list[tuple[Element, str]], chosen: list[tuple[Element, str]], elements: list[Element]) -> Element:
+    """The element that is the article.
+
+    An ``<article>``, or else a ``<main>``, is taken at its word if it holds a
+    quarter of the page's text, or half of it where there are several.  Other
+    pages give the smallest element around all chosen text.
+    """
+    size = _sizes(blocks, elements)
+    for tag in ARTICLE:
+        every = {e for e in elements if e.tag == tag and size[e]}
+        inside = _within(elements, every)
+        tops = [e for e in elements if e in every and e.parent not in inside]
+        if tops:
+            largest = max(tops, key=size.__getitem__)
+            if size[largest] * (4 if len(tops) == 1 else 2) >= size[elements[0]]:
+                return largest
+    size = _sizes(chosen, elements)
+    found = next(e for e in _around(chosen[0][0]) if size[e] == size[elements[0]])
+    if found.tag in BREAKS_P - {"div", "section"} and found.parent is not None:
+        return found.parent  # a lone paragraph; its title lies beside it
+    return found
+
+
 def main_text(page: str) -> str:
     """The article of one page: blocks in order, white space made single."""
     found, elements = _blocks(page)
@@ -196,7 +270,7 @@ def main_text(page: str) -> str:
         return ""
 
     # Mean length and punctuation of the blocks on each path.
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for e, text in blocks:
         sums[e.path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([sums[e.path][:2] / sums[e.path][2] for e, _ in blocks])
@@ -212,17 +286,8 @@ def main_text(page: str) -> str:
         if chosen[k] and HEADING.fullmatch(blocks[k - 1][0].tag):
             chosen[k - 1] = True
 
-    # The smallest element that holds all of the chosen text, or the article around it.
-    held = Counter(x for (e, _), good in zip(blocks, chosen) if good for x in _around(e))
-    first = blocks[int(chosen.argmax())][0]
-    article = next(e for e in _around(first) if held[e] == chosen.sum())
-    outer = {e.tag: e for e in _around(article)}  # the outermost of each tag
-    if found := outer.get("article") or outer.get("main"):
-        article = found
-    elif article.tag in BREAKS_P - {"div", "section"} and article.parent is not None:
-        article = article.parent  # a lone paragraph; its title lies beside it
-
-    return " ".join(text for e, text in blocks if article in _around(e))
+    kept = _within(elements, {_article(blocks, [b for b, good in zip(blocks, chosen) if good], elements)})
+    return " ".join(text for e, text in blocks if e in kept)
 
 
 def extract_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

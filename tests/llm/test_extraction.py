@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 
@@ -92,6 +93,35 @@ def test_article_in_several_containers_stays_whole(page):
     assert main_text(f"<body><nav>Home</nav>{page}</body>") == " ".join(["High water"] + [PROSE] * 9 + ["The end."])
 
 
+def test_names_made_from_headings_or_topics_stay():
+    inside = [
+        '<h2 id="related-work">Other towns</h2>', '<section id="social-impact"><p>Many moved away.</p></section>',
+        '<div id="form-of-government"><p>A council rules.</p></div>', '<p class="share-price">Shares fell by half.</p>',
+    ]
+    noise = '<div class="share-buttons">Share</div><div id="related_links"><p>More news</p></div><section class="comments"><p>I was there.</p></section>'
+    for tag in ("article", "main"):
+        page = f"<body><{tag}>{STORY}{''.join(inside)}{noise}</{tag}></body>"
+        end = "Other towns Many moved away. A council rules. Shares fell by half."
+        assert main_text(page) == " ".join(["High water"] + [PROSE] * 9 + [end])
+
+
+def test_long_teaser_beside_the_article_goes():
+    teaser = f"<div><p>{PROSE * 3}</p></div>"
+    for tag in ("article", "main"):
+        assert main_text(f"<body>{teaser}<{tag}>{STORY}</{tag}>{teaser}</body>") == " ".join(["High water"] + [PROSE] * 9)
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "article", "section class='comments'"])
+def test_deep_pages_take_time_in_proportion(tag):
+    def seconds(depth):
+        page, start = f"<{tag}><p>x" * depth, time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 8 * seconds(10_000) + 1
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (None, "u", "<p>a<b>b</b> < c", 1), (4, "u", "<div " * 5000, 1)]
     df = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
