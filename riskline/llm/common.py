@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from riskline.session import stage
 
-__all__ = ["SPACES", "SPACE_RUN", "WORD", "let", "map_batches", "split_batch", "stage", "words"]
+__all__ = ["SPACES", "SPACE_RUN", "WORD", "let", "map_batches", "split_batch", "stage", "unused_name", "words"]
 
 #: White space that separates words: space and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
@@ -25,6 +25,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def words(text: Column) -> Column:
     """The words of a text; a null text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), lambda w: w != "")

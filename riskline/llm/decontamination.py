@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import map_batches
+from riskline.llm.common import map_batches, unused_name
 from riskline.llm.shingles import HASHES, sequence_hashes
 
 SEED_WORDS = 2
@@ -24,6 +24,10 @@ SEED_WORDS = 2
 TWO_SEEDS_FROM = 9
 #: Least alignment score, as a share of the item's score against itself.
 MIN_SCORE = 0.5
+#: Least alignment score in matched words; a shorter item must be there whole.
+MIN_WORDS = 8
+#: Items under this many words, such as "Yes", occur everywhere and identify no copy.
+MIN_ITEM_WORDS = 5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Benchmark text that is sent to the workers at once; larger benchmarks go in several passes.
 BLOCK_BYTES = 8 << 20
@@ -88,20 +92,22 @@ class Items:
     seeds: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    min_words: int
 
     @cached_property
     def index(self) -> SeedIndex:
         return SeedIndex(self.seeds)
 
     @staticmethod
-    def build(rows: list[tuple[int, str]]) -> Items:
+    def build(rows: list[tuple[int, str]], min_words: int = MIN_WORDS) -> Items:
+        rows = [r for r in rows if len(folded_words(r[1])) >= MIN_ITEM_WORDS]
         words = [folded_words(text) for _, text in rows]
         seeds = [sequence_hashes(w, min(SEED_WORDS, len(w))) if len(w) else w for w in words]
         owner = np.repeat(np.arange(len(rows)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds]) if seeds else owner
         hashes = np.concatenate(seeds) if seeds else np.empty(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
-        return Items([i for i, _ in rows], words, hashes[order], owner[order], place[order])
+        return Items([i for i, _ in rows], words, hashes[order], owner[order], place[order], min_words)
 
     @cached_property
     def sizes(self) -> np.ndarray:
@@ -153,17 +159,29 @@ class Items:
             target = self.words[item]
             score, end = align(target, words[low:high])
             share = score / (MATCH * len(target))
-            if share >= MIN_SCORE and (item not in best or share > best[item][1]):
+            enough = score >= MATCH * min(self.min_words, len(target))
+            if enough and share >= MIN_SCORE and (item not in best or share > best[item][1]):
                 best[item] = (self.ids[item], share, max(low, low + end - len(target)), low + end)
         return list(best.values())
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def short_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's items that are too short to identify a copy (under
+    ``MIN_ITEM_WORDS`` words) and that :func:`find_leaks` leaves out."""
+    folded = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
+    return benchmark.where(F.size(F.filter(F.split(folded, " "), lambda w: w != "")) < MIN_ITEM_WORDS)
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """Find copies of benchmark items (``item_id``, ``text``) in documents.
 
     Words count without case and punctuation.  A passage is reported when its
     alignment reaches half of the item's own score, so copies with replaced,
-    added or missing words are found.  Every pair of neighbouring words of an
+    added or missing words are found.  It must also be worth ``min_words``
+    matched words, or the whole item where that is shorter, so that common
+    phrases don't count; :func:`short_items` lists what is not searched for.  Every pair of neighbouring words of an
     item is a seed, and a passage needs two of them (one for items under nine
     words).  Replaced and missing words cannot bring a copy of four words or
     more below that while it scores half; words added after nearly every word can.
@@ -183,7 +201,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).distinct().collect()
-        every = Items.build([(r.item, r.text) for r in rows])
+        every = Items.build([(r.item, r.text) for r in rows], min_words)
         if len(every.seeds):
             shared = spark.sparkContext.broadcast(every)
             found = found.union(map_batches(docs, schema, lambda batch, s=shared: _leak_rows(batch, s.value)))
@@ -203,5 +221,6 @@ def _leak_rows(batch: pa.RecordBatch, items: Items) -> dict:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Leave out the documents that hold a copy of a benchmark item.  Rows
     without an id are judged as one document."""
-    leaked = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias("_leaked")).distinct()
-    return docs.join(leaked, docs[id_col].eqNullSafe(F.col("_leaked")), "left_anti")
+    mark = unused_name(docs, "leaked")
+    leaked = find_leaks(docs, benchmark, id_col, text_col).select(F.col(id_col).alias(mark)).distinct()
+    return docs.join(leaked, docs[id_col].eqNullSafe(F.col(mark)), "left_anti")

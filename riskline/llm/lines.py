@@ -102,11 +102,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         return let(edges, gaps)
 
     source = docs.drop("n_lines_removed")
-    joined = source.withColumn("_key", key).join(covered, "_key", "left")
-    result = F.when(F.col("_runs").isNotNull(), let(lines, cut))
-    fixed = joined.select("*", F.explode(F.array(result)).alias("_r"))
+    # The rows travel as one column, so that their names meet no others.
+    joined = source.select(key.alias("_key"), F.col(text_col).alias("_text"), F.struct("*").alias("_row")).join(covered, "_key", "left")
+    result = F.when(F.col("_runs").isNotNull(), let(F.split(F.coalesce("_text", F.lit("")), "\n"), cut))
+    fixed = joined.select("_text", "_row", F.explode(F.array(result)).alias("_r"))
     columns = [
-        F.coalesce(F.col("_r.text"), F.col(text_col)).alias(c) if c == text_col else F.col(f"`{c}`")
+        F.coalesce(F.col("_r.text"), F.col("_text")).alias(c) if c == text_col else F.col("_row")[c].alias(c)
         for c in source.columns
     ]
     return fixed.select(*columns, F.coalesce(F.col("_r.n"), F.lit(0).cast("bigint")).alias("n_lines_removed"))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.llm.common import map_batches, split_batch, stage
+from riskline.llm.common import map_batches, split_batch, stage, unused_name
 from riskline.llm.components import components
 from riskline.llm.shingles import most_in_common, shingle_set, shingles, slot_counts
 
@@ -310,9 +310,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = rows.where(F.col("id") == F.coalesce("component_id", "id"))
     # A text without shingles is a group of its own.
     alone = F.when(F.col("root").isNull(), F.col("row"))
-    kept = first.groupBy("root", alone).agg(F.min("row").alias("_row")).select("_row")
-    once = Window.partitionBy("_row").orderBy("_row")
-    named = docs.where(F.col(id_col).isNotNull()).withColumn("_row", _row_key(id_col, text_col))
-    named = named.join(kept, "_row", "left_semi").select("*", F.row_number().over(once).alias("_copy"))
-    named = named.where("_copy = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    kept = first.groupBy("root", alone).agg(F.min("row").alias(row)).select(row)
+    once = Window.partitionBy(row).orderBy(row)
+    named = docs.where(F.col(id_col).isNotNull()).withColumn(row, _row_key(id_col, text_col))
+    named = named.join(kept, row, "left_semi").select("*", F.row_number().over(once).alias(copy))
+    named = named.where(F.col(copy) == 1).select(*[F.col(f"`{c}`") for c in docs.columns])
     return named.unionByName(docs.where(F.col(id_col).isNull()))

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import WORD, let, words
+from riskline.llm.common import WORD, let, unused_name, words
 
 SYMBOLS = "#*$%&|<>"
 
@@ -93,7 +93,7 @@ def text_measures(text: Column, stop_words=STOP_WORDS) -> Column:
     return let(words(text), counts)
 
 
-def quality_rules(docs: DataFrame, rules=RULES, text_col: str = "text") -> DataFrame:
+def quality_rules(docs: DataFrame, rules=RULES, text_col: str = "text", stop_words=STOP_WORDS) -> DataFrame:
     """Judge every text by the threshold table.
 
     Adds one struct column ``quality`` with the counts, ``base_failed`` (fewer
@@ -102,7 +102,9 @@ def quality_rules(docs: DataFrame, rules=RULES, text_col: str = "text") -> DataF
     ``docs`` stay, except one already called ``quality``.  A null or empty
     text has no words and is rejected; equal rows get equal verdicts.
     """
-    m = F.col("_m")
+    source = docs.drop("quality")
+    counts = unused_name(source, "counts")
+    m = F.col(counts)
     n = F.greatest(m["n_words"], F.lit(1))
     ratios = {
         "mean_word_chars": m["word_chars"] / n,
@@ -130,6 +132,5 @@ def quality_rules(docs: DataFrame, rules=RULES, text_col: str = "text") -> DataF
         (~base_failed & (F.size(found) == 0)).alias("kept"),
     )
     # A generator keeps the optimizer from computing the counts once per use.
-    source = docs.drop("quality")
-    measured = source.select("*", F.explode(F.array(text_measures(F.col(text_col)))).alias("_m"))
+    measured = source.select("*", F.explode(F.array(text_measures(F.col(text_col), stop_words))).alias(counts))
     return measured.select(*[F.col(f"`{c}`") for c in source.columns], quality.alias("quality"))

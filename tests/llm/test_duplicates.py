@@ -7,7 +7,7 @@ import pytest
 
 from riskline.llm import byte_repeats, near_duplicates
 from riskline.llm.byte_repeats import remove_repeats
-from riskline.llm.decontamination import MATCH, align, drop_leaks, find_leaks, folded_words
+from riskline.llm.decontamination import MATCH, align, drop_leaks, find_leaks, folded_words, short_items
 from riskline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 SCHEMA = "doc_id bigint, text string"
@@ -123,6 +123,16 @@ def test_exact_and_edited_benchmark_copies(spark):
     assert find_leaks(docs, tests.limit(0)).count() == 0
 
 
+def test_common_phrases_are_no_copies(spark):
+    items = ["What is the capital of France?", "Yes", "How many people live in the city of Rome today?"]
+    clean = ["She asked what is the difference between a boat and a ship.", "Oh yes, we went home.", "Nobody knows how many people live in the woods."]
+    copies = ["He read: what is the capital of France", "They ask how many people live in the old city of Rome today"]
+    docs = spark.createDataFrame(list(enumerate(clean + copies)), SCHEMA)
+    tests = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, tests).collect()} == {(3, 0), (4, 2)}
+    assert [r.item_id for r in short_items(tests).collect()] == [1]
+
+
 @pytest.mark.parametrize("share", [0.2, 0.25, 0.3])
 def test_heavily_edited_benchmark_copies(spark, share):
     """Made-up items with words replaced at random, and one with every fifth word replaced."""

@@ -53,6 +53,13 @@ def test_rules_keep_prose_and_drop_tables(spark):
     assert {r.doc_id: r.quality.kept for r in quality_rules(df).collect()} == {1: True, 2: False}
 
 
+def test_stop_words_decide_which_languages_pass(spark):
+    text = "Он шёл по дороге и думал о том, что его ждёт дома, а дождь не кончался и ветер гнул деревья у реки."
+    docs = spark.createDataFrame([(1, text)], SCHEMA)
+    assert not quality_rules(docs).first().quality.kept
+    assert quality_rules(docs, stop_words=("и", "по", "не", "о", "что", "а", "у")).first().quality.kept
+
+
 def plain_dedup(rows, window=3):
     first, out = {}, {}
     for i, text in rows:
