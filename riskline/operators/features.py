@@ -115,6 +115,20 @@ def burst_size(seq: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     return u.where(F.col("_slice") == F.col("_home")).drop("_home")
 
 
+def trailing_count(seq: DataFrame, name: str, lookback_s: int, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Add ``name``: the account's rows with time in [t - lookback_s, t], for a
+    look-back other than the sequence's own, of at most ``cfg.slice_s``.  Needs
+    ``event_us`` and ``_slice``."""
+    if lookback_s > cfg.slice_s:
+        raise ValueError("lookback_s must be at most slice_s")
+    back = lookback_s * US
+    near_end = F.col("event_us") >= (F.col("_slice") + 1) * F.lit(cfg.slice_s * US) - F.lit(back)
+    slices = F.when(near_end, F.array(F.col("_slice"), F.col("_slice") + 1)).otherwise(F.array(F.col("_slice")))
+    u = seq.withColumn("_home", F.col("_slice")).withColumn("_slice", F.explode(slices))
+    u = u.withColumn(name, F.count(F.lit(1)).over(_slice_window().orderBy("event_us").rangeBetween(-back, 0)))
+    return u.where(F.col("_slice") == F.col("_home")).drop("_home")
+
+
 def unknown_device(seq: DataFrame) -> DataFrame:
     """Add ``is_unknown_device``: the account's first use of the device, on a
     row that is not the account's first.  Needs ``account_sequence`` columns.

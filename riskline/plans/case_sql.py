@@ -44,3 +44,26 @@ SELECT merchant_id, count(DISTINCT account_id) FILTER (WHERE exposed) AS victims
        timezone('UTC', max("timestamp") FILTER (WHERE exposed)) AS last_exposure
 FROM paid GROUP BY merchant_id HAVING victims > 0
 """
+
+ACCOUNT_LOCKS_SQL = """
+WITH RECURSIVE first_alerts AS (
+  SELECT * FROM fraud_alerts QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at, alert_id) = 1
+), locks AS (
+  SELECT account_id, min(created_at) AS lock_start, [min(created_at)] AS starts FROM first_alerts GROUP BY account_id
+  UNION ALL
+  SELECT l.account_id, min(created_at), list_append(starts, min(created_at))
+  FROM locks l JOIN first_alerts a ON a.account_id = l.account_id AND created_at >= lock_start + INTERVAL 24 HOURS
+  WHERE len(list_filter(starts, lambda s: a."timestamp" >= s AND a."timestamp" < s + INTERVAL 24 HOURS)) = 0
+  GROUP BY l.account_id, starts
+), refused AS (
+  SELECT l.account_id, lock_start, transaction_id, bool_or(is_fraud = 1) AS fraud, max(amount) AS amount
+  FROM locks l JOIN txn_history h
+    ON h.account_id = l.account_id AND h."timestamp" >= lock_start AND h."timestamp" < lock_start + INTERVAL 24 HOURS
+  GROUP BY ALL
+)
+SELECT account_id, timezone('UTC', lock_start) AS lock_start, timezone('UTC', lock_start + INTERVAL 24 HOURS) AS lock_end,
+       count(*) FILTER (WHERE fraud) AS fraud_stopped, CAST(coalesce(sum(amount) FILTER (WHERE fraud), 0) AS DOUBLE) AS fraud_amount,
+       count(*) FILTER (WHERE NOT fraud) AS honest_refused, CAST(coalesce(sum(amount) FILTER (WHERE NOT fraud), 0) AS DOUBLE) AS honest_amount
+FROM locks LEFT JOIN refused USING (account_id, lock_start)
+GROUP BY ALL
+"""

@@ -507,9 +507,48 @@ SELECT transaction_id, account_id, timezone('UTC', "timestamp") AS "timestamp",
 FROM r WHERE CAST(score > 80 AS INT) <> is_fraud
 """
 
+KPI_AS_REPORTED_SQL = f"""
+WITH stored AS (
+  SELECT *, {DAY} AS date, CAST(timezone('UTC', processed_at) AS DATE) AS report_date FROM txn_history
+), versions AS (SELECT DISTINCT date, report_date FROM stored)
+SELECT v.date, v.report_date,
+       count(*) AS total_transactions,
+       count(*) FILTER (WHERE is_fraud = 1) AS total_fraud_transactions,
+       {_pct("count(*) FILTER (WHERE is_fraud = 1)", "count(*)")} AS fraud_rate_pct,
+       {_money(f"coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1), 0)")} AS total_fraud_amount,
+       count(DISTINCT account_id) FILTER (WHERE is_fraud = 1) AS total_compromised_accounts,
+       count(*) FILTER (WHERE s.report_date = v.report_date) AS new_transactions,
+       {_money(f"coalesce(sum({CENTS}) FILTER (WHERE is_fraud = 1 AND s.report_date = v.report_date), 0)")} AS new_fraud_amount,
+       v.report_date = max(v.report_date) OVER (PARTITION BY v.date) AS is_current
+FROM versions v JOIN stored s ON s.date = v.date AND s.report_date <= v.report_date
+GROUP BY v.date, v.report_date
+"""
+
+HISTORY_ALERT_REPAIR_SQL = """
+WITH kept AS (
+  SELECT *, count(*) OVER (PARTITION BY transaction_id) AS copies
+  FROM txn_history h
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY processed_at DESC, h DESC) = 1
+), stored AS (
+  SELECT * FROM fraud_alerts QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY created_at, alert_id) = 1
+)
+SELECT k.transaction_id, k.account_id, timezone('UTC', k."timestamp") AS "timestamp", k.amount, k.currency, k.merchant_id,
+       k.merchant_category, k.latitude, k.longitude, k.city, k.country, k.device_id, k.risk_score, k.is_fraud, k.reasons,
+       timezone('UTC', k.processed_at) AS processed_at, copies,
+       CASE WHEN k.is_fraud = 1 THEN coalesce(alert_id, regexp_replace(md5(k.transaction_id), '(.{8})(.{4})(.{4})(.{4})(.{12})', '\\1-\\2-\\3-\\4-\\5')) END AS alert_id,
+       CASE WHEN k.is_fraud <> 1 THEN NULL
+            WHEN alert_id IS NULL THEN 'created'
+            WHEN (k.account_id, k."timestamp", k.amount, k.risk_score, k.reasons, k.latitude, k.longitude, k.city, k.country)
+               = (s.account_id, s."timestamp", s.amount, s.risk_score, s.reasons, s.latitude, s.longitude, s.city, s.country) THEN 'kept'
+            ELSE 'corrected' END AS alert_action
+FROM kept k LEFT JOIN stored s USING (transaction_id)
+"""
+
 ORACLES = {
     "kpi_summary": KPI_SUMMARY_SQL,
     "kpi_daily": KPI_DAILY_SQL,
+    "kpi_as_reported": KPI_AS_REPORTED_SQL,
+    "history_alert_repair": HISTORY_ALERT_REPAIR_SQL,
     "geo_risk": GEO_RISK_SQL,
     "merchant_category_risk": MERCHANT_CATEGORY_RISK_SQL,
     "timeseries_minute": TIMESERIES_MINUTE_SQL,

@@ -16,6 +16,7 @@ from riskline.sources import archive, contract, tables
 from riskline.sources.store import read_history, with_month, write_alerts, write_history
 
 SOURCE = ("from_archive", "folder_time", "archive_file", "position")
+PAYLOAD = (*contract.VALID_COLUMNS, "has_labels")
 
 
 def _with_source(checked: DataFrame, from_archive: bool) -> DataFrame:
@@ -27,7 +28,7 @@ def _with_source(checked: DataFrame, from_archive: bool) -> DataFrame:
         else (F.lit(None).cast("timestamp"), F.lit(None).cast("string"), F.col("msg_offset"))
     )
     columns = [c.alias(name) for c, name in zip((F.lit(from_archive), *place), SOURCE)]
-    return checked.select(*columns[:3], columns[3].cast("bigint").alias("position"), "raw_text", "violations", *contract.VALID_COLUMNS)
+    return checked.select(*columns[:3], columns[3].cast("bigint").alias("position"), "raw_text", "violations", *PAYLOAD)
 
 
 def received(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def unique_transactions(checked: DataFrame) -> DataFrame:
     """One row per valid id: the topic's first delivery, else the archive's
     earliest line."""
     valid = checked.where(F.size("violations") == 0)
-    payload = [c for c in contract.VALID_COLUMNS if c != "transaction_id"]
+    payload = [c for c in PAYLOAD if c != "transaction_id"]
     first = F.min_by(F.struct(*payload), F.struct(*SOURCE)).alias("first")
     return valid.groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
 

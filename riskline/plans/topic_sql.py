@@ -404,8 +404,10 @@ HAVING count(*) >= 4
 # The historical pattern scale: travel 70 (+20 high amount, +10 new device),
 # a burst of n > 3 gives 50 + 7n (+20 high amount), an off-hours cash
 # advance 90, a high amount alone 20; capped at 100, fraud above 80.
-PATTERN_SCORE_SQL = f"""
-WITH legs AS ({_LEGS}),
+def pattern_sql(legs: str) -> str:
+    """Pattern scores of the given legs."""
+    return f"""
+WITH legs AS ({legs}),
 counted AS (
   SELECT *,
          count(*) OVER (PARTITION BY account_id ORDER BY event_time
@@ -447,6 +449,9 @@ FROM scored
 """
 
 
+PATTERN_SCORE_SQL = pattern_sql(_LEGS)
+
+
 def _most_frequent(cols: str) -> str:
     """Per account, the most frequent value of ``cols``; ties to the smallest."""
     return f"""
@@ -483,6 +488,25 @@ JOIN channel USING (account_id)
 JOIN currency USING (account_id)
 """
 
+ACCOUNT_ORDER_AUDIT_SQL = f"""
+WITH sent AS (
+  SELECT f.*, msg_key, topic_partition FROM ({_FIRST_DELIVERIES}) f JOIN txn_messages USING (msg_offset)
+), overtaken AS (
+  SELECT t.transaction_id, bool_or(e.topic_partition = t.topic_partition) AS within,
+         max(epoch_us(e.event_time) - epoch_us(t.event_time)) AS lead_us
+  FROM sent t JOIN sent e ON e.account_id = t.account_id AND e.msg_offset < t.msg_offset AND e.event_time > t.event_time
+  GROUP BY ALL
+)
+SELECT account_id, count(*) AS transactions,
+       count(*) FILTER (WHERE msg_key IS DISTINCT FROM encode(account_id)) AS wrong_keys,
+       count(DISTINCT topic_partition) AS partitions,
+       count(*) FILTER (WHERE within) AS overtaken_within,
+       count(*) FILTER (WHERE NOT within) AS overtaken_across,
+       coalesce(max(lead_us), 0) / 1e6 AS max_overtaken_s
+FROM sent LEFT JOIN overtaken USING (transaction_id)
+GROUP BY account_id
+"""
+
 INGEST_LAG_BY_HOUR_SQL = f"""
 WITH d AS (
   SELECT timezone('UTC', date_trunc('hour', broker_ts)) AS arrival_hour,
@@ -579,6 +603,7 @@ ORACLES = {
     "pattern_score": PATTERN_SCORE_SQL,
     "account_profiles": ACCOUNT_PROFILES_SQL,
     "with_event_time": WITH_EVENT_TIME_SQL,
+    "account_order_audit": ACCOUNT_ORDER_AUDIT_SQL,
     "ingest_lag_by_hour": INGEST_LAG_BY_HOUR_SQL,
     "velocity_per_batch": VELOCITY_PER_BATCH_SQL,
     "archive_topic_reconciliation": ARCHIVE_TOPIC_RECONCILIATION_SQL,
