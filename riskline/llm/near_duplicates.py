@@ -32,7 +32,7 @@ from riskline.llm.shingles import most_in_common, shingle_set, shingles, slot_co
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
-SLOT_BITS = 18
+SLOT_BITS = 22
 SHORT_LIST = 32
 BLOCK_SHINGLES = 1 << 16  # half a megabyte
 #: Each pattern picks one leader of a list: the node that is smallest after an exclusive or.
@@ -49,7 +49,7 @@ def _node(shingles: np.ndarray) -> np.int64:
 
 
 def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
-    """How many postings fall in each of 2^18 hash slots, over all documents.
+    """How many postings fall in each of 2^22 hash slots, over all documents.
 
     The table orders shingles from short to long lists.  Its size is fixed;
     shingles that share a slot only make the order less sharp, never wrong.
@@ -59,15 +59,15 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         for batch in batches:
             for part in split_batch(batch):
-                found = [shingles(text, size) for text in part["text"].to_pylist()]
-                total += np.bincount(_slots(np.concatenate(found)), minlength=len(total))
+                for text in part["text"].to_pylist():
+                    np.add.at(total, _slots(shingles(text, size)), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
 
     summed = docs.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = summed.toPandas()  # at most 2^18 rows
-    lengths = np.zeros(1 << SLOT_BITS, np.int64)
-    lengths[found["slot"]] = found["n"]
+    found = summed.toArrow()  # at most 2^22 rows, 50 MB
+    lengths = np.zeros(1 << SLOT_BITS, np.int32)
+    lengths[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
     return lengths
 
 
@@ -122,9 +122,11 @@ def _open_postings(grouped: DataFrame, percent: int) -> DataFrame:
 
 
 def _joined(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """Pairs (``a``, ``b``) with one column of the sets of both."""
-    left = sets.select(F.col("node").alias("a"), F.col(column).alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col(column).alias("of_b"))
+    """Pairs (``a``, ``b``) with one column of the sets of both.  Sets that no
+    pair names are left out first, so that they need not travel if the pairs are
+    few enough for Spark to broadcast."""
+    left = sets.select(F.col("node").alias("a"), F.col(column).alias("of_a")).join(pairs.select("a"), "a", "left_semi")
+    right = sets.select(F.col("node").alias("b"), F.col(column).alias("of_b")).join(pairs.select("b"), "b", "left_semi")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
 
 
@@ -168,7 +170,8 @@ def _blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pack the members of each group into rows of about BLOCK_SHINGLES shingles."""
     blocks = members.groupBy("main").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     placed = members.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    return placed.join(sets, "node").groupBy("main", "block").agg(
+    needed = sets.select("node", "shingles").join(members.select("node"), "node", "left_semi")
+    return placed.join(needed, "node").groupBy("main", "block").agg(
         F.collect_list(F.struct("node", "root", "shingles")).alias("members")
     )
 
@@ -262,7 +265,8 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
             "shingles": [s.tobytes() for s in sets],
         }
 
-    texts = docs.join(wanted.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])
+    wanted = stage(wanted.select("row"), "near-duplicates")
+    texts = docs.join(wanted, "row", "left_semi").dropDuplicates(["row"])
     sets = stage(map_batches(texts, "node bigint, slots binary, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.
@@ -290,7 +294,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
     outside = stage(outside, "near-duplicates")
     inside = grouped.join(outside.select(F.col("main").alias("root")).distinct(), "root")
     inside = inside.select(F.col("root").alias("main"), "node", "n", "root").distinct()
-    rest = _compare_blocks(outside, inside.unionByName(outside), sets, percent)
+    rest = _compare_blocks(outside, stage(inside.unionByName(outside), "near-duplicates"), sets, percent)
     roots = components(links.union(rest))
 
     placed = nodes.join(roots, "node", "left").select(
