@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,7 @@ from riskline.llm.shingles import most_in_common, shingle_set, shingles, slot_co
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
 SLOT_BITS = 22
+COUNT_BLOCK = 1 << 12  # slots whose counts travel together
 SHORT_LIST = 32
 BLOCK_SHINGLES = 1 << 16  # half a megabyte
 #: Each pattern picks one leader of a list: the node that is smallest after an exclusive or.
@@ -48,12 +50,28 @@ def _node(shingles: np.ndarray) -> np.int64:
     return np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in the narrowest integers that hold them, compressed."""
+    return zstandard.compress(counts.astype(np.min_scalar_type(int(counts.max()))).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    raw = zstandard.decompress(data)
+    return np.frombuffer(raw, f"u{len(raw) // COUNT_BLOCK}").astype(np.int64)
+
+
 def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
     """How many postings fall in each of 2^22 hash slots, over all documents.
 
     The table orders shingles from short to long lists.  Its size is fixed;
     shingles that share a slot only make the order less sharp, never wrong.
+    Each task sends its counts in packed blocks, which are added up per block.
     """
+    schema = "block int, counts binary"
+
+    def blocks(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        packed = [_packed(t) for t in totals.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(packed, pa.binary())], ["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
@@ -61,14 +79,20 @@ def _list_lengths(docs: DataFrame, size: int) -> np.ndarray:
             for part in split_batch(batch):
                 for text in part["text"].to_pylist():
                     np.add.at(total, _slots(shingles(text, size)), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["slot", "n"])
+        yield blocks({i: t for i, t in enumerate(total.reshape(-1, COUNT_BLOCK)) if t.any()})
 
-    summed = docs.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = summed.toArrow()  # at most 2^22 rows, 50 MB
-    lengths = np.zeros(1 << SLOT_BITS, np.int32)
-    lengths[found["slot"].to_numpy()] = np.minimum(found["n"].to_numpy(), np.iinfo(np.int32).max)
-    return lengths
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, data in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+                totals.setdefault(block, np.zeros(COUNT_BLOCK, np.int64))[:] += _unpacked(data)
+        yield blocks(totals)
+
+    found = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    lengths = np.zeros(1 << SLOT_BITS, np.int32).reshape(-1, COUNT_BLOCK)
+    for row in found.collect():  # one row for each block, at most 1,024
+        lengths[row["block"]] = np.minimum(_unpacked(row["counts"]), np.iinfo(np.int32).max)
+    return lengths.reshape(-1)
 
 
 def _short_lists(docs: DataFrame, size: int, percent: int, lengths: np.ndarray) -> DataFrame:
@@ -209,8 +233,19 @@ def _compare_blocks(queries: DataFrame, members: DataFrame, sets: DataFrame, per
     return map_batches(q.join(m, "main").select("q", "m"), "a bigint, b bigint", compare)
 
 
-def _ordered(a: Column, b: Column) -> list[Column]:
-    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leave out most rows whose ``key`` is not in ``wanted``, and no other.
+
+    The wanted keys mark bits of a bitmap of 16 MB at most, whatever the input,
+    so the rows need no shuffle.  A join must follow: keys can share a bit, and
+    with billions of wanted keys few rows are left out.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 27)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = wanted.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    marked = rows.withColumn("bucket", bucket).join(F.broadcast(bitmap), "bucket")
+    return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -266,7 +301,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
         }
 
     wanted = stage(wanted.select("row"), "near-duplicates")
-    texts = docs.join(wanted, "row", "left_semi").dropDuplicates(["row"])
+    texts = _likely(docs, wanted, "row").join(wanted, "row", "left_semi").dropDuplicates(["row"])
     sets = stage(map_batches(texts, "node bigint, slots binary, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.

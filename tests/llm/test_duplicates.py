@@ -158,3 +158,12 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).collect() == []
     assert remove_repeats(empty).collect() == []
+
+
+def test_bitmap_keeps_every_wanted_row(spark):
+    rows = spark.range(20000).selectExpr("id - 10000 AS row", "string(id) AS text")
+    wanted = rows.where("row % 10 = 0").select("row")
+    kept = {r["row"] for r in near_duplicates._likely(rows, wanted, "row").collect()}
+    assert {r["row"] for r in wanted.collect()} <= kept
+    assert len(kept) < 2100
+    assert near_duplicates._likely(rows, wanted.limit(0), "row").count() == 0
