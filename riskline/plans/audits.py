@@ -10,7 +10,7 @@ from riskline.config import DEFAULT_RULES, RuleConfig
 from riskline.operators.features import account_sequence
 from riskline.operators.scoring import with_legs, with_rule_score
 from riskline.plans.inputs import valid_topic
-from riskline.session import utc
+from riskline.session import run_dir, utc
 from riskline.sources import archive as arch
 from riskline.sources import tables
 
@@ -175,16 +175,16 @@ def archive_replay(
     spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Each valid archived transaction once, from the folders in
-    [start, end) of folder time (all folders by default).  Invalid lines are
-    written to a quarantine table with their file and line number."""
-    from riskline.session import run_dir
+    [start, end) of folder time (all folders by default).
 
+    One pass writes every line, once, under ``outcome=valid`` or
+    ``outcome=quarantine`` (see :func:`riskline.sources.archive.read_quarantine`);
+    the transactions are recovered from the written valid side."""
     utc(spark)
     out = out_dir or run_dir(spark, "archive_replay")
     lines = arch.folders_in_range(tables.archive(spark, tables_dir), start, end)
     checked = arch.checked_lines(lines)
-    arch.quarantined_lines(checked).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return arch.replay(checked)
+    return arch.replay(arch.split_lines(checked, out))
 
 
 def archive_topic_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

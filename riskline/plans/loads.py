@@ -30,10 +30,8 @@ def backfill_reload(spark: SparkSession, lines: DataFrame, out_dir: str) -> tupl
     read back from the written tables; rerunning writes the same tables."""
     tx = arch.replay_transactions(arch.checked_lines(lines))
     hist = score_transactions(tx)
-    write_history(hist, f"{out_dir}/history", mode="overwrite")
-    h = read_history(spark, f"{out_dir}/history")
-    write_alerts(alert_rows(h), f"{out_dir}/alerts", mode="overwrite")
-    a = read_history(spark, f"{out_dir}/alerts")
+    h = write_history(hist, f"{out_dir}/history", mode="overwrite")
+    a = write_alerts(alert_rows(h), f"{out_dir}/alerts", mode="overwrite")
     return h, a, load_check(h, a)
 
 
@@ -90,10 +88,7 @@ def history_idempotent_merge(spark: SparkSession, tables_dir: str, out_dir: str
 def shared_device_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts grouped into rings connected through shared devices."""
     utc(spark)
-    from riskline.session import checkpoint_root
-
-    checkpoint_root(spark)
-    return ring_members(transactions(spark, tables_dir))
+    return ring_members(stage(transactions(spark, tables_dir).select("account_id", "device_id"), "device_use"))
 
 
 def load_to_warehouse(rows: DataFrame, url: str, table: str, batch_size: int = 15000, properties: dict | None = None) -> None:

@@ -13,7 +13,7 @@ from riskline.plans.inputs import checked_topic
 from riskline.plans.loads import score_transactions
 from riskline.session import run_dir, stage, utc
 from riskline.sources import archive, contract, tables
-from riskline.sources.store import read_history, with_month, write_alerts, write_history
+from riskline.sources.store import with_month, write_alerts, write_history
 
 SOURCE = ("from_archive", "folder_time", "archive_file", "position")
 PAYLOAD = (*contract.VALID_COLUMNS, "has_labels")
@@ -75,9 +75,8 @@ def full_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str | No
     rejected = checked.where(F.size("violations") > 0).select(*SOURCE, "raw_text", "violations")
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
     scored = stage(score_transactions(stage(unique_transactions(checked), "transactions")), "scored")
-    write_history(scored, f"{out}/history", mode="overwrite")
-    write_alerts(alert_rows(scored), f"{out}/alerts", mode="overwrite")
-    history, alerts = read_history(spark, f"{out}/history"), read_history(spark, f"{out}/alerts")
+    history = write_history(scored, f"{out}/history", mode="overwrite")
+    alerts = write_alerts(alert_rows(scored), f"{out}/alerts", mode="overwrite")
     register_gold_views(spark, history, alerts)
     load_check(history, alerts).write.mode("overwrite").parquet(f"{out}/reconciliation")
     return daily_kpis(history)

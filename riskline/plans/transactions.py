@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from riskline import config
 from riskline.config import DEFAULT_PATTERN, DEFAULT_RULES
-from riskline.functions.measures import round_even
+from riskline.functions.measures import pct, round_even
 from riskline.operators import features, scoring
-from riskline.plans.inputs import checked_topic, scored, sequenced, transactions, valid_topic
+from riskline.plans.inputs import checked_topic, scored, sequenced, staged, transactions, valid_topic
 from riskline.session import run_dir, utc
 from riskline.sources import contract, messages, tables
 
@@ -66,14 +66,10 @@ def validate_contract(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "validate_contract")
     checked = checked_topic(spark, tables_dir)
     outcome = F.when(F.size("violations") == 0, F.lit("valid")).otherwise(F.lit("quarantine"))
-    (
-        checked.select("msg_offset", "broker_ts", "raw_text", *contract.VALID_COLUMNS, "violations")
-        .withColumn("outcome", outcome)
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).where(F.col("outcome") == "valid").select("msg_offset", *contract.VALID_COLUMNS)
+    split = checked.select("msg_offset", "broker_ts", "raw_text", *contract.VALID_COLUMNS, "violations").withColumn("outcome", outcome)
+    split.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    valid = spark.read.schema(split.schema).parquet(out).where(F.col("outcome") == "valid")
+    return valid.select("msg_offset", *contract.VALID_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -84,22 +80,23 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected messages per broken rule and UTC day of arrival."""
-    checked = checked_topic(spark, tables_dir).select(
-        F.to_date("broker_ts").alias("arrival_date"), "violations"
-    )
-    day_totals = checked.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("_all"))
-    per_rule = (
-        checked.where(F.size("violations") > 0)
-        .select("arrival_date", F.explode(F.array_distinct("violations")).alias("rule"))
+    """Rejected messages per broken rule and UTC day of arrival.
+
+    One pass over the topic: every message counts under each rule it breaks
+    and once under its day (a null rule), so the daily totals come from the
+    same few rows as the counts."""
+    rules = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("violations"))
+    counts = (
+        checked_topic(spark, tables_dir)
+        .select(F.to_date("broker_ts").alias("arrival_date"), F.explode(rules).alias("rule"))
         .groupBy("arrival_date", "rule")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
-    out = per_rule.join(day_totals, "arrival_date")
-    from riskline.functions.measures import pct
-
-    return out.select(
-        "arrival_date", "rule", F.col("messages").cast("bigint"), pct(F.col("messages"), F.col("_all")).alias("share_pct")
+    day_total = F.max(F.when(F.col("rule").isNull(), F.col("messages"))).over(Window.partitionBy("arrival_date"))
+    return (
+        counts.withColumn("_all", day_total)
+        .where(F.col("rule").isNotNull())
+        .select("arrival_date", "rule", F.col("messages").cast("bigint"), pct(F.col("messages"), F.col("_all")).alias("share_pct"))
     )
 
 
@@ -369,7 +366,8 @@ def late_arrival_audit(spark: SparkSession, tables_dir: str, delay_s: int = 300)
     """Messages arriving behind a five-minute watermark over arrival minutes."""
     from riskline.streaming.replay import with_minute_watermark
 
-    v = with_minute_watermark(valid_topic(spark, tables_dir), delay_s)
+    columns = ("msg_offset", "transaction_id", "account_id", "event_time", "broker_ts")
+    v = with_minute_watermark(staged(spark, valid_topic(spark, tables_dir).select(*columns), "arrivals"), delay_s)
     late = v.where(F.col("event_time") < F.col("watermark"))
     return late.select(
         "msg_offset",
@@ -391,6 +389,7 @@ def ingest_lag_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_trunc("hour", "broker_ts").alias("arrival_hour"),
         ((F.unix_micros("broker_ts") - F.unix_micros("event_time")) / 1e6).alias("delay"),
     )
+    v = staged(spark, v, "delays")
     pcts = exact_percentiles(v, "arrival_hour", "delay", {"p50_delay_s": 0.5, "p99_delay_s": 0.99})
     agg = v.groupBy("arrival_hour").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),

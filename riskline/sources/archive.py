@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskline.session import stage
 from riskline.sources import contract, tables
 
 
@@ -72,19 +73,37 @@ def valid_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.size("violations") == 0)
 
 
-def quarantined_lines(checked: DataFrame) -> DataFrame:
-    """Lines that break the contract, with their file, line number, text and
-    violations."""
-    return checked.where(F.size("violations") > 0).select("archive_file", "line_no", "line", "violations")
+def split_lines(checked: DataFrame, path: str) -> DataFrame:
+    """Write checked lines once, under ``outcome=valid`` or
+    ``outcome=quarantine``, and return the valid ones from the written table,
+    with ``folder_time``.  Only quarantined lines keep their text."""
+    ok = F.size("violations") == 0
+    out = checked.select(
+        "archive_file",
+        "line_no",
+        folder_time().alias("folder_time"),
+        F.when(~ok, F.col("line")).alias("line"),
+        *contract.VALID_COLUMNS,
+        "violations",
+        F.when(ok, F.lit("valid")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return checked.sparkSession.read.schema(out.schema).parquet(path).where(F.col("outcome") == "valid")
 
 
-def replay(checked: DataFrame) -> DataFrame:
-    """One row per valid transaction, from the line with the earliest folder
-    time, then smallest file, then line number; ``copies`` counts its valid
-    lines."""
-    v = valid_lines(checked).withColumn("folder_time", folder_time())
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that :func:`split_lines` wrote, with their file,
+    line number, text and violations."""
+    lines = spark.read.parquet(path).where(F.col("outcome") == "quarantine")
+    return lines.select("archive_file", "line_no", "line", "violations")
+
+
+def replay(valid: DataFrame) -> DataFrame:
+    """One row per transaction of the valid lines, which carry ``folder_time``:
+    from the line with the earliest folder time, then smallest file, then line
+    number.  ``copies`` counts its valid lines."""
     payload = ("account_id", "event_time", "amount", "currency", "category", "latitude", "longitude", "city", "country", "device_id", "archive_file")
-    agg = v.groupBy("transaction_id").agg(
+    agg = valid.groupBy("transaction_id").agg(
         F.min_by(F.struct(*payload), F.struct("folder_time", "archive_file", "line_no")).alias("_f"),
         F.count(F.lit(1)).cast("bigint").alias("copies"),
     )
@@ -107,7 +126,8 @@ def file_audit(checked: DataFrame) -> DataFrame:
 
     Two files hold the same multiset of lines when their line count, total
     length and two independent sums of 64-bit line hashes agree; files are
-    compared through that fingerprint, never pairwise."""
+    compared through that fingerprint, never pairwise.  The table of one row
+    per file is written once, because it is read three times."""
     lag_h = (F.unix_micros(folder_time()) - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)
     ok = F.size("violations") == 0
     per = checked.groupBy("archive_file").agg(
@@ -119,6 +139,7 @@ def file_audit(checked: DataFrame) -> DataFrame:
         F.sum(F.hash("line").cast("decimal(38,0)")).alias("_h2"),
         F.sum(F.length("line")).alias("_len"),
     )
+    per = stage(per, "archive_files")
     sig = ["lines", "_h1", "_h2", "_len"]
     firsts = per.groupBy(*sig).agg(F.min("archive_file").alias("_m1"), F.count(F.lit(1)).alias("_k"))
     seconds = per.join(firsts, sig).where(F.col("archive_file") != F.col("_m1")).groupBy(*sig).agg(

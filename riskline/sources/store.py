@@ -25,11 +25,11 @@ def stamped(df: DataFrame, column: str) -> DataFrame:
 
 def write_history(
     df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = (), only_written_months: bool = False
-) -> None:
+) -> DataFrame:
     """Write history rows partitioned by month, sorted by account, time and
     id.  With ``only_written_months`` an overwrite replaces just the months
     present in ``df`` (dynamic partition overwrite).  ``processed_at`` is set
-    where it is missing."""
+    where it is missing.  Returns the table as written, also if it is empty."""
     df = stamped(df, "processed_at")
     out = df if MONTH in df.columns else with_month(df)
     (
@@ -40,11 +40,13 @@ def write_history(
         .partitionBy(MONTH, *extra_partitions)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
-def write_alerts(df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = ()) -> None:
+def write_alerts(df: DataFrame, path: str, mode: str = "append", extra_partitions: tuple[str, ...] = ()) -> DataFrame:
     """Write alerts partitioned by month, sorted by score, time and account.
-    ``created_at`` is set where it is missing."""
+    ``created_at`` is set where it is missing.  Returns the table as written,
+    also if it is empty."""
     df = stamped(df, "created_at")
     out = df if MONTH in df.columns else with_month(df)
     (
@@ -54,6 +56,7 @@ def write_alerts(df: DataFrame, path: str, mode: str = "append", extra_partition
         .partitionBy(MONTH, *extra_partitions)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(out.schema).parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
