@@ -12,7 +12,9 @@ circumference at the speed limit) expires, which cannot change a flag.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -138,40 +140,44 @@ def stateful_scores(valid: DataFrame, delay: str = "5 minutes", cfg: RuleConfig
 
 
 ARRIVAL_STATE = StructType([*STATE.fields, StructField("ids", ArrayType(StringType()))])
-ARRIVAL_COLUMNS = ("transaction_id", "account_id", "event_time", "amount", "latitude", "longitude")
+ARRIVAL_COLUMNS = ("transaction_id", "us", "amount", "latitude", "longitude", "minute", "mark")
+ARRIVAL_FEATURES = (
+    "transaction_id string, us bigint, amount double, latitude double, longitude double, "
+    "prev_lat double, prev_lon double, prev_us double, velocity_count bigint"
+)
+NO_WATERMARK = -(2**62)  # before any event
 
 
 def _by_arrival(back_us: int):
-    def micros(times: pd.Series) -> np.ndarray:
-        return pd.to_datetime(times, utc=True).dt.tz_convert(None).to_numpy().astype("datetime64[us]").astype("int64")
+    """Sequence features of one account, minute by minute of arrival.  Times
+    are microseconds, and all minutes of a batch leave in one frame."""
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        df = pd.concat(list(pdfs), ignore_index=True)
-        df = df.assign(us=micros(df["event_time"]), mark=micros(df["watermark"]), missing=df["watermark"].isna())
-        us, lat, lon, ids = [np.asarray(v) for v in (state.get if state.exists else ([], [], [], []))]
-        us, ids = us.astype("int64"), ids.astype(object)
-        for _, new in df.groupby("batch_minute", sort=True):
-            own = np.concatenate([np.zeros(len(us), bool), np.ones(len(new), bool)])
-            us = np.concatenate([us, new["us"]])
-            lat, lon = np.concatenate([lat, new["latitude"]]), np.concatenate([lon, new["longitude"]])
-            ids = np.concatenate([ids, new["transaction_id"].to_numpy(object)])
-            order = np.lexsort((ids.astype(str), us)) if len(us) > 1 else np.zeros(1, int)
-            us, lat, lon, ids, own = us[order], lat[order], lon[order], ids[order], own[order]
-            at = np.flatnonzero(own)
-            previous = lambda values: np.where(at > 0, values[np.maximum(at - 1, 0)].astype("float64"), np.nan)
-            counts = np.searchsorted(us, us[at], side="right") - np.searchsorted(us, us[at] - back_us, side="left")
-            yield new.set_index("transaction_id").loc[ids[at]].reset_index()[list(ARRIVAL_COLUMNS)].assign(
-                prev_lat=previous(lat),
-                prev_lon=previous(lon),
-                prev_time=pd.to_datetime(previous(us), unit="us", utc=True),
-                velocity_count=counts.astype("int64"),
-            )
+        columns = {c: [] for c in ARRIVAL_COLUMNS}
+        for df in pdfs:
+            for c, values in columns.items():
+                values += df[c].tolist()
+        us, lat, lon, ids = state.get if state.exists else ([], [], [], [])
+        seen = sorted(zip(us, ids, lat, lon))
+        rows = list(zip(*[columns[c] for c in ("us", "transaction_id", "latitude", "longitude")]))
+        minutes, marks = columns.pop("minute"), columns.pop("mark")
+        before, counts = [(np.nan, np.nan, np.nan)] * len(rows), [0] * len(rows)
+        for _, arrived in groupby(sorted(range(len(rows)), key=minutes.__getitem__), minutes.__getitem__):
+            own = list(arrived)
+            seen += [rows[i] for i in own]
+            seen.sort()
+            for i in own:
+                at, time = bisect_left(seen, rows[i]), rows[i][0]
+                if at:
+                    before[i] = (seen[at - 1][2], seen[at - 1][3], float(seen[at - 1][0]))
+                counts[i] = bisect_left(seen, (time + 1,)) - bisect_left(seen, (time - back_us,))
             # Rows to come lie at or after the watermark; they need the
             # lookback before it and the last event before that.
-            if not new["missing"].iloc[0]:
-                first = max(0, int(np.searchsorted(us, new["mark"].iloc[0] - back_us)) - 1)
-                us, lat, lon, ids = us[first:], lat[first:], lon[first:], ids[first:]
-        state.update((us.tolist(), lat.tolist(), lon.tolist(), ids.tolist()))
+            del seen[: max(0, bisect_left(seen, (marks[own[0]] - back_us,)) - 1)]
+        us, ids, lat, lon = map(list, zip(*seen))
+        state.update((us, lat, lon, ids))
+        previous = dict(zip(("prev_lat", "prev_lon", "prev_us"), zip(*before)))
+        yield pd.DataFrame(columns | previous | {"velocity_count": counts})
 
     return step
 
@@ -184,9 +190,16 @@ def arrival_scores(kept: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFram
     in which ids are unique.  State per account reaches back from the
     watermark by the lookback, and one transaction further; it doesn't expire.
     """
-    out = StructType([f for f in FEATURES.fields if f.name != "msg_offset"])
-    rows = kept.select(*ARRIVAL_COLUMNS, "batch_minute", "watermark")
+    times = {
+        "us": F.unix_micros("event_time"),
+        "minute": F.unix_micros("batch_minute"),
+        "mark": F.coalesce(F.unix_micros("watermark"), F.lit(NO_WATERMARK)),
+    }
+    rows = kept.withColumns(times).select("account_id", *ARRIVAL_COLUMNS)
     features = rows.groupBy("account_id").applyInPandasWithState(
-        _by_arrival(cfg.lookback_s * 1_000_000), out, ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+        _by_arrival(cfg.lookback_s * 1_000_000), ARRIVAL_FEATURES, ARRIVAL_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    features = features.withColumns(
+        {"event_time": F.timestamp_micros("us"), "prev_time": F.timestamp_micros(F.col("prev_us").cast("bigint"))}
     )
     return with_rule_score(with_legs(features), cfg).select("transaction_id", "risk_score", "is_fraud", "reasons")

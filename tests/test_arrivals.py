@@ -3,12 +3,13 @@ with small and large triggers and restarts."""
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import event, topic_rows
 from riskline.plans import stream_sql, streams
-from riskline.streaming import arrivals
+from riskline.streaming import arrivals, stateful
 from test_gold_oracle import same
 from test_topic_oracle import duck
 
@@ -90,3 +91,28 @@ def test_closed_minutes_are_written_once(spark, tmp_path):
     arrivals.start_minute_series(source, out, out + "_checkpoint", available_now=True).awaitTermination()
     closed = spark.read.parquet(out + "/series").where("closed").collect()
     assert sorted((r.time_minute.strftime("%H:%M"), r.transactions) for r in closed) == [("10:59", 2), ("11:00", 3), ("11:04", 1)]
+
+
+class Account:
+    """State of an account that has none yet."""
+
+    exists = False
+
+    def update(self, value):
+        self.left = value
+
+
+def test_an_account_leaves_in_one_frame_however_many_minutes_it_spans():
+    # Made-up transactions, one a minute; the last one arrives after a later one.
+    n, minute = 500, 60_000_000
+    us = [i * minute for i in range(n - 1)] + [(n - 3) * minute + 1]
+    rows = {"transaction_id": [f"t{i}" for i in range(n)], "us": us, "amount": 1.0, "latitude": [float(i) for i in range(n)], "longitude": 0.0}
+    df = pd.DataFrame(rows | {"minute": [i * minute for i in range(n)], "mark": [t - 5 * minute for t in us]})
+    account = Account()
+    frames = list(stateful._by_arrival(10 * minute)(("a",), iter([df[:200], df[200:]]), account))
+    assert len(frames) == 1 and len(frames[0]) == n
+    got = frames[0].set_index("transaction_id")
+    assert pd.isna(got.prev_us["t0"]) and got.prev_us["t1":"t498"].tolist() == us[: n - 2]
+    assert got.prev_lat["t499"] == n - 3  # not the one that came before it
+    assert got.velocity_count[["t0", "t5", "t10", "t498", "t499"]].tolist() == [1, 6, 11, 11, 11]
+    assert len(account.left[0]) < 20
