@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.llm.common import map_batches, unused_name
-from riskline.llm.shingles import HASHES, sequence_hashes
+from riskline.llm.shingles import sequence_hashes, word_hashes
 
 SEED_WORDS = 2
 #: Items of this many words keep two seeds at least in any copy that reaches
@@ -40,7 +40,7 @@ FOLD = bytes(
 
 def folded_words(text: str | None) -> np.ndarray:
     """Hashes of a text's words without case and ASCII punctuation."""
-    return HASHES.of((text or "").encode().translate(FOLD).split())
+    return word_hashes((text or "").encode().translate(FOLD).split())
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:

@@ -9,22 +9,10 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number of words."""
-
-    max_words = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.max_words:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-HASHES = WordHashes()
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words.  None is remembered: hashing a word again is
+    faster than looking it up, and takes no memory."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def sequence_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -47,7 +35,7 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     shorter text is one shingle; a text without words has none.
     """
     words = (text or "").encode().lower().split()
-    hashed = HASHES.of(words)
+    hashed = word_hashes(words)
     return sequence_hashes(hashed, min(size, len(words))) if words else hashed
 
 
