@@ -248,6 +248,15 @@ def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
 
 
+def _wanted_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``row`` of ``wanted``, which holds none twice.
+
+    An inner join, because Spark moves a semi-join in front of the bitmap, and
+    then every text travels.
+    """
+    return _likely(docs, wanted, "row").join(wanted, "row").dropDuplicates(["row"])
+
+
 def _row_key(id_col: str, text_col: str) -> Column:
     """Tells rows apart by id and text; never null."""
     return F.xxhash64(F.col(id_col).cast("bigint"), F.col(text_col))
@@ -301,8 +310,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, size: int, percen
         }
 
     wanted = stage(wanted.select("row"), "near-duplicates")
-    texts = _likely(docs, wanted, "row").join(wanted, "row", "left_semi").dropDuplicates(["row"])
-    sets = stage(map_batches(texts, "node bigint, slots binary, shingles binary", whole), "near-duplicates")
+    sets = stage(map_batches(_wanted_texts(docs, wanted), "node bigint, slots binary, shingles binary", whole), "near-duplicates")
 
     # First every posting against the leaders of its list.
     entry = lambda p: F.struct(F.col("node").bitwiseXOR(F.lit(p)).alias("_key"), "node", "n", "pos")

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskline.llm import byte_repeats, near_duplicates
 from riskline.llm.byte_repeats import remove_repeats
@@ -167,3 +168,14 @@ def test_bitmap_keeps_every_wanted_row(spark):
     assert {r["row"] for r in wanted.collect()} <= kept
     assert len(kept) < 2100
     assert near_duplicates._likely(rows, wanted.limit(0), "row").count() == 0
+
+
+def test_texts_that_no_pair_needs_do_not_travel(spark, tmp_path):
+    docs = spark.range(2000).select("id", F.repeat(F.lit("word "), 50).alias("text"), F.xxhash64("id").alias("row"))
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    docs.where("id < 5").select("row").write.parquet(str(tmp_path / "wanted"))
+    texts = near_duplicates._wanted_texts(docs, spark.read.parquet(str(tmp_path / "wanted")))
+    assert sorted(r.id for r in texts.collect()) == [0, 1, 2, 3, 4]
+    joins = [line for line in texts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert len(joins) == 2 and "bucket" in joins[1]  # the bitmap is nearest to the texts
