@@ -39,14 +39,15 @@ def words(text: Column) -> Column:
 
 
 def map_batches(
-    df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict[str, list | pa.Array]]
+    df: DataFrame, schema: str, fn: Callable[[pa.RecordBatch], dict[str, list | pa.Array]], max_bytes: int = 2 << 20
 ) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch; it returns the output columns."""
+    """Apply ``fn`` to every Arrow batch, in slices of about ``max_bytes``; it
+    returns the output columns."""
     target = pa.schema([(f.name, _arrow_type(f.dataType)) for f in T.StructType.fromDDL(schema).fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in split_batch(batch):
+            for part in split_batch(batch, max_bytes):
                 out = fn(part)
                 columns = [out[f.name] for f in target]
                 columns = [

@@ -1,6 +1,8 @@
 """SentencePiece encoding and token counts against the public libraries."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 import sentencepiece
@@ -37,6 +39,29 @@ def test_ids_equal_the_reference_library_and_decode(spark, docs, model_file):
         assert back[i] == (text or "").replace("▁", " ")
 
 
+def test_a_worker_encodes_on_one_thread(model_file):
+    run = """
+import os, sys
+from riskline.llm.pieces import Codec
+codec = Codec(open(sys.argv[1], "rb").read())
+before = len(os.listdir("/proc/self/task"))
+ids, parity = codec.encode(["some words to encode"] * 200)
+assert all(parity) and codec.decode(ids) == ["some words to encode"] * 200
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "RAYON_NUM_THREADS"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    out = subprocess.run([sys.executable, "-c", run, model_file], env=env, capture_output=True, text=True, check=True)
+    assert int(out.stdout) <= 1
+
+
+def test_marks_spelled_out_in_bytes_stay(model_file):
+    with open(model_file, "rb") as f:
+        data = f.read()
+    tokenizer = build_tokenizer(parse_model(data))
+    ids = [[tokenizer.token_to_id(p) for p in pieces] for pieces in (["▁a", "<0xE2>", "<0x96>", "<0x81>", "▁a"], ["▁", "▁a"], [])]
+    assert Codec(data).decode(ids) == tokenizer.decode_batch(ids) == ["a▁ a", " a", ""]
+
+
 def test_wrong_ids_show(model_file):
     with open(model_file, "rb") as f:
         codec = Codec(f.read())
