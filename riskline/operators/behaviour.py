@@ -20,6 +20,20 @@ from riskline.operators.scoring import with_legs
 DAY_S = 24 * 3600
 MONTH_S = 30 * DAY_S
 EXACT = "decimal(20,8)"
+#: What :func:`behaviour_features` reads of a transaction.
+BEHAVIOUR_COLUMNS = (
+    "transaction_id",
+    "account_id",
+    "event_time",
+    "amount",
+    "merchant_id",
+    "latitude",
+    "longitude",
+    "city",
+    "country",
+    "device_id",
+    "is_simulated_fraud",
+)
 
 
 def running_totals(tx: DataFrame, back_s: tuple[int, ...], slice_s: int) -> DataFrame:
@@ -63,7 +77,7 @@ def first_uses(tx: DataFrame, values: dict[str, Column]) -> DataFrame:
 def behaviour_features(tx: DataFrame, cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Features of each transaction from the account's earlier ones only.
 
-    Needs the contract's columns with unique ``transaction_id``; a later
+    Needs ``BEHAVIOUR_COLUMNS`` with unique ``transaction_id``; a later
     transaction changes no row.  Reads ``tx`` several times, so stage it first.
     """
     totals = running_totals(tx, (DAY_S, MONTH_S), cfg.slice_s)

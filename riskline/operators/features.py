@@ -69,16 +69,14 @@ def account_sequence(
     trailing = _slice_window().orderBy("event_us").rangeBetween(-back, 0)
     u = u.withColumn("velocity_count", F.count(F.lit(1)).over(trailing)).withColumn(
         "_prev", F.lag(prev).over(ordered)
-    ).withColumn("_self", prev)
+    )
     rows = u.where(~F.col("_halo"))
 
-    # The aggregate keeps every input column alive so this branch reads the
-    # same shuffle as the main one, which Spark then reuses instead of
-    # recomputing the input.
-    whole = F.struct(*[F.col(c) for c in base.columns if c not in ("account_id", "_slice")])
-    last = rows.groupBy("account_id", "_slice").agg(
-        F.max_by(F.struct(F.col("_self").alias("_self"), whole.alias("_row")), F.struct("event_us", "transaction_id")).alias("_m")
-    ).select("account_id", "_slice", F.col("_m._self").alias("_last"))
+    # Only place and time travel, merged map-side.  Rows without a time are in
+    # no slice.
+    last = base.where(F.col("_slice").isNotNull()).groupBy("account_id", "_slice").agg(
+        F.max_by(prev, F.struct("event_us", "transaction_id")).alias("_last")
+    )
     carry = last.select(
         "account_id",
         "_slice",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.operators.behaviour import behaviour_features
+from riskline.operators.behaviour import BEHAVIOUR_COLUMNS, behaviour_features
 from riskline.operators.scoring import alert_rows
 from riskline.plans.gold import daily_kpis, load_check, register_gold_views
 from riskline.plans.inputs import checked_topic
@@ -41,11 +41,11 @@ def received(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(both.withColumn("raw_text", text), "received")
 
 
-def unique_transactions(checked: DataFrame) -> DataFrame:
+def unique_transactions(checked: DataFrame, columns: tuple[str, ...] = PAYLOAD) -> DataFrame:
     """One row per valid id: the topic's first delivery, else the archive's
-    earliest line."""
+    earliest line.  Only ``columns`` are shuffled and kept."""
     valid = checked.where(F.size("violations") == 0)
-    payload = [c for c in PAYLOAD if c != "transaction_id"]
+    payload = [c for c in columns if c != "transaction_id"]
     first = F.min_by(F.struct(*payload), F.struct(*SOURCE)).alias("first")
     return valid.groupBy("transaction_id").agg(first).select("transaction_id", "first.*")
 
@@ -54,7 +54,7 @@ def fraud_feature_table(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Behaviour features of every archived and live transaction, as known at
     its own time, with the fraud label.  Written by month for training and
     scoring jobs, and returned from there."""
-    tx = stage(unique_transactions(received(spark, tables_dir)), "transactions")
+    tx = stage(unique_transactions(received(spark, tables_dir), BEHAVIOUR_COLUMNS), "transactions")
     features = behaviour_features(tx)
     out = f"{out_dir or run_dir(spark, 'features')}/features"
     with_month(features, "event_time").write.mode("overwrite").partitionBy("yyyymm").parquet(out)

@@ -147,3 +147,14 @@ def test_sliced_windows_equal_plain_windows(spark):
                 start = r[1]
             assert r[5] == start
             prev_us = r[1]
+
+
+def test_slices_hand_on_place_and_time_only(spark, tmp_path):
+    # One row an hour; a row without a time is in no slice and hands nothing on.
+    sent = [("a", "ACC-1", "2025-01-01 10:00:00", 1, 1), ("b", "ACC-1", "2025-01-01 11:00:00", 2, 2), ("c", "ACC-1", None, 3, 3), ("d", None, "2025-01-01 12:00:00", 4, 4)]
+    tx_frame(spark, sent).write.parquet(f"{tmp_path}/tx")
+    seq = features.account_sequence(spark.read.parquet(f"{tmp_path}/tx"))
+    assert {(r.transaction_id, r.prev_lat, r.velocity_count) for r in seq.collect()} == {("a", None, 1), ("b", 1.0, 1), ("d", None, 1)}
+    plan = seq._jdf.queryExecution().optimizedPlan().toString()
+    carried = plan[plan.index("max_by") :]
+    assert "amount" not in carried[: carried.index("Relation")]
