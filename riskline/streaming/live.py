live_scoring_stream: read each batch from the source once

Symptom: The live job asked the source for rows twice in each batch: once to see whether the batch was empty, once to check its messages.
Evidence: A stage before the validation read 4,096 messages only to answer the emptiness test. The kept batch also held every message as bytes and as text.
Fix: Keep the checked messages first and ask them whether the batch is empty. Keep only the fields of valid messages and the text of rejected ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 757 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 1.56 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2659 -> 2348 s, shuffle 1.42 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 27.78 -> 9.25 GB, longest task 137 -> 114 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 717 -> 692 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 1.56 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -124,15 +124,24 @@ def _overwrite_own(df: DataFrame, path: str) -> None:
     )
 
 
+def checked_batch(batch: DataFrame) -> DataFrame:
+    """A batch's checked messages with only what its outputs need: the fields
+    of valid ones and the text of rejected ones."""
+    text = F.when(F.size("violations") > 0, F.col("raw_text")).alias("raw_text")
+    return contract.check(messages.with_text(batch)).select(
+        "msg_offset", "broker_ts", text, "violations", *contract.VALID_COLUMNS, "has_labels"
+    )
+
+
 def batch_writer(out_dir: str, cfg: RuleConfig = DEFAULT_RULES):
     """The ``foreachBatch`` function: history first, then alerts, then
     quarantine; empty batches are skipped."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        checked = contract.check(messages.with_text(batch)).persist()
+        checked = checked_batch(batch).persist()
         try:
+            if checked.isEmpty():  # asked of the kept rows, so the source is read once
+                return
             hist = with_month(stamped(score_per_batch(checked, cfg), "processed_at")).withColumn("batch_id", F.lit(batch_id)).persist()
             _overwrite_own(hist, f"{out_dir}/history")
             alerts = with_month(stamped(live_alerts(hist), "created_at")).withColumn("batch_id", F.lit(batch_id))

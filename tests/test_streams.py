@@ -101,3 +101,25 @@ def test_archive_round_trip(spark):
     assert "{broken across lines" in lines and len(lines) == 3
     assert {(r.year, r.month, r.day, r.hour) for r in back.select("year", "month", "day", "hour").collect()} == {(2025, 9, 15, 11)}
     assert any("month=09" in p for p, _, _ in os.walk(out))
+
+
+def test_a_batch_reads_its_source_once(spark, tmp_path):
+    values = [event(), event(transaction_id="00000000-0000-4000-8000-000000000001"), "{broken"]
+    source = topic_rows(spark, values)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    write = live.batch_writer(str(tmp_path))
+    write(spark.createDataFrame(source.rdd.map(counted), source.schema), 0)
+    assert read.value == len(values)
+    assert live.read_output(spark, str(tmp_path), "history").count() == 2
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert [(r.msg_offset, r.raw_text, r.violations) for r in rejected] == [(2, "{broken", ["not_json"])]
+
+
+def test_an_empty_batch_writes_nothing(spark, tmp_path):
+    live.batch_writer(str(tmp_path))(topic_rows(spark, [event()]).where("msg_offset < 0"), 0)
+    assert os.listdir(tmp_path) == []
