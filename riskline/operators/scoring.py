@@ -15,6 +15,21 @@ from riskline.config import DEFAULT_PATTERN, DEFAULT_RULES, PatternConfig, RuleC
 from riskline.functions.geo import haversine_km
 from riskline.functions.text import uuid_from_md5
 
+#: What scoring and the history layout read of a transaction.
+SCORING_COLUMNS = (
+    "transaction_id",
+    "account_id",
+    "event_time",
+    "amount",
+    "currency",
+    "merchant_id",
+    "category",
+    "latitude",
+    "longitude",
+    "city",
+    "country",
+    "device_id",
+)
 HISTORY_COLUMNS = (
     "transaction_id",
     "account_id",

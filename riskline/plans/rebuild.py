@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.operators.behaviour import BEHAVIOUR_COLUMNS, behaviour_features
-from riskline.operators.scoring import alert_rows
+from riskline.operators.scoring import SCORING_COLUMNS, alert_rows
 from riskline.plans.gold import daily_kpis, load_check, register_gold_views
 from riskline.plans.inputs import checked_topic
 from riskline.plans.loads import score_transactions
@@ -74,9 +74,12 @@ def full_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str | No
     checked = received(spark, tables_dir)
     rejected = checked.where(F.size("violations") > 0).select(*SOURCE, "raw_text", "violations")
     rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
-    scored = stage(score_transactions(stage(unique_transactions(checked), "transactions")), "scored")
+    tx = stage(unique_transactions(checked, SCORING_COLUMNS), "transactions")
+    scored = stage(score_transactions(tx), "scored")
     history = write_history(scored, f"{out}/history", mode="overwrite")
-    alerts = write_alerts(alert_rows(scored), f"{out}/alerts", mode="overwrite")
+    # Range partitioning reads its input twice, so the few flagged rows are set apart first.
+    flagged = stage(alert_rows(scored), "flagged")
+    alerts = write_alerts(flagged, f"{out}/alerts", mode="overwrite")
     register_gold_views(spark, history, alerts)
     load_check(history, alerts).write.mode("overwrite").parquet(f"{out}/reconciliation")
     return daily_kpis(history)

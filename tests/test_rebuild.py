@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskline.operators.behaviour import behaviour_features
+from riskline.operators.scoring import SCORING_COLUMNS
 from riskline.plans import rebuild, rebuild_sql
 from test_arrivals import same_rows
 from test_topic_oracle import duck
@@ -56,3 +57,13 @@ def test_rebuilding_again_replaces_both_tables(spark, data_root, tmp_path):
     rejected = spark.read.parquet(f"{out}/quarantine")
     assert rejected.count() == rejected.where("size(violations) > 0").count() > 0
     assert spark.table("kpi_daily").count() == len(first)
+
+
+def test_only_needed_columns_are_merged_and_only_flagged_rows_sorted(spark, data_root, tmp_path, monkeypatch):
+    merged, sorted_files = [], []
+    score, write = rebuild.score_transactions, rebuild.write_alerts
+    monkeypatch.setattr(rebuild, "score_transactions", lambda tx: merged.append(tx) or score(tx))
+    monkeypatch.setattr(rebuild, "write_alerts", lambda df, *a, **b: sorted_files.extend(df.inputFiles()) or write(df, *a, **b))
+    rebuild.full_history_rebuild(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    assert set(merged[0].columns) == set(SCORING_COLUMNS)
+    assert sorted_files and all("/flagged/" in f for f in sorted_files)
